@@ -65,7 +65,7 @@ def cumulate(df: DataFrame, ts: str, step_seconds: int, max_seconds: int, aggs:
     out = joined.select(*keys, "window_start", "_k",
                         *[_MERGE[fn](F.col(name)).over(w).alias(name) for name, (fn, _) in aggs.items()])
     return out.withColumn("window_end", F.timestamp_micros(
-        F.unix_micros("window_start") + F.col("_k") * F.lit(step_seconds * 1_000_000))).drop("_k")
+        F.unix_micros("window_start") + F.col("_k").cast("bigint") * F.lit(step_seconds * 1_000_000))).drop("_k")
 
 
 _PART = {"sum": F.sum, "count": F.count, "min": F.min, "max": F.max}
@@ -94,7 +94,7 @@ def early_firings(df: DataFrame, ts: str, size_seconds: int, every_seconds: int,
     w = Window.partitionBy(*keys, "_ws").orderBy("_k").rowsBetween(Window.unboundedPreceding, 0)
     out = (fires.join(parts, [*keys, "_ws", "_k"], "left")
                 .select(*keys, F.timestamp_micros("_ws").alias("window_start"),
-                        F.timestamp_micros(F.col("_ws") + F.col("_k") * F.lit(every_us)).alias("fire_time"),
+                        F.timestamp_micros(F.col("_ws") + F.col("_k").cast("bigint") * F.lit(every_us)).alias("fire_time"),
                         F.sum(F.coalesce("_c", F.lit(0))).over(w).cast("bigint").alias("orders"),
                         (F.col("_k") == F.lit(n)).alias("is_final")))
     return out

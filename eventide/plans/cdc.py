@@ -16,7 +16,8 @@ def _ms(ts: str) -> int:
 
 
 def changes(spark: SparkSession, root: str) -> DataFrame:
-    return with_position(read_table(spark, root, "order_cdc"))
+    """Distinct changes with their key and log position; a keyed replica has no row for a null key."""
+    return with_position(read_table(spark, root, "order_cdc")).where(F.col("id").isNotNull())
 
 
 def current_orders(chg: DataFrame) -> DataFrame:
@@ -44,7 +45,7 @@ def cdc_orders_as_of(spark: SparkSession, root: str, as_of: str = "2025-03-17 00
 
 def order_status_retract_counts(spark: SparkSession, root: str) -> DataFrame:
     """Order count and amount per status, where updates and deletes retract earlier images."""
-    chg = changes(spark, root)
+    chg = with_position(read_table(spark, root, "order_cdc"))
     adds = chg.where(F.col("op").isin("r", "c", "u")).select(F.col("after.status").alias("status"),
                                                              F.col("after.amount").alias("amount"),
                                                              F.lit(1).alias("sign"))
@@ -107,7 +108,8 @@ def cdc_schema_evolution(spark: SparkSession, root: str, cutover: str = "2025-03
 
 def _flat(chg: DataFrame) -> DataFrame:
     img = [f.name for f in chg.schema["after"].dataType.fields if f.name != "id"]
-    return chg.select("id", "position", "op", *[F.col(f"after.{f}").alias(f) for f in img])
+    return chg.where(F.col("id").isNotNull()).select("id", "position", "op",
+                                                     *[F.col(f"after.{f}").alias(f) for f in img])
 
 
 def incremental_changes_since(spark: SparkSession, root: str, after_day: str = "2025-03-23") -> DataFrame:

@@ -36,6 +36,25 @@ def replay_watermark(df: DataFrame, event_time: str, order: list[str], delay_us:
     return d.withColumn(out, F.timestamp_micros(m - F.lit(delay_us))).drop("_blk", "_before", "_within")
 
 
+def replay_watermark_pair(df: DataFrame, event_time: str, order: list[str], delay_us: int,
+                          block_us: int = 60 * US, before: str = "wm_before", after: str = "wm_after") -> DataFrame:
+    """Both watermarks of each row in one pass: before it arrived and after it."""
+    first = order[0]
+    t = F.unix_micros(F.col(event_time))
+    d = df.withColumn("_blk", F.floor(F.unix_micros(F.col(first)) / F.lit(block_us)).cast("bigint"))
+    blocks = d.groupBy("_blk").agg(F.max(t).alias("_bmax"))
+    wb = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("_blk", F.max("_bmax").over(wb).alias("_prior"))
+    w = Window.partitionBy("_blk").orderBy(*order)
+    d = d.withColumns({"_in_b": F.max(t).over(w.rowsBetween(Window.unboundedPreceding, -1)),
+                       "_in_a": F.max(t).over(w.rowsBetween(Window.unboundedPreceding, 0))})
+    d = d.join(blocks, "_blk", "left")
+    return d.withColumns({
+        before: F.timestamp_micros(F.greatest("_prior", "_in_b") - F.lit(delay_us)),
+        after: F.timestamp_micros(F.greatest("_prior", "_in_a") - F.lit(delay_us)),
+    }).drop("_blk", "_prior", "_in_b", "_in_a")
+
+
 def thresholds_passed(df: DataFrame, before: str, after: str, step_us: int, offset_us: int = 0,
                       lowest: Column | None = None, out: str = "threshold") -> DataFrame:
     """Explode each row into the step boundaries its watermark moved past.

@@ -33,8 +33,11 @@ def read_text(spark: SparkSession, path: str) -> str | None:
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return None
-    rows = spark.read.text(path).collect()
-    return "\n".join(r.value for r in rows)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
 
 
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
@@ -132,7 +135,7 @@ def create_pointer_table(spark: SparkSession, df: DataFrame, table: str, files:
                          by: list[str] | None = None) -> str:
     """Write a first version of a table behind a pointer file; `by` spreads rows over many files."""
     first = f"{table}/v000000"
-    w = df.repartition(files, *(by or [])) if files else df
+    w = df.repartitionByRange(files, *by) if files and by else (df.repartition(files) if files else df)
     w.write.mode("error").parquet(first)
     write_text(spark, f"{table}/_CURRENT", first)
     return first

@@ -36,3 +36,30 @@ def price_v_shapes(spark: SparkSession, root: str) -> DataFrame:
 def price_v_shapes_skip_next_row(spark: SparkSession, root: str) -> DataFrame:
     """V-shaped price moves resuming at the row after each match's start (overlapping matches)."""
     return v_shapes(clean_ticks(spark, root), "symbol", "rowtime", "price", ["volume"], skip="next_row")
+
+
+def v_shape_pattern():
+    """START DOWN+ UP+ for the general matcher, with measures of the V."""
+    from eventide.operators.matcher import one, one_or_more
+    pattern = [one("START"), one_or_more("DOWN"), one_or_more("UP")]
+    define = {"DOWN": lambda r, m: m.prev() is not None and r["price"] < m.prev()["price"],
+              "UP": lambda r, m: m.prev() is not None and r["price"] > m.prev()["price"]}
+    measures = {
+        "start_time": lambda m: m.first("START")["rowtime"], "start_price": lambda m: m.first("START")["price"],
+        "bottom_time": lambda m: m.last("DOWN")["rowtime"], "bottom_price": lambda m: m.last("DOWN")["price"],
+        "end_time": lambda m: m.last("UP")["rowtime"], "end_price": lambda m: m.last("UP")["price"],
+        "downs": lambda m: len(m.rows_of("DOWN")), "ups": lambda m: len(m.rows_of("UP")),
+    }
+    schema = ("start_time timestamp, start_price double, bottom_time timestamp, bottom_price double, "
+              "end_time timestamp, end_price double, downs int, ups int")
+    return pattern, define, measures, schema
+
+
+def row_pattern_match_general(spark: SparkSession, root: str, skip: str = "past_last",
+                              max_rows: int = 10_000) -> DataFrame:
+    """General row-pattern matching over ticks, here with the V-shape pattern and its measures."""
+    from eventide.operators.matcher import match_recognize
+    pattern, define, measures, schema = v_shape_pattern()
+    out = match_recognize(clean_ticks(spark, root), "symbol", ["rowtime", "price", "volume"], pattern, define,
+                          measures, schema, skip=skip, max_rows=max_rows)
+    return out.drop("match_number")

@@ -172,3 +172,19 @@ def action_bloom_dedup(spark: SparkSession, root: str, fpp: float = 0.01) -> Dat
     a = a.withColumn("_day", F.to_date("arrival_time"))
     out = bloom_dedup(a, "action_id", "_day", fpp=fpp, capacity=200_000)
     return out.select("action_id", "user_id", "action", "event_time")
+
+
+def custom_connector(spark: SparkSession, root: str) -> DataFrame:
+    """Read the orders through the user-defined source (one split per row group), write them
+    twice through the user-defined sink under the same write id, and read the result."""
+    from eventide.sources.connector import committed_files, register
+    from eventide.sources.tables import SCHEMAS, table_path
+    register(spark)
+    src = (spark.read.format("shop_files").option("path", table_path(root, "shop_orders"))
+           .option("schema", SCHEMAS["shop_orders"]).load())
+    daily = src.dropDuplicates(["order_id"]).groupBy(F.to_date("event_time").alias("day")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("amount").cast("decimal(38,2)").alias("revenue"))
+    out = run_dir(spark, "custom_sink")
+    for _ in range(2):
+        daily.write.format("shop_files").option("path", out).option("write_id", "daily").mode("append").save()
+    return spark.read.parquet(*committed_files(out, "daily"))

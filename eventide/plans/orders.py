@@ -375,8 +375,22 @@ def payment_order_interval_join(spark: SparkSession, root: str, upper_us: int =
 
 
 def user_order_summary_table(spark: SparkSession, root: str) -> DataFrame:
-    """Per-user order totals, the content of the materialized summary table."""
-    return user_order_summary(clean_orders(spark, root))
+    """Materialized per-user order totals kept fresh from the order stream.
+
+    The continuous refresh streams the orders (landed in arrival order) and
+    upserts changed users per batch; the table is then read back.
+    """
+    from eventide.session import run_dir
+    from eventide.streaming.landing import land_by_arrival, landing_schema
+    from eventide.streaming.materialized import MaterializedTable
+    raw = read_table(spark, root, "shop_orders")
+    base = run_dir(spark, "user_order_summary")
+    land = land_by_arrival(raw, f"{base}/landing", "arrival_time")
+    source = (spark.readStream.schema(landing_schema(raw)).option("maxFilesPerTrigger", 8).parquet(land)
+              .withWatermark("arrival_time", "2 days").dropDuplicatesWithinWatermark(["order_id"]))
+    mt = MaterializedTable(spark, f"{base}/table", user_order_summary, ["user_id"])
+    mt.start(source, available_now=True)
+    return mt.read().select("user_id", "orders", "gmv", "first_order", "last_order")
 
 
 def user_order_summary(orders: DataFrame) -> DataFrame:

@@ -86,16 +86,18 @@ def to_changelog(df: DataFrame, key: str, order: list[str], fields: list[str], u
                     *[F.col(f"_e.img.{f}").alias(f) for f in fields])
 
 
-def merge_deduplicate(df: DataFrame, key: str, order: str) -> DataFrame:
-    """Deduplicate merge engine: the whole latest row per key."""
+def merge_deduplicate(df: DataFrame, key: str, order: str, tie: list[Column] | None = None) -> DataFrame:
+    """Deduplicate merge engine: the whole latest row per key (`tie` orders rows of equal time)."""
     cols = [c for c in df.columns if c != key]
-    return df.groupBy(key).agg(F.max_by(F.struct(*cols), order).alias("_r")).select(key, "_r.*")
+    return df.groupBy(key).agg(F.max_by(F.struct(*cols), F.struct(F.col(order), *(tie or []))).alias("_r")).select(
+        key, "_r.*")
 
 
-def merge_first_row(df: DataFrame, key: str, order: str) -> DataFrame:
-    """First-row merge engine: the earliest row per key is kept."""
+def merge_first_row(df: DataFrame, key: str, order: str, tie: list[Column] | None = None) -> DataFrame:
+    """First-row merge engine: the earliest row per key is kept (`tie` orders rows of equal time)."""
     cols = [c for c in df.columns if c != key]
-    return df.groupBy(key).agg(F.min_by(F.struct(*cols), order).alias("_r")).select(key, "_r.*")
+    return df.groupBy(key).agg(F.min_by(F.struct(*cols), F.struct(F.col(order), *(tie or []))).alias("_r")).select(
+        key, "_r.*")
 
 
 def merge_partial_update(df: DataFrame, key: str, order: str, fields: list[str]) -> DataFrame:

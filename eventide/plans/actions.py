@@ -10,7 +10,8 @@ from eventide.functions import (decimal_sum, epoch_us, json_field, json_is_objec
 from eventide.operators.aggregates import (count_min_estimate, count_min_params, count_min_sketch,
                                           distinct_sketch, exact_percentiles, merge_sketches, salted_aggregate)
 from eventide.operators.dedup import distinct_by
-from eventide.operators.windows import session, tumble
+from eventide.operators.scan import lag_split, next_match_split, prefix_split, sessions_split
+from eventide.operators.windows import tumble
 from eventide.sources.tables import read_table
 
 ACTIONS = ["view", "search", "add_to_cart", "remove_from_cart", "purchase", "login_success", "login_fail",
@@ -127,22 +128,28 @@ def hourly_top_products(spark: SparkSession, root: str, n: int = 3) -> DataFrame
                   .select("window_start", "rank", "product_id", "purchases"))
 
 
-def user_sessions(spark: SparkSession, root: str, gap: str = "30 minutes") -> DataFrame:
-    """Sessions per user split by more than 30 minutes of inactivity."""
-    a = clean_actions(spark, root)
-    return session(a, ["user_id"], "event_time", gap,
-                   [F.count(F.lit(1)).alias("actions"),
-                    F.count_if(F.col("action") == "purchase").alias("purchases")]).select(
-        "user_id", "session_start", "session_end", "actions", "purchases")
+def user_sessions(spark: SparkSession, root: str, gap_us: int = 1_800_000_000) -> DataFrame:
+    """Sessions per user split by more than 30 minutes of inactivity.
+
+    Sessions are numbered per (user, hour block) and stitched across blocks, so
+    a user active around the clock does not become one task.
+    """
+    a = sessions_split(clean_actions(spark, root), "user_id", "event_time", gap_us, tie=["action_id"])
+    return a.groupBy("user_id", "_session").agg(
+        F.min("event_time").alias("session_start"),
+        F.timestamp_micros(F.max(epoch_us("event_time")) + F.lit(gap_us)).alias("session_end"),
+        F.count(F.lit(1)).alias("actions"), F.count_if(F.col("action") == "purchase").alias("purchases")).drop(
+        "_session")
 
 
-def session_funnel_conversion(spark: SparkSession, root: str) -> DataFrame:
+def session_funnel_conversion(spark: SparkSession, root: str, gap_us: int = 1_800_000_000) -> DataFrame:
     """Hourly funnel over sessions: sessions with a view, a cart add and a purchase."""
-    a = clean_actions(spark, root)
-    s = session(a, ["user_id"], "event_time", "30 minutes",
-                [F.max((F.col("action") == "view").cast("int")).alias("v"),
-                 F.max((F.col("action") == "add_to_cart").cast("int")).alias("c"),
-                 F.max((F.col("action") == "purchase").cast("int")).alias("p")])
+    a = sessions_split(clean_actions(spark, root), "user_id", "event_time", gap_us, tie=["action_id"])
+    s = a.groupBy("user_id", "_session").agg(
+        F.min("event_time").alias("session_start"),
+        F.max((F.col("action") == "view").cast("int")).alias("v"),
+        F.max((F.col("action") == "add_to_cart").cast("int")).alias("c"),
+        F.max((F.col("action") == "purchase").cast("int")).alias("p"))
     return (s.groupBy(F.date_trunc("hour", "session_start").alias("hour_start"))
              .agg(F.count(F.lit(1)).alias("sessions"), F.sum("v").cast("bigint").alias("with_view"),
                   F.sum("c").cast("bigint").alias("with_cart"), F.sum("p").cast("bigint").alias("with_purchase"))
@@ -221,19 +228,15 @@ def per_user_rate_limit(spark: SparkSession, root: str, limit: int = 5) -> DataF
                     F.greatest(F.col("n") - limit, F.lit(0)).cast("bigint").alias("dropped"))
 
 
-def _user_order(*extra):
-    return Window.partitionBy("user_id", *extra).orderBy("event_time", "action_id")
-
-
 def consecutive_failure_runs(spark: SparkSession, root: str, min_len: int = 3) -> DataFrame:
     """Runs of at least three adjacent failed logins in each user's action sequence."""
     a = clean_actions(spark, root).select("user_id", "action_id", "event_time", "action")
-    w = _user_order()
+    order = ["event_time", "action_id"]
+    d = lag_split(a, "user_id", order, ["action"], prefix="_prev_")
     fail = F.col("action") == "login_fail"
-    starts = a.withColumn("_f", fail).withColumn(
-        "_start", (F.col("_f") & ~F.coalesce(F.lag("_f").over(w), F.lit(False))).cast("int"))
-    runs = starts.withColumn("_run", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    g = runs.where("_f").groupBy("user_id", "_run").agg(
+    start = fail & F.coalesce(F.col("_prev_action") != "login_fail", F.lit(True))
+    d = prefix_split(d, "user_id", order, {"_run": start.cast("long")})
+    g = d.where(fail).groupBy("user_id", "_run").agg(
         F.min("event_time").alias("run_start"), F.max("event_time").alias("run_end"),
         F.count(F.lit(1)).cast("int").alias("fails"))
     return g.where(F.col("fails") >= min_len).select("user_id", "run_start", "run_end", "fails")
@@ -242,13 +245,12 @@ def consecutive_failure_runs(spark: SparkSession, root: str, min_len: int = 3) -
 def view_then_cart_next(spark: SparkSession, root: str) -> DataFrame:
     """A view immediately followed, in the user's own order, by adding that product to the cart."""
     a = clean_actions(spark, root).select("user_id", "action_id", "event_time", "action", "product_id")
-    w = _user_order()
-    nxt = a.select("*", F.lead("action").over(w).alias("_na"), F.lead("product_id").over(w).alias("_np"),
-                   F.lead("action_id").over(w).alias("cart_id"), F.lead("event_time").over(w).alias("_nt"))
-    hit = (F.col("action") == "view") & F.col("product_id").isNotNull() & (F.col("_na") == "add_to_cart") & (
-        F.col("_np") == F.col("product_id"))
-    return nxt.where(hit).select("user_id", F.col("action_id").alias("view_id"), "cart_id", "product_id",
-                                 seconds_between("_nt", "event_time").alias("seconds_between"))
+    nxt = lag_split(a, "user_id", ["event_time", "action_id"], ["action", "product_id", "action_id", "event_time"],
+                    prefix="_n_", lead=True)
+    hit = (F.col("action") == "view") & F.col("product_id").isNotNull() & (F.col("_n_action") == "add_to_cart") & (
+        F.col("_n_product_id") == F.col("product_id"))
+    return nxt.where(hit).select("user_id", F.col("action_id").alias("view_id"), F.col("_n_action_id").alias("cart_id"),
+                                 "product_id", seconds_between("_n_event_time", "event_time").alias("seconds_between"))
 
 
 def view_then_purchase_relaxed(spark: SparkSession, root: str) -> DataFrame:
@@ -256,10 +258,9 @@ def view_then_purchase_relaxed(spark: SparkSession, root: str) -> DataFrame:
     a = (clean_actions(spark, root).where(F.col("product_id").isNotNull()
                                           & F.col("action").isin("view", "purchase"))
          .select("user_id", "product_id", "action_id", "event_time", "action"))
-    # Partitioned by (user, product): a hot user's rows spread over its products.
-    w = _user_order("product_id").rowsBetween(1, Window.unboundedFollowing)
-    nxt = F.min(F.when(F.col("action") == "purchase", F.struct("event_time", "action_id"))).over(w)
-    v = a.withColumn("_p", nxt).where((F.col("action") == "view") & F.col("_p").isNotNull())
+    nxt = F.when(F.col("action") == "purchase", F.struct("event_time", "action_id"))
+    v = next_match_split(a, ["user_id", "product_id"], ["event_time", "action_id"], {"_p": nxt})
+    v = v.where((F.col("action") == "view") & F.col("_p").isNotNull())
     v = v.where(epoch_us("_p.event_time") - epoch_us("event_time") <= 86_400_000_000)
     return v.select(F.col("action_id").alias("view_id"), F.col("_p.action_id").alias("purchase_id"),
                     "user_id", "product_id")
@@ -296,20 +297,22 @@ def abandoned_carts(spark: SparkSession, root: str, timeout_us: int = 3_600_000_
 def expiring_action_counter(spark: SparkSession, root: str, ttl_us: int = 1_800_000_000) -> DataFrame:
     """Running per-user counter that expires 30 minutes after its last write."""
     a = clean_actions(spark, root).select("action_id", "user_id", "event_time")
-    w = _user_order()
-    gap = epoch_us("event_time") - epoch_us(F.lag("event_time").over(w))
-    reset = F.when(gap.isNull() | (gap >= ttl_us), 1).otherwise(0)
-    seg = a.withColumn("_r", reset).withColumn("_seg", F.sum("_r").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    ws = Window.partitionBy("user_id", "_seg").orderBy("event_time", "action_id")
-    return seg.select("action_id", "user_id", "event_time", F.row_number().over(ws).cast("bigint").alias("live_count"))
+    order = ["event_time", "action_id"]
+    d = lag_split(a, "user_id", order, ["event_time"], prefix="_prev_")
+    gap = epoch_us("event_time") - epoch_us("_prev_event_time")
+    d = prefix_split(d, "user_id", order, {"_idx": F.lit(1).cast("long")})
+    reset = F.col("_prev_event_time").isNull() | (gap >= ttl_us)
+    d = prefix_split(d, "user_id", order, {"_from": F.when(reset, F.col("_idx"))}, how="max")
+    return d.select("action_id", "user_id", "event_time",
+                    (F.col("_idx") - F.col("_from") + 1).cast("bigint").alias("live_count"))
 
 
 def inactivity_alerts(spark: SparkSession, root: str, timeout_us: int = 86_400_000_000) -> DataFrame:
     """An alert one day after a user's action when no further action followed within the day."""
     t = clean_actions(spark, root).select("user_id", "event_time").distinct()
-    w = Window.partitionBy("user_id").orderBy("event_time")
-    nxt = F.lead("event_time").over(w)
-    due = t.withColumn("_n", nxt).where(F.col("_n").isNull() | (epoch_us("_n") - epoch_us("event_time") >= timeout_us))
+    d = lag_split(t, "user_id", ["event_time"], ["event_time"], prefix="_n_", lead=True)
+    due = d.where(F.col("_n_event_time").isNull()
+                  | (epoch_us("_n_event_time") - epoch_us("event_time") >= timeout_us))
     return due.select("user_id", F.col("event_time").alias("last_event"),
                       F.timestamp_micros(epoch_us("event_time") + F.lit(timeout_us)).alias("alert_time"))
 
@@ -331,9 +334,8 @@ def brute_force_logins(spark: SparkSession, root: str, min_fails: int = 3, withi
     less than a minute before it.
     """
     a = clean_actions(spark, root).where(F.col("action").isin("login_fail", "login_success"))
-    w = _user_order()
-    is_s = (F.col("action") == "login_success").cast("int")
-    g = a.withColumn("_grp", F.coalesce(F.sum(is_s).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    is_s = (F.col("action") == "login_success").cast("long")
+    g = prefix_split(a, "user_id", ["event_time", "action_id"], {"_grp": is_s}, inclusive=False)
     succ = g.where(F.col("action") == "login_success").select(
         "user_id", "_grp", F.col("event_time").alias("success_time"), F.col("ip").alias("success_ip"))
     fails = g.where(F.col("action") == "login_fail").select("user_id", "_grp", "event_time")
@@ -349,16 +351,15 @@ def account_takeover_chains(spark: SparkSession, root: str, min_amount: str = "5
     from eventide.operators.patterns import first_seen_flag
     a = clean_actions(spark, root).select("user_id", "action_id", "event_time", "action", "ip", "amount")
     a = first_seen_flag(a, ["user_id", "ip"], ["event_time", "action_id"], "_new_ip")
-    w = _user_order().rowsBetween(1, Window.unboundedFollowing)
+    big = (F.col("action") == "purchase") & (F.col("amount") >= F.lit(min_amount).cast("decimal(10,2)"))
 
-    def nxt(cond):
-        return F.min(F.when(cond, F.struct("event_time", "action_id"))).over(w)
+    def when_(cond):
+        return F.when(cond, F.struct("event_time", "action_id"))
 
-    big = (F.col("action") == "purchase") & (F.col("amount") >= F.lit(min_amount).cast("decimal(10,2)"))
-    steps = a.select("*", nxt(F.col("action") == "password_change").alias("_pw"),
-                     nxt(F.col("action").isin("email_change", "phone_change")).alias("_ct"))
-    # The first big purchase after a row needs its own frame: the qualifying set differs.
-    steps = steps.withColumn("_bp", nxt(big))
+    steps = next_match_split(a, "user_id", ["event_time", "action_id"], {
+        "_pw": when_(F.col("action") == "password_change"),
+        "_ct": when_(F.col("action").isin("email_change", "phone_change")),
+        "_bp": when_(big)}).drop("_blk")
     logins = steps.where((F.col("action") == "login_success") & F.col("ip").isNotNull() & F.col("_new_ip"))
     logins = logins.where(epoch_us("_pw.event_time") - epoch_us("event_time") <= 300_000_000)
     pw = steps.select(F.col("action_id").alias("_pid"), F.col("_ct").alias("_pct"))

@@ -73,13 +73,13 @@ def top_products_per_category(spark: SparkSession, root: str, n: int = 5) -> Dat
 
 def rolling_user_spend(spark: SparkSession, root: str) -> DataFrame:
     """Per order: the user's count and spend over the preceding 24 hours, and the previous amount."""
-    o = clean_orders(spark, root).withColumn("_t", epoch_us("event_time"))
-    frame = Window.partitionBy("user_id").orderBy("_t").rangeBetween(-(24 * HOUR_US - 1), 0)
-    seq = Window.partitionBy("user_id").orderBy("event_time", "order_id")
-    return o.select("order_id", "user_id",
-                    F.count(F.lit(1)).over(frame).alias("orders_24h"),
-                    F.coalesce(F.sum("amount").over(frame), F.lit(0)).cast("decimal(38,2)").alias("spend_24h"),
-                    F.lag("amount").over(seq).alias("prev_amount"))
+    from eventide.operators.scan import lag_split, range_window_split
+    o = clean_orders(spark, root).select("order_id", "user_id", "event_time", "amount")
+    r = range_window_split(o, "user_id", "event_time", 24 * HOUR_US,
+                           {"orders_24h": ("count", "order_id"), "spend_24h": ("sum", "amount")})
+    r = lag_split(r, "user_id", ["event_time", "order_id"], ["amount"], prefix="prev_").drop("_blk")
+    return r.select("order_id", "user_id", F.col("orders_24h").cast("bigint"),
+                    F.coalesce("spend_24h", F.lit(0)).cast("decimal(38,2)").alias("spend_24h"), "prev_amount")
 
 
 def purchase_stream_union(spark: SparkSession, root: str) -> DataFrame:
@@ -177,10 +177,15 @@ def late_order_side_output(spark: SparkSession, root: str) -> DataFrame:
 def allowed_lateness_refires(spark: SparkSession, root: str, delay_us: int = 20_000_000,
                              lateness_us: int = 30 * MIN_US) -> DataFrame:
     """Hourly counts fired when the watermark passes the window end, re-fired per allowed late order."""
+    from eventide.operators.watermarks import replay_watermark_pair
     o = clean_orders(spark, root)
-    c = classify_late(o, delay_us, HOUR_US, lateness_us).withColumn("_key", F.struct("arrival_time", "order_id"))
-    c = replay_watermark(c, "event_time", ["arrival_time", "order_id"], delay_us + 1000, inclusive=True,
-                         out="_wm_after")
+    c = replay_watermark_pair(o, "event_time", ["arrival_time", "order_id"], delay_us + 1000,
+                              before="watermark", after="_wm_after")
+    t = epoch_us("event_time")
+    ws = t - F.pmod(t, F.lit(HOUR_US))
+    late = F.coalesce(epoch_us("watermark") >= ws + F.lit(HOUR_US + lateness_us - 1000), F.lit(False))
+    c = c.withColumns({"window_start": F.timestamp_micros(ws), "is_late": late,
+                       "_key": F.struct("arrival_time", "order_id")})
     # The order whose watermark first reaches window_end - 1 ms fires that window.
     lowest = o.agg(F.min("event_time")).scalar()
     lifts = thresholds_passed(c.select("watermark", "_wm_after", "_key"), "watermark", "_wm_after", HOUR_US,
@@ -328,25 +333,31 @@ def dynamic_rule_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_risk_scoring(spark: SparkSession, root: str) -> DataFrame:
-    """Fraud score of every order from the user's running order history."""
+    """Fraud score of every order from the user's running order history.
+
+    Running counts and sums are block-split prefix scans, so a user with very
+    many orders is spread over many tasks.
+    """
+    from eventide.operators.scan import lag_split, prefix_split
     o = clean_orders(spark, root)
     home = segment_history(spark, root, "home_country")
     o = as_of_join(o, home, ["user_id"], "event_time", "updated_at", ["home_country"])
-    w = Window.partitionBy("user_id").orderBy("event_time", "order_id")
-    upto = w.rowsBetween(Window.unboundedPreceding, 0)
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    s = o.select("*", F.count(F.lit(1)).over(upto).alias("orders_so_far"),
-                 F.sum("amount").over(upto).cast("decimal(38,2)").alias("gmv_so_far"),
-                 ms_between("event_time", F.lag("event_time").over(w)).alias("ms_since_prev"),
-                 F.avg(F.col("amount").cast("double")).over(before).alias("_prior_mean"))
+    order = ["event_time", "order_id"]
+    s = lag_split(o, "user_id", order, ["event_time"], prefix="_prev_")
+    s = prefix_split(s, "user_id", order, {"orders_so_far": F.lit(1).cast("long"),
+                                            "_gmv": F.col("amount").cast("decimal(38,2)")})
+    s = prefix_split(s, "user_id", order, {"_n_before": F.col("amount").isNotNull().cast("long"),
+                                            "_sum_before": F.col("amount").cast("double")}, inclusive=False)
+    s = s.withColumns({"ms_since_prev": ms_between("event_time", "_prev_event_time"),
+                       "_prior_mean": F.when(F.col("_n_before") > 0, F.col("_sum_before") / F.col("_n_before"))})
     rapid = F.coalesce(F.col("ms_since_prev") < 5000, F.lit(False))
     spike = F.coalesce(F.col("amount").cast("double") > F.col("_prior_mean") * 10, F.lit(False))
     abroad = F.col("ship_country").isNotNull() & (F.col("home_country").isNull()
                                                   | (F.col("ship_country") != F.col("home_country")))
     points = (F.when(rapid, 30).otherwise(0) + F.when(spike, 40).otherwise(0)
               + F.when(abroad, 20).otherwise(0)).cast("int")
-    return s.select("order_id", "user_id", "event_time", "orders_so_far",
-                    F.coalesce("gmv_so_far", F.lit(0).cast("decimal(38,2)")).alias("gmv_so_far"),
+    return s.select("order_id", "user_id", "event_time", F.col("orders_so_far").cast("bigint"),
+                    F.col("_gmv").cast("decimal(38,2)").alias("gmv_so_far"),
                     "ms_since_prev", points.alias("points"), (points > 70).alias("alert"),
                     F.coalesce(F.col("ms_since_prev") < 1000, F.lit(False)).alias("anomaly"))
 

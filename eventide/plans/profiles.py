@@ -21,9 +21,11 @@ def profile_partial_update_merge(spark: SparkSession, root: str) -> DataFrame:
 def profile_dedup_and_first_row_merge(spark: SparkSession, root: str) -> DataFrame:
     """Deduplicate (latest whole row) and first-row merge engines side by side."""
     a = read_table(spark, root, "accounts")
-    last = merge_deduplicate(a, "user_id", "updated_at").select(
+    # Rows with the same updated_at are ordered by their values, nulls as empty text.
+    tie = [F.coalesce(F.col(c), F.lit("")) for c in ["email", "segment", "name", "home_country"]]
+    last = merge_deduplicate(a, "user_id", "updated_at", tie).select(
         "user_id", F.col("segment").alias("last_segment"), F.col("email").alias("last_email"))
-    first = merge_first_row(a, "user_id", "updated_at").select(
+    first = merge_first_row(a, "user_id", "updated_at", tie).select(
         "user_id", F.col("segment").alias("first_segment"), F.col("email").alias("first_email"))
     n = a.groupBy("user_id").agg(F.count_distinct(F.struct(*a.columns)).alias("updates"))
     return last.join(first, "user_id").join(n, "user_id").select(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import importlib
 
 MODULES = ["actions", "orders", "cdc", "profiles", "payments", "commands", "markets", "operations", "products",
-           "sinks", "services", "streams"]
+           "sinks", "services", "state"]
 
 
 def find_job(name: str):

@@ -23,8 +23,12 @@ def event_sourced_orders(spark: SparkSession, root: str) -> DataFrame:
 
 def place_pay_pairing(spark: SparkSession, root: str, timeout_us: int = 2 * HOUR_US) -> DataFrame:
     """One-to-one pairing of place and pay commands per order with a two-hour timeout."""
+    from eventide.session import run_dir
     c = commands(spark, root).dropDuplicates().where(F.col("command").isin("place", "pay"))
-    return pair_with_timeout(c, timeout_us)
+    base = run_dir(spark, "place_pay_pairs")
+    # Matched pairs and timed-out commands land in separate outputs.
+    pair_with_timeout(c, timeout_us).write.partitionBy("outcome").parquet(base)
+    return spark.read.parquet(base).select("order_id", "place_request", "pay_request", "outcome")
 
 
 def place_pay_retracting_join(spark: SparkSession, root: str, ttl_us: int = 24 * HOUR_US) -> DataFrame:

@@ -94,11 +94,15 @@ def purchase_stream_union(spark: SparkSession, root: str) -> DataFrame:
 def order_side_outputs(spark: SparkSession, root: str) -> DataFrame:
     """Every (order, tag) for the named outputs an order qualifies for."""
     from eventide.operators.routing import tag_rows
+    from eventide.session import run_dir
     o = clean_orders(spark, root)
     tagged = tag_rows(o, {"big": F.col("amount") >= 1000,
                           "foreign_currency": norm_upper("currency") != "USD",
                           "missing_amount": F.col("amount").isNull()})
-    return tagged.select("order_id", "tag")
+    # One folder per output: a row reaches every output whose condition it meets.
+    base = run_dir(spark, "order_outputs")
+    tagged.write.partitionBy("tag").parquet(base)
+    return spark.read.parquet(base).select("order_id", "tag")
 
 
 def hopping_order_revenue(spark: SparkSession, root: str) -> DataFrame:
@@ -169,9 +173,18 @@ def classify_late(df: DataFrame, delay_us: int, window_us: int, lateness_us: int
 
 
 def late_order_side_output(spark: SparkSession, root: str) -> DataFrame:
-    """Split orders into accepted and too late for hourly windows with 30 minutes of allowed lateness."""
-    c = classify_late(clean_orders(spark, root), 20_000_000, HOUR_US, 30 * MIN_US)
-    return c.select("order_id", "window_start", "is_late")
+    """Split orders into accepted and too late for hourly windows with 30 minutes of allowed lateness.
+
+    Late orders are written to their own archive, apart from the accepted ones;
+    the returned rows classify every distinct order.
+    """
+    from eventide.session import run_dir
+    c = classify_late(clean_orders(spark, root), 20_000_000, HOUR_US, 30 * MIN_US).select(
+        "order_id", "user_id", "amount", "event_time", "arrival_time", "window_start", "is_late")
+    base = run_dir(spark, "late_orders")
+    c.write.partitionBy("is_late").parquet(base)
+    out = spark.read.parquet(base)
+    return out.select("order_id", "window_start", F.col("is_late").cast("boolean").alias("is_late"))
 
 
 def allowed_lateness_refires(spark: SparkSession, root: str, delay_us: int = 20_000_000,
@@ -356,10 +369,18 @@ def order_risk_scoring(spark: SparkSession, root: str) -> DataFrame:
                                                   | (F.col("ship_country") != F.col("home_country")))
     points = (F.when(rapid, 30).otherwise(0) + F.when(spike, 40).otherwise(0)
               + F.when(abroad, 20).otherwise(0)).cast("int")
-    return s.select("order_id", "user_id", "event_time", F.col("orders_so_far").cast("bigint"),
-                    F.col("_gmv").cast("decimal(38,2)").alias("gmv_so_far"),
-                    "ms_since_prev", points.alias("points"), (points > 70).alias("alert"),
-                    F.coalesce(F.col("ms_since_prev") < 1000, F.lit(False)).alias("anomaly"))
+    scored = s.select("order_id", "user_id", "event_time", F.col("orders_so_far").cast("bigint"),
+                      F.col("_gmv").cast("decimal(38,2)").alias("gmv_so_far"),
+                      "ms_since_prev", points.alias("points"), (points > 70).alias("alert"),
+                      F.coalesce(F.col("ms_since_prev") < 1000, F.lit(False)).alias("anomaly"))
+    from eventide.session import run_dir
+    base = run_dir(spark, "order_risk")
+    scored.write.parquet(f"{base}/scored")
+    out = spark.read.parquet(f"{base}/scored")
+    # Fraud alerts and anomalies go to outputs of their own.
+    out.where("alert").write.parquet(f"{base}/alerts")
+    out.where("anomaly").write.parquet(f"{base}/anomalies")
+    return out
 
 
 def category_revenue_windows(spark: SparkSession, root: str, delay_us: int = 30_000_000,
@@ -370,10 +391,19 @@ def category_revenue_windows(spark: SparkSession, root: str, delay_us: int = 30_
     j = as_of_join(o, v, ["product_id"], "event_time", "version_time", ["category", "price", "active"],
                    how="inner", prefix="v_")
     c = classify_late(j, delay_us, MIN_US, lateness_us)
-    ok = c.where(F.col("v_active") & F.col("v_price").isNotNull() & ~F.col("is_late"))
-    return ok.groupBy(norm_lower("v_category").alias("category"), "window_start", "window_end").agg(
+    priced = c.where(F.col("v_active") & F.col("v_price").isNotNull())
+    windows = priced.where(~F.col("is_late")).groupBy(
+        norm_lower("v_category").alias("category"), "window_start", "window_end").agg(
         F.count(F.lit(1)).alias("orders"), F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("units"),
         decimal_sum(F.col("quantity") * F.col("v_price"), zero_if_none=True).alias("revenue"))
+    from eventide.session import run_dir
+    from eventide.sources.sinks import read_upsert_table, write_upsert_table
+    base = run_dir(spark, "category_revenue")
+    # Late orders are archived; window results form a table keyed by (category, window).
+    priced.where("is_late").drop("watermark").write.parquet(f"{base}/late_orders")
+    write_upsert_table(windows, f"{base}/windows", ["category", "window_start"], batch_id=0)
+    return read_upsert_table(spark, f"{base}/windows", ["category", "window_start"]).select(
+        "category", "window_start", "window_end", "orders", "units", "revenue")
 
 
 def payment_order_interval_join(spark: SparkSession, root: str, upper_us: int = 10 * MIN_US) -> DataFrame:

@@ -39,3 +39,21 @@ def interval_join_stream(orders: DataFrame, payments: DataFrame, within: str = "
     o = orders.withWatermark("ot", delay)
     p = payments.withWatermark("pt", delay)
     return o.join(p, F.expr(f"user_id = pu AND pt >= ot AND pt <= ot + INTERVAL {within}"))
+
+
+def windows_with_lateness_stream(priced_orders: DataFrame, keys: list[str], size: str = "1 minute",
+                                 delay: str = "30 seconds", lateness: str = "10 minutes") -> DataFrame:
+    """Windowed revenue in update mode: a window is emitted when it changes, late
+    orders within the allowed lateness re-emit it, and state is dropped once the
+    watermark (delay + lateness behind) passes the window end."""
+    o = priced_orders.withWatermark("event_time", f"{_seconds(delay) + _seconds(lateness)} seconds")
+    g = o.groupBy(*keys, F.window("event_time", size).alias("w")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("quantity").alias("units"),
+        F.sum(F.col("quantity") * F.col("price")).alias("revenue"))
+    return g.select(*keys, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                    "orders", "units", "revenue")
+
+
+def _seconds(text: str) -> int:
+    n, unit = text.split()
+    return int(n) * {"second": 1, "seconds": 1, "minute": 60, "minutes": 60, "hour": 3600, "hours": 3600}[unit]

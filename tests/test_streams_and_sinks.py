@@ -103,3 +103,32 @@ def test_general_matcher_contiguity_examples(spark):
     none = match_recognize(ldf, "k", ["ts"], [times("E", 3)], {"E": lambda r, m: r["level"] == "ERROR"},
                            {"n": lambda m: len(m.rows)}, "n int", max_rows=10).collect()
     assert none == []
+
+
+def test_cdc_replica_stream_equals_batch_across_restart(spark, root):
+    from eventide.plans import cdc
+    from eventide.streaming.replicas import cdc_replica_sink, read_cdc_replica
+    raw = read_table(spark, root, "order_cdc").withColumn("captured", F.timestamp_millis("ts_ms"))
+    base = run_dir(spark, "test_cdc_stream")
+    land = land_by_arrival(raw, f"{base}/landing", "captured")
+    schema = landing_schema(raw)
+    sink = cdc_replica_sink(spark, f"{base}/replica")
+    for _ in range(2):
+        s = spark.readStream.schema(schema).option("maxFilesPerTrigger", 7).parquet(land).drop("captured", "_arrived")
+        run_available(s, f"{base}/ck", sink)
+    got = read_cdc_replica(spark, f"{base}/replica")
+    want = cdc.cdc_orders_to_lake(spark, root)
+    assert diff(spark_rows(got.select(*want.columns)), spark_rows(want)) is None
+
+
+def test_dedup_stream_passes_each_order_once(spark, root):
+    from eventide.plans import orders
+    from eventide.streaming.enrichment import dedup_stream
+    o = read_table(spark, root, "shop_orders")
+    base = run_dir(spark, "test_dedup_stream")
+    land = land_by_arrival(o, f"{base}/landing", "arrival_time")
+    s = dedup_stream(spark.readStream.schema(landing_schema(o)).parquet(land), "order_id", "arrival_time")
+    run_available(s.drop("_arrived"), f"{base}/ck", fmt="parquet", path=f"{base}/out")
+    got = spark.read.parquet(f"{base}/out")
+    want = orders.order_dedup_first_seen(spark, root)
+    assert diff(spark_rows(got.select(*want.columns)), spark_rows(want)) is None

@@ -18,10 +18,18 @@ ACTIONS = ["view", "search", "add_to_cart", "remove_from_cart", "purchase", "log
            "logout", "password_change", "email_change", "phone_change"]
 
 
-def clean_actions(spark: SparkSession, root: str, drop_null_time: bool = True) -> DataFrame:
-    """Distinct actions (one per action_id) with action trimmed and lower-cased."""
-    df = distinct_by(read_table(spark, root, "user_actions"), "action_id").withColumn("action", norm_lower("action"))
-    return df.where(F.col("event_time").isNotNull()) if drop_null_time else df
+def clean_actions(spark: SparkSession, root: str, drop_null_time: bool = True, where=None) -> DataFrame:
+    """Distinct actions (one per action_id) with action trimmed and lower-cased.
+
+    Copies of an id are identical rows, so row filters (`where`, null event
+    times) run before deduplication: they reach the scan and shrink the shuffle.
+    """
+    df = read_table(spark, root, "user_actions").withColumn("action", norm_lower("action"))
+    if drop_null_time:
+        df = df.where(F.col("event_time").isNotNull())
+    if where is not None:
+        df = df.where(where)
+    return distinct_by(df, "action_id")
 
 
 def user_activity_features(spark: SparkSession, root: str) -> DataFrame:
@@ -120,7 +128,7 @@ def hourly_action_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def hourly_top_products(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
     """The n most purchased products in each hourly window."""
-    p = clean_actions(spark, root).where((F.col("action") == "purchase") & F.col("product_id").isNotNull())
+    p = clean_actions(spark, root, where=(F.col("action") == "purchase") & F.col("product_id").isNotNull())
     counts = tumble(p, "event_time", "1 hour").groupBy("window_start", "product_id").agg(
         F.count(F.lit(1)).alias("purchases"))
     w = Window.partitionBy("window_start").orderBy(F.desc("purchases"), "product_id")
@@ -255,9 +263,8 @@ def view_then_cart_next(spark: SparkSession, root: str) -> DataFrame:
 
 def view_then_purchase_relaxed(spark: SparkSession, root: str) -> DataFrame:
     """Each view with the first later purchase of the same product by the user within one day."""
-    a = (clean_actions(spark, root).where(F.col("product_id").isNotNull()
-                                          & F.col("action").isin("view", "purchase"))
-         .select("user_id", "product_id", "action_id", "event_time", "action"))
+    a = clean_actions(spark, root, where=F.col("product_id").isNotNull() & F.col("action").isin("view", "purchase")
+                      ).select("user_id", "product_id", "action_id", "event_time", "action")
     nxt = F.when(F.col("action") == "purchase", F.struct("event_time", "action_id"))
     v = next_match_split(a, ["user_id", "product_id"], ["event_time", "action_id"], {"_p": nxt})
     v = v.where((F.col("action") == "view") & F.col("_p").isNotNull())
@@ -269,7 +276,7 @@ def view_then_purchase_relaxed(spark: SparkSession, root: str) -> DataFrame:
 def view_then_any_purchase(spark: SparkSession, root: str) -> DataFrame:
     """Every (view, later purchase of the same product by the user within one day) pair."""
     from eventide.operators.joins import interval_join
-    a = clean_actions(spark, root).where(F.col("product_id").isNotNull())
+    a = clean_actions(spark, root, where=F.col("product_id").isNotNull() & F.col("action").isin("view", "purchase"))
     v = a.where(F.col("action") == "view").select(
         "user_id", "product_id", F.col("action_id").alias("view_id"), F.col("event_time").alias("vt"))
     p = a.where(F.col("action") == "purchase").select(
@@ -283,7 +290,7 @@ def view_then_any_purchase(spark: SparkSession, root: str) -> DataFrame:
 def abandoned_carts(spark: SparkSession, root: str, timeout_us: int = 3_600_000_000) -> DataFrame:
     """Add-to-cart rows with no purchase of the user in the following hour."""
     from eventide.operators.joins import interval_join
-    a = clean_actions(spark, root)
+    a = clean_actions(spark, root, where=F.col("action").isin("add_to_cart", "purchase"))
     carts = a.where(F.col("action") == "add_to_cart").select("action_id", "user_id", "product_id",
                                                              F.col("event_time").alias("cart_time"))
     buys = a.where(F.col("action") == "purchase").select(F.col("user_id").alias("bu"),
@@ -333,7 +340,7 @@ def brute_force_logins(spark: SparkSession, root: str, min_fails: int = 3, withi
     success; the match at that success starts at the earliest fail of the run
     less than a minute before it.
     """
-    a = clean_actions(spark, root).where(F.col("action").isin("login_fail", "login_success"))
+    a = clean_actions(spark, root, where=F.col("action").isin("login_fail", "login_success"))
     is_s = (F.col("action") == "login_success").cast("long")
     g = prefix_split(a, "user_id", ["event_time", "action_id"], {"_grp": is_s}, inclusive=False)
     succ = g.where(F.col("action") == "login_success").select(
@@ -378,7 +385,7 @@ def account_takeover_chains(spark: SparkSession, root: str, min_amount: str = "5
 def login_failure_cooldown(spark: SparkSession, root: str, gap_us: int = 600_000_000) -> DataFrame:
     """Failed-login notices pass only when more than ten minutes passed since the last passed one."""
     from eventide.operators.folds import cooldown
-    a = clean_actions(spark, root).where(F.col("action") == "login_fail").select("action_id", "user_id",
+    a = clean_actions(spark, root, where=F.col("action") == "login_fail").select("action_id", "user_id",
                                                                                   "event_time")
     return cooldown(a, "user_id", "event_time", ["action_id"], gap_us, strict=True)
 
@@ -386,7 +393,7 @@ def login_failure_cooldown(spark: SparkSession, root: str, gap_us: int = 600_000
 def periodic_purchase_report(spark: SparkSession, root: str, period_us: int = 3_600_000_000) -> DataFrame:
     """Per user, one report an hour after the first purchase of each period, with that period's purchases."""
     from eventide.operators.folds import cooldown
-    p = clean_actions(spark, root).where(F.col("action") == "purchase").select("action_id", "user_id",
+    p = clean_actions(spark, root, where=F.col("action") == "purchase").select("action_id", "user_id",
                                                                               "event_time", "amount")
     starts = cooldown(p.select("action_id", "user_id", "event_time"), "user_id", "event_time", ["action_id"],
                       period_us, strict=False).select("user_id", F.col("event_time").alias("period_start"))

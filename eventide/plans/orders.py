@@ -439,3 +439,12 @@ def user_order_summary(orders: DataFrame) -> DataFrame:
                                          decimal_sum("amount", zero_if_none=True).alias("gmv"),
                                          F.min("event_time").alias("first_order"),
                                          F.max("event_time").alias("last_order"))
+
+
+def order_amount_approx_percentiles(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
+    """Approximate p50, p90 and p99 of order amounts per currency in one pass (bounded memory per currency)."""
+    o = clean_orders(spark, root).where(F.col("amount").isNotNull()).withColumn("currency", norm_upper("currency"))
+    q = o.groupBy("currency").agg(F.count(F.lit(1)).alias("n"), F.percentile_approx(
+        F.col("amount").cast("double"), [0.5, 0.9, 0.99], accuracy).alias("_q"))
+    return q.select("currency", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
+                    F.col("_q")[2].alias("p99"))

@@ -37,3 +37,10 @@ def profile_changelog(spark: SparkSession, root: str) -> DataFrame:
     a = read_table(spark, root, "accounts")
     snaps = field_history(a, "user_id", "updated_at", FIELDS)
     return to_changelog(snaps, "user_id", ["updated_at"], FIELDS).select("user_id", "seq", "op", *FIELDS)
+
+
+def profile_upsert_changelog(spark: SparkSession, root: str) -> DataFrame:
+    """Profile updates as an upsert changelog: +I first, then one +U per real change (no -U rows)."""
+    a = read_table(spark, root, "accounts")
+    snaps = field_history(a, "user_id", "updated_at", FIELDS)
+    return to_changelog(snaps, "user_id", ["updated_at"], FIELDS, upsert=True).select("user_id", "seq", "op", *FIELDS)

@@ -96,3 +96,33 @@ def keyed_process(df: DataFrame, key: str, fn_cls: type[KeyedFunction], output:
     return df.groupBy(key).transformWithStateInPandas(
         statefulProcessor=_Adapter(fn_cls, out_type.names), outputStructType=out_type, outputMode="Append",
         timeMode=time_mode)
+
+
+class OrderEntity(KeyedFunction):
+    """The idempotent order state machine as a streaming keyed function: the state
+    and the processed request ids live in keyed state (value and map state)."""
+
+    order = ["issued_ms", "request_id"]
+    TRANSITIONS = {("none", "place"): "PLACED", ("PLACED", "pay"): "PAID",
+                   ("PLACED", "cancel"): "CANCELLED", ("PAID", "cancel"): "CANCELLED"}
+
+    @property
+    def states(self):
+        return {"state": ("value", T.StructType([T.StructField("s", T.StringType())])),
+                "seen": ("map", T.StructType([T.StructField("rid", T.StringType())]),
+                         T.StructType([T.StructField("x", T.BooleanType())]))}
+
+    def process(self, key, row, ctx):
+        seen = ctx.value("seen")
+        rid = row["request_id"]
+        if seen.containsKey((rid,)):
+            return []
+        seen.updateValue((rid,), (True,))
+        st = ctx.value("state")
+        cur = st.get()[0] if st.exists() else "none"
+        nxt = self.TRANSITIONS.get((cur, row["command"]))
+        if nxt is not None:
+            st.update((nxt,))
+        after = nxt or cur
+        return [{"order_id": key[0], "request_id": rid, "command": row["command"],
+                 "event": nxt or "REJECTED", "state_after": after}]

@@ -132,3 +132,20 @@ def test_dedup_stream_passes_each_order_once(spark, root):
     got = spark.read.parquet(f"{base}/out")
     want = orders.order_dedup_first_seen(spark, root)
     assert diff(spark_rows(got.select(*want.columns)), spark_rows(want)) is None
+
+
+def test_order_entity_stream_equals_batch(spark, root):
+    from eventide.plans import commands
+    from eventide.streaming.keyed import OrderEntity, keyed_process
+    c = commands.commands(spark, root)
+    base = run_dir(spark, "test_order_entity")
+    land = land_by_arrival(c, f"{base}/landing", "issued_at")
+    s = (spark.readStream.schema(landing_schema(c)).parquet(land)
+         .select("order_id", "request_id", "command", (F.unix_micros("issued_at") / 1000).alias("issued_ms")))
+    out = keyed_process(s, "order_id", OrderEntity,
+                        "order_id bigint, request_id string, command string, event string, state_after string",
+                        time_mode="None")
+    run_available(out, f"{base}/ck", fmt="parquet", path=f"{base}/out")
+    got = spark.read.parquet(f"{base}/out")
+    want = commands.event_sourced_orders(spark, root)
+    assert diff(spark_rows(got), spark_rows(want)) is None

@@ -1,4 +1,4 @@
-"""Brute-force reference implementations of sequential jobs, written straight from
+"""Brute-force implementations of sequential jobs, written straight from
 their definitions with plain Python loops over the whole input."""
 
 from __future__ import annotations

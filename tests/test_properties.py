@@ -1,4 +1,7 @@
-"""Property tests: operators against direct computations on generated inputs."""
+"""Property tests: operators against direct computations on generated inputs.
+
+All inputs here are made up by the test generator.
+"""
 
 from __future__ import annotations
 

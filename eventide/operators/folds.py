@@ -71,12 +71,23 @@ class _Cooldown(Processor):
 def cooldown(df: DataFrame, key: str, ts: str, tie: list[str], gap_us: int, strict: bool = True) -> DataFrame:
     """Pass a row when no row has passed yet for its key, or when more than (strict)
     or at least `gap` has passed since the last row that passed. Rows that do not
-    pass never reset the gap, so this is a fold, not a lag comparison."""
+    pass never reset the gap, so this is a fold, not a lag comparison.
+
+    A row whose distance to the previous row already exceeds the gap always
+    passes, so the fold restarts there: each key's rows are cut into such
+    independent segments (block-split scans), and segments are folded in
+    parallel — a hot key is one task per segment, not one task overall.
+    """
+    from eventide.operators.scan import lag_split, prefix_split
     cols = df.columns
-    d = df.withColumn("_t", F.unix_micros(F.col(ts)))
-    fields = [f for f in d.schema.fields]
-    schema = T.StructType(fields)
-    out = keyed_fold(d, [key], ["_t", *tie], lambda k: _Cooldown(gap_us, strict), schema)
+    order = [ts, *tie]
+    d = lag_split(df, key, order, [ts], prefix="_prev_")
+    g = F.unix_micros(F.col(ts)) - F.unix_micros(F.col(f"_prev_{ts}"))
+    cut = F.col(f"_prev_{ts}").isNull() | ((g > gap_us) if strict else (g >= gap_us))
+    d = prefix_split(d, key, order, {"_seg": cut.cast("long")}).drop("_blk", f"_prev_{ts}")
+    d = d.withColumn("_t", F.unix_micros(F.col(ts)))
+    schema = T.StructType(list(d.schema.fields))
+    out = keyed_fold(d, [key, "_seg"], ["_t", *tie], lambda k: _Cooldown(gap_us, strict), schema)
     return out.select(*cols)
 
 

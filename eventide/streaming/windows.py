@@ -57,3 +57,26 @@ def windows_with_lateness_stream(priced_orders: DataFrame, keys: list[str], size
 def _seconds(text: str) -> int:
     n, unit = text.split()
     return int(n) * {"second": 1, "seconds": 1, "minute": 60, "minutes": 60, "hour": 3600, "hours": 3600}[unit]
+
+
+def hourly_purchase_counts_stream(actions: DataFrame, delay: str = "2 days") -> DataFrame:
+    """Purchases per (hour, product), emitted once per window when the watermark passes its end."""
+    a = (actions.where(F.col("event_time").isNotNull())
+                .withWatermark("event_time", delay)
+                .dropDuplicatesWithinWatermark(["action_id"])
+                .where((norm_lower("action") == "purchase") & F.col("product_id").isNotNull()))
+    g = a.groupBy(F.window("event_time", "1 hour").alias("w"), "product_id").agg(F.count(F.lit(1)).alias("purchases"))
+    return g.select(F.col("w.start").alias("window_start"), "product_id", "purchases")
+
+
+def rank_closed_windows(sink, n: int = 3):
+    """foreachBatch body ranking the windows a batch closes (append mode delivers each
+    closed window complete, in one batch) and passing the top n to `sink`."""
+    from pyspark.sql import Window
+
+    def body(batch: DataFrame, batch_id: int) -> None:
+        w = Window.partitionBy("window_start").orderBy(F.desc("purchases"), "product_id")
+        top = batch.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+        sink(top.select("window_start", "rank", "product_id", "purchases"), batch_id)
+
+    return body

@@ -149,3 +149,29 @@ def test_order_entity_stream_equals_batch(spark, root):
     got = spark.read.parquet(f"{base}/out")
     want = commands.event_sourced_orders(spark, root)
     assert diff(spark_rows(got), spark_rows(want)) is None
+
+
+def test_hourly_top_products_stream_equals_batch(spark, root):
+    from eventide.streaming.windows import hourly_purchase_counts_stream, rank_closed_windows
+    a = read_table(spark, root, "user_actions")
+    base = run_dir(spark, "test_top_stream")
+    land = land_by_arrival(a, f"{base}/landing", "arrival_time")
+
+    def sink(df, batch_id):
+        sinks.write_upsert_table(df, f"{base}/top", ["window_start", "rank"], batch_id)
+
+    def run():
+        s = spark.readStream.schema(landing_schema(a)).parquet(land)
+        run_available(hourly_purchase_counts_stream(s), f"{base}/ck", rank_closed_windows(sink))
+
+    run()
+    # A far-future purchase, made up for the test, closes every real window.
+    closer = a.where("lower(trim(action)) = 'purchase' AND product_id IS NOT NULL").limit(1).withColumns(
+        {"action_id": F.lit(-1).cast("bigint"), "event_time": F.lit("2030-01-01 00:00:00").cast("timestamp"),
+         "arrival_time": F.lit("2030-01-01 00:00:00").cast("timestamp")})
+    closer.withColumn("_arrived", F.lit("2030-01-01T00")).write.mode("append").partitionBy("_arrived").parquet(land)
+    run()
+    got = sinks.read_upsert_table(spark, f"{base}/top", ["window_start", "rank"]).where(
+        F.col("window_start") < "2030-01-01")
+    want = actions.hourly_top_products(spark, root)
+    assert diff(spark_rows(got.select(*want.columns)), spark_rows(want)) is None

@@ -175,3 +175,24 @@ def test_hourly_top_products_stream_equals_batch(spark, root):
         F.col("window_start") < "2030-01-01")
     want = actions.hourly_top_products(spark, root)
     assert diff(spark_rows(got.select(*want.columns)), spark_rows(want)) is None
+
+
+def test_interval_join_stream_equals_batch(spark, root):
+    from eventide.plans import orders
+    from eventide.streaming.windows import interval_join_stream
+    o = read_table(spark, root, "shop_orders")
+    p = read_table(spark, root, "card_payments")
+    base = run_dir(spark, "test_interval_stream")
+    lo = land_by_arrival(o, f"{base}/orders", "arrival_time")
+    lp = land_by_arrival(p.withColumn("arrival_time", F.col("event_time")), f"{base}/payments", "arrival_time")
+    os_ = (spark.readStream.schema(landing_schema(o)).parquet(lo).dropDuplicates(["order_id"])
+           .select("order_id", "user_id", F.col("event_time").alias("ot")))
+    ps = (spark.readStream.schema(landing_schema(p.withColumn("arrival_time", F.col("event_time")))).parquet(lp)
+          .dropDuplicates(["txn_id"]).select("txn_id", F.col("user_id").alias("pu"), F.col("event_time").alias("pt")))
+    j = interval_join_stream(os_, ps).select(
+        "order_id", "txn_id", "user_id",
+        ((F.unix_micros("pt") - F.unix_micros("ot")) / 1e6).alias("seconds_after"))
+    run_available(j, f"{base}/ck", fmt="parquet", path=f"{base}/out")
+    got = spark.read.parquet(f"{base}/out")
+    want = orders.payment_order_interval_join(spark, root)
+    assert diff(spark_rows(got), spark_rows(want)) is None

@@ -17,9 +17,13 @@ HOUR_US = 3_600_000_000
 MIN_US = 60_000_000
 
 
-def clean_orders(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct orders: redelivered copies (same order_id, same row) count once."""
-    return distinct_by(read_table(spark, root, "shop_orders"), "order_id")
+def clean_orders(spark: SparkSession, root: str, where=None) -> DataFrame:
+    """Distinct orders: redelivered copies (same order_id, same row) count once.
+
+    Copies are identical, so `where` runs before deduplication and reaches the scan.
+    """
+    o = read_table(spark, root, "shop_orders")
+    return distinct_by(o if where is None else o.where(where), "order_id")
 
 
 def current_products(spark: SparkSession, root: str) -> DataFrame:
@@ -41,7 +45,7 @@ def daily_currency_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def order_amount_percentiles(spark: SparkSession, root: str) -> DataFrame:
     """Per currency: n, mean, sample deviation and interpolated p50, p90, p99 of amounts."""
-    o = clean_orders(spark, root).where(F.col("amount").isNotNull()).withColumn("currency", norm_upper("currency"))
+    o = clean_orders(spark, root, where=F.col("amount").isNotNull()).withColumn("currency", norm_upper("currency"))
     pct = exact_percentiles(o, ["currency"], "amount", {"p50": 0.5, "p90": 0.9, "p99": 0.99})
     stats = o.groupBy("currency").agg(F.avg(F.col("amount").cast("double")).alias("mean"),
                                       F.stddev_samp(F.col("amount").cast("double")).alias("stddev"))
@@ -55,7 +59,7 @@ def user_median_order_amount(spark: SparkSession, root: str) -> DataFrame:
 
 def largest_orders(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
     """The n largest orders by amount (ties by order_id)."""
-    o = clean_orders(spark, root).where(F.col("amount").isNotNull())
+    o = clean_orders(spark, root, where=F.col("amount").isNotNull())
     top = o.orderBy(F.desc("amount"), "order_id").limit(n)
     w = Window.orderBy(F.desc("amount"), "order_id")
     return top.select(F.row_number().over(w).alias("rank"), "order_id", "user_id", "amount")
@@ -443,7 +447,7 @@ def user_order_summary(orders: DataFrame) -> DataFrame:
 
 def order_amount_approx_percentiles(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate p50, p90 and p99 of order amounts per currency in one pass (bounded memory per currency)."""
-    o = clean_orders(spark, root).where(F.col("amount").isNotNull()).withColumn("currency", norm_upper("currency"))
+    o = clean_orders(spark, root, where=F.col("amount").isNotNull()).withColumn("currency", norm_upper("currency"))
     q = o.groupBy("currency").agg(F.count(F.lit(1)).alias("n"), F.percentile_approx(
         F.col("amount").cast("double"), [0.5, 0.9, 0.99], accuracy).alias("_q"))
     return q.select("currency", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),

@@ -15,8 +15,11 @@ from eventide.sources.tables import read_table
 MIN_US = 60_000_000
 
 
-def clean_payments(spark: SparkSession, root: str) -> DataFrame:
-    return distinct_by(read_table(spark, root, "card_payments"), "txn_id")
+def clean_payments(spark: SparkSession, root: str, where=None) -> DataFrame:
+    """Distinct payments; copies are identical rows, so `where` runs before deduplication
+    and reaches the scan."""
+    p = read_table(spark, root, "card_payments")
+    return distinct_by(p if where is None else p.where(where), "txn_id")
 
 
 def running_largest_payment(spark: SparkSession, root: str) -> DataFrame:
@@ -49,8 +52,8 @@ def payment_broadcast_fx(spark: SparkSession, root: str) -> DataFrame:
 def coordinated_fraud_pairs(spark: SparkSession, root: str, min_amount: int = 1000,
                             within_us: int = 5 * MIN_US, min_km: float = 1000.0) -> DataFrame:
     """Large payments by different users at one merchant within five minutes, over 1000 km apart."""
-    p = clean_payments(spark, root).where(
-        (F.col("amount") >= min_amount) & F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    p = clean_payments(spark, root, where=(F.col("amount") >= min_amount) & F.col("lat").isNotNull()
+                       & F.col("lon").isNotNull())
     a = p.select("merchant_id", F.col("txn_id").alias("txn_a"), F.col("user_id").alias("user_a"),
                  F.col("event_time").alias("ta"), F.col("lat").alias("lat_a"), F.col("lon").alias("lon_a"))
     b = p.select(F.col("merchant_id").alias("mb"), F.col("txn_id").alias("txn_b"), F.col("user_id").alias("user_b"),
@@ -111,7 +114,7 @@ def new_ip_login_then_large_payment(spark: SparkSession, root: str, min_amount:
     a = first_seen_flag(a, ["user_id", "ip"], ["event_time", "action_id"], "_new")
     logins = a.where((F.col("action") == "login_success") & F.col("ip").isNotNull() & F.col("_new")).select(
         "user_id", F.col("action_id").alias("login_id"), "ip", F.col("event_time").alias("lt"))
-    pay = clean_payments(spark, root).where(F.col("amount") >= min_amount).select(
+    pay = clean_payments(spark, root, where=F.col("amount") >= min_amount).select(
         F.col("user_id").alias("pu"), "txn_id", F.col("event_time").alias("pt"))
     j = interval_join(logins, pay, {"user_id": "pu"}, "lt", "pt", 0, within_us)
     return j.select("user_id", "login_id", "txn_id", "ip", seconds_between("pt", "lt").alias("seconds_after"))

@@ -124,6 +124,9 @@ def incremental_changes_since(spark: SparkSession, root: str, after_day: str = "
     chg = changes(spark, root).withColumn(
         "commit_day", F.to_date(F.timestamp_millis(F.col("source.ts_ms"))))
     (chg.select("commit_day", "id", "position", "op", "after").write.partitionBy("commit_day").parquet(path))
+    # Older commits are folded into a snapshot; current rows stay readable (read_log_current).
+    from eventide.sources.sinks import expire_commits
+    expire_commits(spark, path, "id", "position", "commit_day", after_day)
     log = spark.read.parquet(path).where(F.col("commit_day") > F.lit(after_day).cast("date"))
     last = log.groupBy("id").agg(F.max_by(F.struct("op", "after"), "position").alias("_l"))
     return last.select("id", F.col("_l.op").alias("last_op"), F.col("_l.after.status").alias("status"),

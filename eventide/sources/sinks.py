@@ -151,3 +151,36 @@ def current_location(spark: SparkSession, table: str) -> str:
 def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     w = Window.partitionBy(*keys).orderBy(*[F.desc(c) for c in order])
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+
+
+def expire_commits(spark: SparkSession, log: str, key: str, seq: str, commit_col: str, upto) -> str:
+    """Fold the commits of a change log up to `upto` into a snapshot (the latest change
+    per key), recorded next to the log; readers then skip those commit partitions.
+
+    Returns the snapshot folder. The folded commit files stay where they are, so
+    this never deletes data written by another run; a retention policy may remove
+    them once no reader needs them.
+    """
+    old = spark.read.parquet(log).where(F.col(commit_col) <= F.lit(upto))
+    cols = [c for c in old.columns if c not in (key, commit_col)]
+    snap = old.groupBy(key).agg(F.max_by(F.struct(*cols), seq).alias("_r")).select(key, "_r.*")
+    folder = f"{log}_snapshot_upto_{str(upto).replace('-', '')}"
+    snap.write.mode("error").parquet(folder)
+    write_text(spark, f"{log}/_EXPIRED", f"{upto}\n{folder}")
+    return folder
+
+
+def read_log_current(spark: SparkSession, log: str, key: str, seq: str, commit_col: str,
+                     op_col: str = "op", deletes: tuple = ("d",)) -> DataFrame:
+    """Current rows of a change log with expired commits: snapshot plus later commits."""
+    marker = read_text(spark, f"{log}/_EXPIRED")
+    df = spark.read.parquet(log)
+    if marker:
+        upto, folder = marker.strip().split("\n")
+        later = df.where(F.col(commit_col) > F.lit(upto)).drop(commit_col)
+        df = spark.read.parquet(folder).unionByName(later)
+    else:
+        df = df.drop(commit_col)
+    cols = [c for c in df.columns if c != key]
+    cur = df.groupBy(key).agg(F.max_by(F.struct(*cols), seq).alias("_r")).select(key, "_r.*")
+    return cur.where(~F.col(op_col).isin(*deletes))

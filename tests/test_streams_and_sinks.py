@@ -196,3 +196,19 @@ def test_interval_join_stream_equals_batch(spark, root):
     got = spark.read.parquet(f"{base}/out")
     want = orders.payment_order_interval_join(spark, root)
     assert diff(spark_rows(got), spark_rows(want)) is None
+
+
+def test_expired_commits_keep_current_rows(spark, root):
+    from eventide.operators.changelog import with_position
+    from eventide.plans import cdc
+    chg = with_position(read_table(spark, root, "order_cdc")).where(F.col("id").isNotNull()).withColumn(
+        "commit_day", F.to_date(F.timestamp_millis(F.col("source.ts_ms"))))
+    log = run_dir(spark, "test_expire")
+    chg.select("commit_day", "id", "position", "op", "after").write.partitionBy("commit_day").parquet(log)
+    before = spark_rows(sinks.read_log_current(spark, log, "id", "position", "commit_day").select("id", "after"))
+    sinks.expire_commits(spark, log, "id", "position", "commit_day", "2025-03-20")
+    cur = sinks.read_log_current(spark, log, "id", "position", "commit_day")
+    assert diff(spark_rows(cur.select("id", "after")), before) is None
+    want = cdc.cdc_orders_to_lake(spark, root)
+    got = cur.select("id", *[F.col(f"after.{c}").alias(c) for c in want.columns if c != "id"])
+    assert diff(spark_rows(got), spark_rows(want)) is None

@@ -31,3 +31,22 @@ def validate(df: DataFrame, checks: list[tuple[str, Column]]) -> tuple[DataFrame
         reason = F.when(cond, F.lit(name)) if reason is None else reason.when(cond, F.lit(name))
     d = df.withColumn("reason", reason)
     return d.where(F.col("reason").isNull()).drop("reason"), d.where(F.col("reason").isNotNull())
+
+
+def distribute(df: DataFrame, how: str, n: int | None = None, keys: list[str] | None = None) -> DataFrame:
+    """Repartitioning strategies: hash (by keys), rebalance (round robin), rescale
+    (merge partitions without a shuffle), shuffle (random), global (one partition,
+    for small results only) and broadcast (mark a small side for broadcast joins)."""
+    if how == "hash":
+        return df.repartition(n, *keys) if n else df.repartition(*keys)
+    if how == "rebalance":
+        return df.repartition(n) if n else df.repartition(df.rdd.getNumPartitions())
+    if how == "rescale":
+        return df.coalesce(n)
+    if how == "shuffle":
+        return df.repartition(n or df.rdd.getNumPartitions(), F.rand())
+    if how == "global":
+        return df.coalesce(1)
+    if how == "broadcast":
+        return F.broadcast(df)
+    raise ValueError(f"unknown distribution {how}")

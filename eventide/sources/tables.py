@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Declared schemas of the raw inputs, so streams never infer types.
@@ -70,3 +71,20 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     """A table read as a file stream with its declared schema."""
     return read_files(spark, table_path(root, name), "parquet", SCHEMAS[name], streaming=True,
                       max_files_per_trigger=max_files_per_trigger)
+
+
+def declared_table(spark: SparkSession, path: str, schema: str, fmt: str = "parquet",
+                   computed: dict | None = None, metadata: bool = False,
+                   watermark: tuple[str, str] | None = None, streaming: bool = False) -> DataFrame:
+    """A table declared by schema: source columns, computed columns (name -> Column),
+    source metadata (file path and modification time) and an optional watermark
+    (column, delay). Primary keys are not enforced; pass them to the operators."""
+    df = read_files(spark, path, fmt, schema, streaming=streaming)
+    if metadata:
+        df = df.withColumns({"_file": F.col("_metadata.file_path"),
+                             "_file_modified": F.col("_metadata.file_modification_time")})
+    if computed:
+        df = df.withColumns(computed)
+    if watermark:
+        df = df.withWatermark(*watermark)
+    return df

@@ -80,3 +80,20 @@ def rank_closed_windows(sink, n: int = 3):
         sink(top.select("window_start", "rank", "product_id", "purchases"), batch_id)
 
     return body
+
+
+def union_streams(*streams: DataFrame) -> DataFrame:
+    """Union of streams keeping duplicates; with the default watermark policy
+    (spark.sql.streaming.multipleWatermarkPolicy=min) the slowest input sets the watermark."""
+    out = streams[0]
+    for s in streams[1:]:
+        out = out.unionByName(s)
+    return out
+
+
+def early_firing_counts_stream(orders: DataFrame, size: str = "1 hour", delay: str = "20 seconds") -> DataFrame:
+    """Window counts in update mode: run with a trigger interval, each trigger emits
+    the partial count of every changed window, and the last emission is final."""
+    o = orders.withWatermark("event_time", delay)
+    g = o.groupBy(F.window("event_time", size).alias("w")).agg(F.count(F.lit(1)).alias("orders"))
+    return g.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "orders")

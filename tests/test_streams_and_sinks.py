@@ -212,3 +212,39 @@ def test_expired_commits_keep_current_rows(spark, root):
     want = cdc.cdc_orders_to_lake(spark, root)
     got = cur.select("id", *[F.col(f"after.{c}").alias(c) for c in want.columns if c != "id"])
     assert diff(spark_rows(got), spark_rows(want)) is None
+
+
+def test_rules_reloaded_each_batch_without_restart(spark, root):
+    from eventide.operators.rules import apply_rules
+    from eventide.streaming.enrichment import enrich_each_batch
+    o = read_table(spark, root, "shop_orders").dropDuplicates(["order_id"])
+    rules = read_table(spark, root, "alert_rules")
+    base = run_dir(spark, "test_rule_reload")
+    cut = F.lit("2025-03-17 00:00:00").cast("timestamp")
+    land = f"{base}/orders"
+    rules_path = f"{base}/rules"
+    first_ids = sorted(r.rule_id for r in rules.select("rule_id").distinct().collect())[:3]
+    rules.where(F.col("rule_id").isin(first_ids)).write.parquet(rules_path)
+    land_by_arrival(o.where(F.col("arrival_time") < cut), land, "arrival_time")
+    schema = landing_schema(o)
+
+    def sink(df, batch_id):
+        sinks.write_upsert_table(df, f"{base}/alerts", ["order_id", "rule_id"], batch_id)
+
+    def run():
+        s = spark.readStream.schema(schema).parquet(land).drop("_arrived")
+        q = enrich_each_batch(s, lambda: spark.read.parquet(rules_path), apply_rules, sink)
+        q.option("checkpointLocation", f"{base}/ck").trigger(availableNow=True).start().awaitTermination()
+
+    run()
+    # The rule table gains the other rules while the stream's checkpoint is kept.
+    rules.where(~F.col("rule_id").isin(first_ids)).write.mode("append").parquet(rules_path)
+    late = o.where(F.col("arrival_time") >= cut).withColumn(
+        "_arrived", F.date_format(F.date_trunc("day", "arrival_time"), "yyyy-MM-dd'T'HH"))
+    late.write.mode("append").partitionBy("_arrived").parquet(land)
+    run()
+    got = sinks.read_upsert_table(spark, f"{base}/alerts", ["order_id", "rule_id"])
+    early = apply_rules(o.where(F.col("arrival_time") < cut), rules.where(F.col("rule_id").isin(first_ids)))
+    later = apply_rules(o.where(F.col("arrival_time") >= cut), rules)
+    want = early.unionByName(later)
+    assert diff(spark_rows(got.select(*want.columns)), spark_rows(want)) is None

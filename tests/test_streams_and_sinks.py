@@ -248,3 +248,22 @@ def test_rules_reloaded_each_batch_without_restart(spark, root):
     later = apply_rules(o.where(F.col("arrival_time") >= cut), rules)
     want = early.unionByName(later)
     assert diff(spark_rows(got.select(*want.columns)), spark_rows(want)) is None
+
+
+def test_matcher_all_rows_skip_and_reluctant(spark):
+    from eventide.operators.matcher import match_recognize, one, one_or_more
+    t0 = dt.datetime(2025, 1, 1)
+    # Made-up events A1 X A2 X B1 X B2 with relaxed steps written as explicit patterns.
+    ev = ["A", "X", "A", "X", "B", "X", "B"]
+    df = spark.createDataFrame([("u", t0 + dt.timedelta(seconds=i), e, i) for i, e in enumerate(ev)],
+                               "k string, ts timestamp, e string, i int")
+    define = {"A": lambda r, m: r["e"] == "A", "B": lambda r, m: r["e"] == "B", "Y": lambda r, m: r["e"] != "B"}
+    pat = [one("A"), one_or_more("Y", greedy=False), one("B")]
+    rows = match_recognize(df, "k", ["ts"], pat, define, {}, "", max_rows=10, rows_per_match="all").collect()
+    # Reluctant Y stops at the first B: one match A1..B1 labelled A Y Y Y B, then A is searched after B1.
+    assert [(r.match_number, r.i, r.classifier) for r in rows] == [
+        (1, 0, "A"), (1, 1, "Y"), (1, 2, "Y"), (1, 3, "Y"), (1, 4, "B")]
+    nxt = match_recognize(df, "k", ["ts"], pat, define, {"start": lambda m: m.rows[0]["i"],
+                                                          "end": lambda m: m.rows[-1]["i"]},
+                          "start int, end int", skip="next_row", max_rows=10).collect()
+    assert sorted((r.start, r.end) for r in nxt) == [(0, 4), (2, 4)]

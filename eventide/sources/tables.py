@@ -41,8 +41,16 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+def ensure_utc(spark: SparkSession) -> None:
+    """All event times are UTC instants and days and hours are UTC days and hours:
+    the session time zone must be UTC before plans are built."""
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Batch scan of one table; column pruning and filters reach the Parquet reader."""
+    ensure_utc(spark)
     return spark.read.parquet(table_path(root, name))
 
 

@@ -45,9 +45,19 @@ class RunningCounter(StatefulProcessor):
         pass
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def ensure_rocksdb(spark: SparkSession) -> None:
+    """transformWithState keeps its state in the RocksDB state store provider."""
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) != ROCKSDB:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+
+
 def running_counter_stream(stream: DataFrame, key: str, order: list[str], id_col: str,
                            initial_state: DataFrame | None = None) -> DataFrame:
     """Apply RunningCounter per key; `initial_state` (key, count) seeds the counters."""
+    ensure_rocksdb(stream.sparkSession)
     schema = f"{id_col} bigint, {key} bigint, running_count bigint"
     g = stream.groupBy(key)
     kwargs = {}

@@ -266,11 +266,21 @@ class _VShape(Processor):
 
 
 def v_shapes(df: DataFrame, key: str, ts: str, price: str, tie: list[str], skip: str = "past_last") -> DataFrame:
-    """V-shaped moves per key: a start row, one or more falling rows, then one or more rising rows."""
-    d = df.select(F.col(key).alias("_k"), F.unix_micros(ts).alias("_t"), F.col(price).alias("price"), *tie)
+    """V-shaped moves per key: a start row, one or more falling rows, then one or more rising rows.
+
+    No match can hold two adjacent rows of equal price, so each key's rows are
+    cut into independent segments at such pairs (block-split scans) and the
+    segments are matched in parallel.
+    """
+    from eventide.operators.scan import lag_split, prefix_split
+    order = [ts, price, *tie]
+    d = lag_split(df, key, order, [price], prefix="_prev_")
+    flat = F.coalesce(F.col(price) == F.col(f"_prev_{price}"), F.lit(False))
+    d = prefix_split(d, key, order, {"_seg": flat.cast("long")}).drop("_blk")
+    d = d.select(F.col(key).alias("_k"), "_seg", F.unix_micros(ts).alias("_t"), F.col(price).alias("price"), *tie)
     schema = (f"{key} string, start_time bigint, start_price double, bottom_time bigint, bottom_price double, "
               "end_time bigint, end_price double, downs int, ups int")
-    out = keyed_fold(d, ["_k"], ["_t", "price", *tie], lambda k: _VShape(key, skip), schema)
+    out = keyed_fold(d, ["_k", "_seg"], ["_t", "price", *tie], lambda k: _VShape(key, skip), schema)
     return out.select(key, *[F.timestamp_micros(c).alias(c) if c.endswith("_time") else F.col(c)
                              for c in ["start_time", "start_price", "bottom_time", "bottom_price", "end_time",
                                        "end_price", "downs", "ups"]])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventide.functions import decimal_sum, epoch_us, haversine_km, seconds_between
+from eventide.functions import epoch_us, haversine_km, seconds_between
 from eventide.operators.dedup import distinct_by
 from eventide.operators.joins import interval_join
 from eventide.operators.running import running_max_by

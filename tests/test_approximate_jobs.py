@@ -2,11 +2,7 @@
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
-import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from eventide.plans import actions, products, sinks

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from eventide.plans import actions, cdc, orders, payments, products
+from eventide.plans import actions, orders, payments
 from tests.jobs import find_job
 
 # Jobs that only read and compute (writing jobs run actions when called).

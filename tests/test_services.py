@@ -5,7 +5,6 @@ from __future__ import annotations
 import asyncio
 
 import pandas as pd
-from pyspark.sql import functions as F
 
 from eventide.operators.inference import async_enrich, hashing_embedder, ml_predict
 from eventide.plans import services

@@ -50,3 +50,19 @@ def distribute(df: DataFrame, how: str, n: int | None = None, keys: list[str] |
     if how == "broadcast":
         return F.broadcast(df)
     raise ValueError(f"unknown distribution {how}")
+
+
+def word_table_udtf():
+    """A table function (Python UDTF) yielding (position, word) rows for a text,
+    used laterally: words are maximal runs of non-white-space characters."""
+    from pyspark.sql.functions import udtf
+
+    @udtf(returnType="position: int, word: string")
+    class Words:
+        def eval(self, text: str | None):
+            if text is None:
+                return
+            for i, w in enumerate(text.split(), start=1):
+                yield i, w
+
+    return Words

@@ -32,3 +32,36 @@ def test_split_and_validate(spark):
     good, bad = validate(df, [("missing_amount", F.col("amount").isNull()), ("negative", F.col("amount") < 0)])
     assert sorted(r.id for r in good.collect()) == [1, 4]
     assert sorted((r.id, r.reason) for r in bad.collect()) == [(2, "missing_amount"), (3, "negative")]
+
+
+def test_generated_sequential_and_keyed(spark):
+    from eventide.sources.generated import generate
+    ids = [r.id for r in generate(spark, 10).collect()]
+    assert ids == list(range(1, 11))
+    keys = generate(spark, 1000, key_space=50).select("key").collect()
+    assert all(0 <= r.key < 50 for r in keys) and len({r.key for r in keys}) > 40
+
+
+def test_decode_json_modes(spark):
+    import pytest
+    from eventide.sources.codec import decode_json, encode_json
+    # Made-up payloads: one valid, one truncated, one missing.
+    df = spark.createDataFrame([(1, '{"page": "/p/1", "n": 3}'), (2, '{"page": "/p'), (3, None)],
+                               "id int, props string")
+    d = decode_json(df, "props", "page string, n bigint")
+    assert [(r.id, r.record.page if r.record else None) for r in d.orderBy("id").collect()] == [
+        (1, "/p/1"), (2, None), (3, None)]
+    good, bad = decode_json(df, "props", "page string, n bigint", on_error="route")
+    assert sorted(r.id for r in good.collect()) == [1, 3] and [r.id for r in bad.collect()] == [2]
+    with pytest.raises(Exception, match="unparsable record"):
+        decode_json(df, "props", "page string", on_error="fail").collect()
+    assert encode_json(good.where("id = 1"), ["id"]).first().value == '{"id":1}'
+
+
+def test_word_udtf_matches_flat_map(spark):
+    from eventide.operators.routing import word_table_udtf
+    Words = word_table_udtf()
+    # Made-up texts with repeated and leading spaces.
+    df = spark.createDataFrame([(1, "  eco kit  kit"), (2, None)], "id int, text string")
+    out = df.lateralJoin(Words(F.col("text").outer())).select("id", "position", "word").collect()
+    assert [(r.id, r.position, r.word) for r in out] == [(1, 1, "eco"), (1, 2, "kit"), (1, 3, "kit")]

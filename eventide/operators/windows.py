@@ -109,3 +109,19 @@ def count_blocks(df: DataFrame, key: str, order: list[str], n: int) -> DataFrame
     w = Window.partitionBy(key).orderBy(*order)
     return (df.withColumn("_pos", F.row_number().over(w))
               .withColumn("block_no", ((F.col("_pos") - 1) / n).cast("bigint") + 1))
+
+
+def evict(df: DataFrame, key: str, order: list[str], keep_last: int | None = None,
+          within_us: int | None = None) -> DataFrame:
+    """Trim each key's rows before aggregating: keep the last `keep_last` rows in
+    order (count evictor) and/or the rows within `within_us` of the key's latest
+    row (time evictor; the first order column is the timestamp)."""
+    out = df
+    if keep_last is not None:
+        w = Window.partitionBy(key).orderBy(*[F.desc(c) for c in order])
+        out = out.withColumn("_rk", F.row_number().over(w)).where(F.col("_rk") <= keep_last).drop("_rk")
+    if within_us is not None:
+        t = F.unix_micros(F.col(order[0]))
+        latest = F.max(t).over(Window.partitionBy(key))
+        out = out.withColumn("_lt", latest).where(t > F.col("_lt") - F.lit(within_us)).drop("_lt")
+    return out

@@ -65,3 +65,13 @@ def test_word_udtf_matches_flat_map(spark):
     df = spark.createDataFrame([(1, "  eco kit  kit"), (2, None)], "id int, text string")
     out = df.lateralJoin(Words(F.col("text").outer())).select("id", "position", "word").collect()
     assert [(r.id, r.position, r.word) for r in out] == [(1, 1, "eco"), (1, 2, "kit"), (1, 3, "kit")]
+
+
+def test_count_and_time_evictors(spark):
+    import datetime as dt
+    from eventide.operators.windows import evict
+    t0 = dt.datetime(2025, 1, 1)
+    # Made-up rows: one key, a row every minute.
+    df = spark.createDataFrame([("k", t0 + dt.timedelta(minutes=i), i) for i in range(10)], "k string, ts timestamp, i int")
+    assert sorted(r.i for r in evict(df, "k", ["ts"], keep_last=3).collect()) == [7, 8, 9]
+    assert sorted(r.i for r in evict(df, "k", ["ts"], within_us=150_000_000).collect()) == [8, 9]

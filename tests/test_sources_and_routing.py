@@ -74,4 +74,4 @@ def test_count_and_time_evictors(spark):
     # Made-up rows: one key, a row every minute.
     df = spark.createDataFrame([("k", t0 + dt.timedelta(minutes=i), i) for i in range(10)], "k string, ts timestamp, i int")
     assert sorted(r.i for r in evict(df, "k", ["ts"], keep_last=3).collect()) == [7, 8, 9]
-    assert sorted(r.i for r in evict(df, "k", ["ts"], within_us=150_000_000).collect()) == [8, 9]
+    assert sorted(r.i for r in evict(df, "k", ["ts"], within_us=90_000_000).collect()) == [8, 9]

@@ -16,23 +16,144 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 
+class _Value:
+    """Value state cached for one key's batch: one read, at most one write."""
+
+    def __init__(self, state):
+        self.state, self.loaded, self.v, self.dirty, self.cleared = state, False, None, False, False
+
+    def _load(self):
+        if not self.loaded:
+            self.v = self.state.get() if self.state.exists() else None
+            self.loaded = True
+
+    def exists(self):
+        self._load()
+        return self.v is not None
+
+    def get(self):
+        self._load()
+        return self.v
+
+    def update(self, v):
+        self.v, self.loaded, self.dirty, self.cleared = tuple(v), True, True, False
+
+    def clear(self):
+        self.v, self.loaded, self.dirty, self.cleared = None, True, False, True
+
+    def flush(self):
+        if self.cleared:
+            self.state.clear()
+        elif self.dirty:
+            self.state.update(self.v)
+
+
+class _List(_Value):
+    def _load(self):
+        if not self.loaded:
+            self.v = list(self.state.get()) if self.state.exists() else []
+            self.loaded = True
+
+    def get(self):
+        self._load()
+        return list(self.v)
+
+    def put(self, items):
+        self.v, self.loaded, self.dirty, self.cleared = list(items), True, True, False
+
+    def clear(self):
+        self.v, self.loaded, self.dirty, self.cleared = [], True, False, True
+
+    def flush(self):
+        if self.cleared and not self.v:
+            self.state.clear()
+        elif self.dirty:
+            self.state.put(self.v) if self.v else self.state.clear()
+
+
+class _Map:
+    def __init__(self, state):
+        self.state, self.d, self.dirty, self.removed, self.cleared = state, None, set(), set(), False
+
+    def _load(self):
+        if self.d is None:
+            self.d = {tuple(k): tuple(v) for k, v in self.state.iterator()} if self.state.exists() else {}
+
+    def containsKey(self, k):
+        self._load()
+        return tuple(k) in self.d
+
+    def getValue(self, k):
+        self._load()
+        return self.d.get(tuple(k))
+
+    def updateValue(self, k, v):
+        self._load()
+        self.d[tuple(k)] = tuple(v)
+        self.dirty.add(tuple(k))
+        self.removed.discard(tuple(k))
+
+    def iterator(self):
+        self._load()
+        return iter(list(self.d.items()))
+
+    def clear(self):
+        self.d, self.dirty, self.removed, self.cleared = {}, set(), set(), True
+
+    def flush(self):
+        if self.cleared:
+            self.state.clear()
+        for k in self.dirty:
+            self.state.updateValue(k, self.d[k])
+
+
 class Context:
-    """State and timer access handed to a KeyedFunction."""
+    """State and timer access handed to a KeyedFunction.
+
+    State is read at most once and written at most once per key and batch, and
+    timer changes are applied as a difference at the end, so a key's rows cost a
+    few state-store calls per batch rather than several per row.
+    """
 
     def __init__(self, handle: StatefulProcessorHandle, states: dict):
-        self.handle, self.states, self.watermark_ms = handle, states, None
+        self.handle, self.raw, self.watermark_ms = handle, states, None
+        self._begin()
+
+    def _begin(self):
+        self.cache, self._timers, self._timers0 = {}, None, None
 
     def value(self, name):
-        return self.states[name]
+        if name not in self.cache:
+            st, kind = self.raw[name]
+            self.cache[name] = {"value": _Value, "list": _List, "map": _Map}[kind](st)
+        return self.cache[name]
+
+    def _load_timers(self):
+        if self._timers is None:
+            self._timers0 = set(int(t) for t in self.handle.listTimers())
+            self._timers = set(self._timers0)
 
     def register_timer(self, ts_ms: int) -> None:
-        self.handle.registerTimer(int(ts_ms))
+        self._load_timers()
+        self._timers.add(int(ts_ms))
 
     def delete_timer(self, ts_ms: int) -> None:
-        self.handle.deleteTimer(int(ts_ms))
+        self._load_timers()
+        self._timers.discard(int(ts_ms))
 
     def timers(self) -> list[int]:
-        return list(self.handle.listTimers())
+        self._load_timers()
+        return sorted(self._timers)
+
+    def flush(self) -> None:
+        for c in self.cache.values():
+            c.flush()
+        if self._timers is not None:
+            for t in self._timers0 - self._timers:
+                self.handle.deleteTimer(t)
+            for t in self._timers - self._timers0:
+                self.handle.registerTimer(t)
+        self._begin()
 
 
 class KeyedFunction:
@@ -59,11 +180,11 @@ class _Adapter(StatefulProcessor):
         for name, spec in self.fn.states.items():
             kind = spec[0]
             if kind == "value":
-                states[name] = handle.getValueState(name, spec[1], self.fn.ttl_ms)
+                states[name] = (handle.getValueState(name, spec[1], self.fn.ttl_ms), kind)
             elif kind == "list":
-                states[name] = handle.getListState(name, spec[1], self.fn.ttl_ms)
+                states[name] = (handle.getListState(name, spec[1], self.fn.ttl_ms), kind)
             else:
-                states[name] = handle.getMapState(name, spec[1], spec[2], self.fn.ttl_ms)
+                states[name] = (handle.getMapState(name, spec[1], spec[2], self.fn.ttl_ms), kind)
         self.ctx = Context(handle, states)
 
     def _frame(self, rows: list[dict]) -> Iterator[pd.DataFrame]:
@@ -78,12 +199,15 @@ class _Adapter(StatefulProcessor):
         out = []
         for row in batch.to_dict("records"):
             out.extend(self.fn.process(key, row, self.ctx))
+        self.ctx.flush()
         yield from self._frame(out)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         self.ctx.watermark_ms = timerValues.getCurrentWatermarkInMs()
         ts = expiredTimerInfo.getExpiryTimeInMs()
-        yield from self._frame(list(self.fn.on_timer(key, ts, self.ctx)))
+        out = list(self.fn.on_timer(key, ts, self.ctx))
+        self.ctx.flush()
+        yield from self._frame(out)
 
     def close(self) -> None:
         pass

@@ -267,3 +267,13 @@ def test_matcher_all_rows_skip_and_reluctant(spark):
                                                           "end": lambda m: m.rows[-1]["i"]},
                           "start int, end int", skip="next_row", max_rows=10).collect()
     assert sorted((r.start, r.end) for r in nxt) == [(0, 4), (2, 4)]
+
+
+def test_compaction_keeps_rows_in_fewer_files(spark, root):
+    a = read_table(spark, root, "user_actions").select("action_id", "user_id", "arrival_time")
+    table = run_dir(spark, "test_compact")
+    first = sinks.create_pointer_table(spark, a, table, files=40, by=["arrival_time"])
+    new = sinks.compact(spark, table, 2)
+    assert sinks.count_files(spark, new) < sinks.count_files(spark, first)
+    assert sinks.current_location(spark, table) == new
+    assert diff(spark_rows(spark.read.parquet(new)), spark_rows(a)) is None

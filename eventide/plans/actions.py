@@ -178,9 +178,9 @@ def hot_key_report(spark: SparkSession, root: str, top: int = 10) -> DataFrame:
 def lateness_profile(spark: SparkSession, root: str) -> DataFrame:
     """Arrival lag per ingest shard: p50, p99, p99.9 and maximum, for choosing a watermark delay."""
     a = clean_actions(spark, root).withColumn("lag", seconds_between("arrival_time", "event_time"))
-    pct = exact_percentiles(a, ["source"], "lag", {"p50": 0.5, "p99": 0.99, "p999": 0.999})
-    mx = a.groupBy("source").agg(F.max("lag").alias("max_lag"))
-    return pct.join(mx, "source").select("source", F.col("n").alias("rows"), "p50", "p99", "p999", "max_lag")
+    # The maximum is the percentile at p = 1, so one pass gives all four figures.
+    pct = exact_percentiles(a, ["source"], "lag", {"p50": 0.5, "p99": 0.99, "p999": 0.999, "max_lag": 1.0})
+    return pct.select("source", F.col("n").alias("rows"), "p50", "p99", "p999", "max_lag")
 
 
 def source_progress_report(spark: SparkSession, root: str, idle_after: str = "1 hour",

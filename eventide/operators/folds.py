@@ -78,13 +78,14 @@ def cooldown(df: DataFrame, key: str, ts: str, tie: list[str], gap_us: int, stri
     independent segments (block-split scans), and segments are folded in
     parallel — a hot key is one task per segment, not one task overall.
     """
-    from eventide.operators.scan import lag_split, prefix_split
+    from eventide.operators.scan import segments_split
     cols = df.columns
-    order = [ts, *tie]
-    d = lag_split(df, key, order, [ts], prefix="_prev_")
-    g = F.unix_micros(F.col(ts)) - F.unix_micros(F.col(f"_prev_{ts}"))
-    cut = F.col(f"_prev_{ts}").isNull() | ((g > gap_us) if strict else (g >= gap_us))
-    d = prefix_split(d, key, order, {"_seg": cut.cast("long")}).drop("_blk", f"_prev_{ts}")
+
+    def is_new(prev, cur):
+        g = F.unix_micros(cur[ts]) - F.unix_micros(prev[ts])
+        return (g > gap_us) if strict else (g >= gap_us)
+
+    d = segments_split(df, key, [ts, *tie], [ts], is_new).drop("_blk")
     d = d.withColumn("_t", F.unix_micros(F.col(ts)))
     schema = T.StructType(list(d.schema.fields))
     out = keyed_fold(d, [key, "_seg"], ["_t", *tie], lambda k: _Cooldown(gap_us, strict), schema)
@@ -272,11 +273,9 @@ def v_shapes(df: DataFrame, key: str, ts: str, price: str, tie: list[str], skip:
     cut into independent segments at such pairs (block-split scans) and the
     segments are matched in parallel.
     """
-    from eventide.operators.scan import lag_split, prefix_split
+    from eventide.operators.scan import segments_split
     order = [ts, price, *tie]
-    d = lag_split(df, key, order, [price], prefix="_prev_")
-    flat = F.coalesce(F.col(price) == F.col(f"_prev_{price}"), F.lit(False))
-    d = prefix_split(d, key, order, {"_seg": flat.cast("long")}).drop("_blk")
+    d = segments_split(df, key, order, [price], lambda prev, cur: cur[price] == prev[price]).drop("_blk")
     d = d.select(F.col(key).alias("_k"), "_seg", F.unix_micros(ts).alias("_t"), F.col(price).alias("price"), *tie)
     schema = (f"{key} string, start_time bigint, start_price double, bottom_time bigint, bottom_price double, "
               "end_time bigint, end_price double, downs int, ups int")

@@ -86,16 +86,48 @@ def next_match_split(df: DataFrame, key, order: list[str], picks: dict[str, Colu
     return d.drop(*[f"_{p}_{n}" for n in picks for p in ("p", "in", "o")])
 
 
+def segments_split(df: DataFrame, key, order: list[str], cols: list[str], is_new, out: str = "_seg",
+                   block_us: int = HOUR_US) -> DataFrame:
+    """Number segments per key in one pass: a row starts a new segment when
+    `is_new(prev, cur)` holds, where prev and cur map each of `cols` to the
+    previous and the current row's column (the key's first row always starts one).
+
+    Within a (key, block) one sorted window gives the previous row and a running
+    count of starts; a per-(key, block) table supplies each block's first-row
+    decision and its offset.
+    """
+    ks = _keys(key)
+    d = with_block(df, order[0], block_us) if "_blk" not in df.columns else df
+    w = Window.partitionBy(*ks, "_blk").orderBy(*order)
+    d = d.withColumns({f"_p_{c}": F.lag(c).over(w) for c in cols}).withColumn("_rn", F.row_number().over(w))
+    local = F.when(F.col("_rn") == 1, F.lit(0)).otherwise(
+        is_new({c: F.col(f"_p_{c}") for c in cols}, {c: F.col(c) for c in cols}).cast("long"))
+    d = d.withColumn("_ln", local).withColumn("_lcum", F.sum("_ln").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    blocks = d.groupBy(*ks, "_blk").agg(F.min_by(F.struct(*cols), F.struct(*order)).alias("_first"),
+                                        F.max_by(F.struct(*cols), F.struct(*order)).alias("_last"),
+                                        F.sum("_ln").alias("_lsum"))
+    wb = Window.partitionBy(*ks).orderBy("_blk")
+    blocks = blocks.withColumn("_plast", F.lag("_last").over(wb))
+    first_new = F.when(F.col("_plast").isNull(), F.lit(1)).otherwise(
+        is_new({c: F.col(f"_plast.{c}") for c in cols}, {c: F.col(f"_first.{c}") for c in cols}).cast("long"))
+    blocks = blocks.withColumn("_fn", first_new).withColumn("_tot", F.col("_fn") + F.col("_lsum"))
+    blocks = blocks.select(*ks, "_blk", "_fn", F.coalesce(
+        F.sum("_tot").over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
+    d = d.join(blocks, [*ks, "_blk"])
+    d = d.withColumn(out, F.col("_off") + F.col("_fn") + F.col("_lcum"))
+    return d.drop("_rn", "_ln", "_lcum", "_fn", "_off", *[f"_p_{c}" for c in cols])
+
+
 def sessions_split(df: DataFrame, key, ts: str, gap_us: int, tie: list[str] | None = None,
                    block_us: int = HOUR_US) -> DataFrame:
     """Add _session (a per-key session number): a new session starts where the gap to
     the previous row is more than gap_us."""
-    order = [ts, *(tie or [])]
-    d = lag_split(df, key, order, [ts], prefix="_prev_", block_us=block_us)
-    gap = F.unix_micros(F.col(ts)) - F.unix_micros(F.col(f"_prev_{ts}"))
-    d = d.withColumn("_new", (F.col(f"_prev_{ts}").isNull() | (gap > gap_us)).cast("long"))
-    d = prefix_split(d, key, order, {"_session": F.col("_new")}, block_us=block_us)
-    return d.drop("_new", f"_prev_{ts}", "_blk")
+
+    def is_new(prev, cur):
+        return (F.unix_micros(cur[ts]) - F.unix_micros(prev[ts])) > gap_us
+
+    d = segments_split(df, key, [ts, *(tie or [])], [ts], is_new, out="_session", block_us=block_us)
+    return d.drop("_blk")
 
 
 def range_window_split(df: DataFrame, key, ts: str, lookback_us: int, aggs: dict[str, tuple[str, str]],

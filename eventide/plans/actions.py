@@ -10,7 +10,7 @@ from eventide.functions import (decimal_sum, epoch_us, json_field, json_is_objec
 from eventide.operators.aggregates import (count_min_estimate, count_min_params, count_min_sketch,
                                           distinct_sketch, exact_percentiles, merge_sketches, salted_aggregate)
 from eventide.operators.dedup import distinct_by
-from eventide.operators.scan import lag_split, next_match_split, prefix_split, sessions_split
+from eventide.operators.scan import lag_split, next_match_split, prefix_split, segments_split, sessions_split
 from eventide.operators.windows import tumble
 from eventide.sources.tables import read_table
 
@@ -239,11 +239,12 @@ def per_user_rate_limit(spark: SparkSession, root: str, limit: int = 5) -> DataF
 def consecutive_failure_runs(spark: SparkSession, root: str, min_len: int = 3) -> DataFrame:
     """Runs of at least three adjacent failed logins in each user's action sequence."""
     a = clean_actions(spark, root).select("user_id", "action_id", "event_time", "action")
-    order = ["event_time", "action_id"]
-    d = lag_split(a, "user_id", order, ["action"], prefix="_prev_")
     fail = F.col("action") == "login_fail"
-    start = fail & F.coalesce(F.col("_prev_action") != "login_fail", F.lit(True))
-    d = prefix_split(d, "user_id", order, {"_run": start.cast("long")})
+
+    def starts_run(prev, cur):
+        return (cur["action"] == "login_fail") & (prev["action"] != "login_fail")
+
+    d = segments_split(a, "user_id", ["event_time", "action_id"], ["action"], starts_run, out="_run")
     g = d.where(fail).groupBy("user_id", "_run").agg(
         F.min("event_time").alias("run_start"), F.max("event_time").alias("run_end"),
         F.count(F.lit(1)).cast("int").alias("fails"))

@@ -306,13 +306,14 @@ def expiring_action_counter(spark: SparkSession, root: str, ttl_us: int = 1_800_
     """Running per-user counter that expires 30 minutes after its last write."""
     a = clean_actions(spark, root).select("action_id", "user_id", "event_time")
     order = ["event_time", "action_id"]
-    d = lag_split(a, "user_id", order, ["event_time"], prefix="_prev_")
-    gap = epoch_us("event_time") - epoch_us("_prev_event_time")
-    d = prefix_split(d, "user_id", order, {"_idx": F.lit(1).cast("long")})
-    reset = F.col("_prev_event_time").isNull() | (gap >= ttl_us)
-    d = prefix_split(d, "user_id", order, {"_from": F.when(reset, F.col("_idx"))}, how="max")
-    return d.select("action_id", "user_id", "event_time",
-                    (F.col("_idx") - F.col("_from") + 1).cast("bigint").alias("live_count"))
+
+    def expired(prev, cur):
+        return F.unix_micros(cur["event_time"]) - F.unix_micros(prev["event_time"]) >= ttl_us
+
+    # A counter lives from a reset to the next one; count rows within each life.
+    d = segments_split(a, "user_id", order, ["event_time"], expired).drop("_blk")
+    d = prefix_split(d, ["user_id", "_seg"], order, {"live_count": F.lit(1).cast("long")})
+    return d.select("action_id", "user_id", "event_time", F.col("live_count").cast("bigint"))
 
 
 def inactivity_alerts(spark: SparkSession, root: str, timeout_us: int = 86_400_000_000) -> DataFrame:

@@ -83,3 +83,19 @@ def test_bloom_dedup_bounds(spark, root):
     src = a.drop_duplicates("action_id").set_index("action_id")
     joined = out.set_index("action_id").join(src, rsuffix="_src")
     assert (joined["user_id"] == joined["user_id_src"]).all()
+
+
+def test_approx_percentiles_within_rank_error(spark, root):
+    from eventide.plans import orders
+    got = orders.order_amount_approx_percentiles(spark, root).toPandas().set_index("currency")
+    o = brute.load(root, "shop_orders").drop_duplicates("order_id")
+    o = o[o["amount"].notna()]
+    o["currency"] = o["currency"].str.strip(" ").str.upper()
+    for cur, g in o.groupby("currency"):
+        xs = np.sort(g["amount"].astype(float).to_numpy())
+        n = len(xs)
+        assert got.loc[cur, "n"] == n
+        for name, p in [("p50", 0.5), ("p90", 0.9), ("p99", 0.99)]:
+            lo = xs[max(0, int(np.floor((p - 0.01) * (n - 1))))]
+            hi = xs[min(n - 1, int(np.ceil((p + 0.01) * (n - 1))))]
+            assert lo <= got.loc[cur, name] <= hi

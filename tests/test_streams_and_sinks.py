@@ -277,3 +277,17 @@ def test_compaction_keeps_rows_in_fewer_files(spark, root):
     assert sinks.count_files(spark, new) < sinks.count_files(spark, first)
     assert sinks.current_location(spark, table) == new
     assert diff(spark_rows(spark.read.parquet(new)), spark_rows(a)) is None
+
+
+def test_partition_commit_markers(spark, root):
+    import glob
+    import os
+    from eventide.plans import sinks as sink_jobs
+    from eventide.session import shared_dir
+    report = sink_jobs.hourly_partition_commit(spark, root)
+    committed = {r.h for r in report.where("committed").select(
+        F.date_format("partition_start", "yyyy-MM-dd'T'HH").alias("h")).collect()}
+    base = max(glob.glob(os.path.join(shared_dir(spark), "hourly_partition_commit-*")), key=os.path.getmtime)
+    marked = {os.path.basename(os.path.dirname(p)).split("=", 1)[1]
+              for p in glob.glob(os.path.join(base, "actions", "hour=*", "_SUCCESS"))}
+    assert committed and marked == committed

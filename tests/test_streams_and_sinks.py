@@ -291,3 +291,20 @@ def test_partition_commit_markers(spark, root):
     marked = {os.path.basename(os.path.dirname(p)).split("=", 1)[1]
               for p in glob.glob(os.path.join(base, "actions", "hour=*", "_SUCCESS"))}
     assert committed and marked == committed
+
+
+def test_keyed_function_sessions_agree_with_batch_sessions(spark, root):
+    from eventide.plans import state
+    got = state.keyed_process_function(spark, root)
+    want = actions.user_sessions(spark, root)
+    g, w = got.toPandas(), want.toPandas()
+    assert (g["actions"] >= 1).all() and (g["session_end"] > g["session_start"]).all()
+    # The keyed function keeps event times in milliseconds.
+    for df in (g, w):
+        for c in ("session_start", "session_end"):
+            df[c] = df[c].dt.floor("ms")
+    # Every session the keyed function closed is one of the batch sessions.
+    key = ["user_id", "session_start", "session_end", "actions"]
+    merged = g[key].merge(w[key], on=key, how="left", indicator=True)
+    assert (merged["_merge"] == "both").all()
+    assert len(g) <= len(w)

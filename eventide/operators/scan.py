@@ -149,3 +149,25 @@ def range_window_split(df: DataFrame, key, ts: str, lookback_us: int, aggs: dict
     fns = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}
     d = d.withColumns({n: fns[fn](F.col(c)).over(w) for n, (fn, c) in aggs.items()})
     return d.where(~F.col("_ctx")).drop("_ctx", "_blk")
+
+
+def rows_window_split(df: DataFrame, key, order: list[str], preceding: int, aggs: dict[str, tuple[str, str]],
+                      chunk_rows: int = 100_000, block_us: int = HOUR_US) -> DataFrame:
+    """Aggregates over each row and the `preceding` rows before it within the key.
+
+    Rows are numbered per key (a block-split running count) and cut into chunks
+    of `chunk_rows`; the last `preceding` rows of a chunk are also copied into the
+    next chunk as context, so every frame lies inside one chunk and a hot key is
+    processed as many chunks. `aggs` maps output -> ("avg" | "sum" | "count" | "max" | "min", column).
+    """
+    ks = _keys(key)
+    d = prefix_split(df, key, order, {"_idx": F.lit(1).cast("long")}, block_us=block_us).drop("_blk")
+    pos = F.col("_idx") - 1
+    chunk = F.floor(pos / F.lit(chunk_rows)).cast("bigint")
+    tail = F.pmod(pos, F.lit(chunk_rows)) >= F.lit(chunk_rows - preceding)
+    d = d.withColumn("_chunk", F.explode(F.when(tail, F.array(chunk, chunk + 1)).otherwise(F.array(chunk))))
+    d = d.withColumn("_ctx", F.col("_chunk") != chunk)
+    w = Window.partitionBy(*ks, "_chunk").orderBy("_idx").rowsBetween(-preceding, 0)
+    fns = {"avg": F.avg, "sum": F.sum, "count": F.count, "max": F.max, "min": F.min}
+    d = d.withColumns({n: fns[fn](F.col(c)).over(w) for n, (fn, c) in aggs.items()})
+    return d.where(~F.col("_ctx")).drop("_chunk", "_ctx", "_idx")

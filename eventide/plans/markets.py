@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.folds import v_shapes
@@ -16,13 +16,14 @@ def clean_ticks(spark: SparkSession, root: str) -> DataFrame:
 
 def momentum_signal(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     """Price relative to its 20-tick moving average, scaled by tanh of the volume z-score."""
+    from eventide.operators.scan import rows_window_split
     t = clean_ticks(spark, root)
-    w = Window.partitionBy("symbol").orderBy("rowtime", "price", "volume")
     stats = t.groupBy("symbol").agg(F.avg("volume").alias("_mv"), F.stddev_samp("volume").alias("_sv"))
-    j = t.join(stats, "symbol")
-    sma = F.avg("price").over(w.rowsBetween(-(n - 1), 0))
+    # The moving average is chunked per symbol, so a very active symbol is split over tasks.
+    m = rows_window_split(t, "symbol", ["rowtime", "price", "volume"], n - 1, {"sma_20": ("avg", "price")})
+    j = m.join(stats, "symbol")
     z = (F.col("volume") - F.col("_mv")) / F.col("_sv")
-    return j.withColumn("sma_20", sma).select(
+    return j.select(
         "symbol", "rowtime", "price", "volume", "sma_20",
         F.when(F.col("_sv").isNotNull() & (F.col("_sv") != 0),
                (F.col("price") / F.col("sma_20") - 1) * F.tanh(z)).alias("signal"))

@@ -67,3 +67,17 @@ def test_block_split_scans_match_direct(spark, rows):
             if i == 0 or (r[1] - seq[i - 1][1]) > dt.timedelta(minutes=30):
                 n += 1
             assert s[r[2]] == n
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(0, 1), st.integers(0, 50)), min_size=1, max_size=60))
+def test_chunked_rows_window_matches_rolling_mean(spark, rows):
+    from eventide.operators.scan import rows_window_split
+    data = [(k, T0 + dt.timedelta(minutes=7 * i), float(p), i) for i, (k, p) in enumerate(rows)]
+    df = spark.createDataFrame(data, "k int, ts timestamp, p double, id bigint")
+    got = {r.id: r.m for r in rows_window_split(df, "k", ["ts", "id"], 3, {"m": ("avg", "p")}, chunk_rows=5).collect()}
+    for k in {r[0] for r in data}:
+        seq = [r for r in data if r[0] == k]
+        for i, r in enumerate(seq):
+            window = [x[2] for x in seq[max(0, i - 3): i + 1]]
+            assert abs(got[r[3]] - sum(window) / len(window)) < 1e-9

@@ -26,18 +26,21 @@ from eventide.sources.tables import read_table
 #: Differences of these remainders yield every remainder modulo the period.
 COVER, PERIOD = (0, 1, 4, 14, 16), 21
 #: Bytes of text for each group of hash values that is counted in one task.
-GROUP_BYTES = 32_000_000
+GROUP_BYTES = 64_000_000
 
 _DEALT = "part int, keys binary, counts binary, places binary, values binary, seen binary"
 
 
-def _deal(values: np.ndarray, rows: np.ndarray, places: np.ndarray, keys: np.ndarray, parts: int) -> Iterator[dict]:
+def _deal(values: np.ndarray, rows: np.ndarray, places: np.ndarray, keys: np.ndarray, parts: int,
+          short: bool = False) -> Iterator[dict]:
     """Occurrences of hash values, packed by the part that counts them.
 
     Values repeated right here need no counting: their occurrences go to any one
     part, and the part of the value only learns that it was seen twice. So a
     value as common as a third of all texts brings each part a single entry a piece.
+    `short` values keep half of their bits, enough to choose what is compared in full.
     """
+    kept = (lambda x: (x >> np.uint64(32)).astype(np.uint32)) if short else (lambda x: x)
     distinct, back, count = np.unique(values, return_inverse=True, return_counts=True)
     twice = count > 1
     known = twice[back]
@@ -59,18 +62,18 @@ def _deal(values: np.ndarray, rows: np.ndarray, places: np.ndarray, keys: np.nda
                 row, n = np.unique(rows[some], return_counts=True)
                 yield {"part": p, "keys": keys[row].tobytes(), "counts": n.astype(np.int32).tobytes(),
                        "places": places[some].astype(np.int32).tobytes(),
-                       "values": values[some].tobytes() if counted else None,
-                       "seen": new.tobytes() if counted else None}
+                       "values": kept(values[some]).tobytes() if counted else None,
+                       "seen": kept(new).tobytes() if counted else None}
 
 
-def _repeated(table: pa.Table) -> pa.Table:
+def _repeated(table: pa.Table, kind: type) -> pa.Table:
     """Places of a part's values that occur more than once, for each document key."""
     columns = {c: table.column(c).to_pylist() for c in ("keys", "counts", "places", "values", "seen")}
-    join = lambda c, kind, of: np.frombuffer(b"".join(columns[c][i] for i in of), kind)
+    join = lambda c, of_type, of: np.frombuffer(b"".join(columns[c][i] for i in of), of_type)
     counted = [i for i, v in enumerate(columns["values"]) if v is not None]
-    values = join("values", np.uint64, counted)
+    values = join("values", kind, counted)
     distinct, back, count = np.unique(values, return_inverse=True, return_counts=True)
-    repeated = ((count > 1) | np.isin(distinct, join("seen", np.uint64, counted)))[back]
+    repeated = ((count > 1) | np.isin(distinct, join("seen", kind, counted)))[back]
     known = [i for i, v in enumerate(columns["values"]) if v is None]
     keys, places = [], []
     for of, keep in ((counted, repeated), (known, None)):
@@ -105,7 +108,7 @@ def _anchors(window: int, parts: int):
     cover = np.isin(np.arange(PERIOD), COVER)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, "text", 1 << 23):
+        for piece in pieces(batches, "text", 1 << 22):
             words = Words(piece.column("text"))
             begin, end, row = words.windows(short)
             place = begin - words.first[row]
@@ -114,14 +117,14 @@ def _anchors(window: int, parts: int):
                 begin, end, row, place = (x[kept] for x in (begin, end, row, place))
                 yield pa.RecordBatch.from_pylist(
                     list(_deal(Spans(words.hashes()).hash(begin, end), row, place,
-                               np.asarray(piece.column("key")), parts)), _PACKED)
+                               np.asarray(piece.column("key")), parts, short=True)), _PACKED)
     return run
 
 
 def _windows(window: int, parts: int):
     """Full windows that contain a repeated anchor."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, "text", 1 << 23):
+        for piece in pieces(batches, "text", 1 << 22):
             words = Words(piece.column("text"))
             anchors = _positions(piece.column("places").to_pylist(), words.first)
             begin, end, row = words.windows(window)
@@ -178,15 +181,16 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
         raise ValueError(f"a window needs more than {PERIOD} words")
     rows = docs.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{text_column}`").alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = max(32, -(-size // GROUP_BYTES))
+    parts = max(16, -(-size // GROUP_BYTES))
     keyed = rows.withColumn("key", F.xxhash64("id", "text"))
 
-    def places(packed: DataFrame) -> DataFrame:
-        return (packed.groupBy("part").applyInArrow(_repeated, "key long, places binary")
+    def places(packed: DataFrame, kind: type) -> DataFrame:
+        return (packed.groupBy("part").applyInArrow(lambda table: _repeated(table, kind), "key long, places binary")
                 .groupBy("key").agg(F.collect_set("places").alias("places")))
 
-    anchors = places(keyed.select("key", "text").mapInArrow(_anchors(window, parts), _DEALT))
-    starts = places(keyed.select("key", "text").join(anchors, "key").mapInArrow(_windows(window, parts), _DEALT))
+    anchors = places(keyed.select("key", "text").mapInArrow(_anchors(window, parts), _DEALT), np.uint32)
+    starts = places(keyed.select("key", "text").join(anchors, "key").mapInArrow(_windows(window, parts), _DEALT),
+                    np.uint64)
     kind = rows.schema["id"].dataType.simpleString()
     return (keyed.join(starts, "key", "left")
             .mapInArrow(_cut(window), f"id {kind}, n_words long, n_removed long, text string")

@@ -17,7 +17,7 @@ from eventide.llm.rows import annotate
 from eventide.llm.words import Spans, Words, distinct
 from eventide.sources.tables import read_table
 
-#: Most good and most unlabelled documents to learn from, and the score from which a document counts as good.
+#: Good and unlabelled documents to learn from, about as many of each, and the score from which a document counts as good.
 SAMPLE, GOOD = 20_000, 0.7
 
 _MARKS = (b".,;:", b"!?", b"#$%&*@^~", b"|<>{}[]\\/=_", b"0123456789", b"\n", bytes(range(65, 91)))
@@ -102,7 +102,7 @@ def held_out(id_column: str = "doc_id") -> Column:
 
 
 def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> QualityModel | None:
-    """Fit on at most `sample` documents labelled good and as many of all documents, held-out ones excepted.
+    """Fit on about `sample` documents labelled good and as many of all documents, held-out ones excepted.
 
     The class prior is the share of good ones among the labels. None if there is nothing to learn from.
     """
@@ -110,7 +110,11 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> QualityMo
     n, good = own.agg(F.count("*"), F.sum((F.col("quality") == 1).cast("long"))).first()
     if not good:
         return None
-    chosen = lambda ids, salt: ids.select("doc_id").distinct().orderBy(F.xxhash64("doc_id", F.lit(salt))).limit(sample)
+
+    def chosen(ids: DataFrame, salt: int) -> DataFrame:
+        share = min(1.0, sample / max(1, ids.count()))
+        return ids.select("doc_id").distinct().filter(
+            F.pmod(F.xxhash64("doc_id", F.lit(salt)), F.lit(1_000_000)) < int(share * 1_000_000))
     sets = []
     for ids in (chosen(own.filter("quality = 1"), 1), chosen(docs.filter(~held_out()).filter("doc_id is not null"), 2)):
         texts = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id", "left_semi")

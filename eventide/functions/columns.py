@@ -56,10 +56,20 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column, radius:
     return F.lit(2 * radius) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
 
 
+# Follows a text when it is parsed, to tell whether the parser came to the text's end.
+_CLOSING = 8_121_953_201
+
+
+def _whole_json(text: Column) -> Column:
+    """The JSON value of a text as a variant; null if anything else follows the value."""
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f",{_CLOSING}]")))
+    return F.when(F.try_variant_get(pair, "$[1]", "bigint") == _CLOSING, F.try_variant_get(pair, "$[0]", "variant"))
+
+
 def json_is_object(text: str | Column) -> Column:
     """True for a valid JSON object, false for other or invalid text, null for null."""
     c = F.col(text) if isinstance(text, str) else text
-    v = F.try_parse_json(c)
+    v = _whole_json(c)
     return F.when(c.isNull(), F.lit(None).cast("boolean")).otherwise(
         F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)))
 
@@ -73,7 +83,7 @@ def json_field(text: str | Column, field: str, typ: str = "string") -> Column:
     """A top-level field of a JSON object text, null when absent, of another JSON
     type, or when the text is null, invalid or not an object."""
     c = F.col(text) if isinstance(text, str) else text
-    v = F.try_parse_json(c)
+    v = _whole_json(c)
     is_obj = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     fv = F.try_variant_get(v, f"$.{field}", "variant")
     kind = F.schema_of_variant(fv)

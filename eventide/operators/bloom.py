@@ -39,10 +39,19 @@ class BloomFilter:
 
 class _BloomDedup(Processor):
     def __init__(self, capacity: int, fpp: float, id_col: str):
-        self.filter, self.id_col = BloomFilter(capacity, fpp), id_col
+        self.capacity, self.fpp, self.id_col = capacity, fpp, id_col
+        self.filter, self.held, self.last = BloomFilter(capacity, fpp), 0, None
 
     def process(self, row):
-        if self.filter.add_if_new(row[self.id_col]):
+        item = row[self.id_col]
+        if self.held and item == self.last:
+            return
+        if self.held == self.capacity:
+            # Rows come sorted by id, so ids in the full filter do not return.
+            self.filter, self.held = BloomFilter(self.capacity, self.fpp), 0
+        self.last = item
+        if self.filter.add_if_new(item):
+            self.held += 1
             yield row
 
 
@@ -53,7 +62,8 @@ def bloom_dedup(df: DataFrame, id_col: str, reset_col: str, fpp: float = 0.01, c
     Memory is buckets x periods-in-flight x filter size, independent of the
     number of ids. A filter starts empty every period of `reset_col` (for
     example the arrival day), which bounds its fill; repeats within a period are
-    dropped, and a new id is dropped with probability at most `fpp`.
+    dropped, and a new id is dropped with probability at most `fpp`: a filter that
+    has taken `capacity` ids is replaced by an empty one.
     """
     cols = df.columns
     d = df.withColumn("_bucket", F.pmod(F.xxhash64(F.col(id_col)), F.lit(buckets)).cast("int"))

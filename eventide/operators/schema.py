@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 
 class SchemaChangeError(ValueError):
@@ -35,6 +36,7 @@ def evolve(existing: DataFrame, incoming: DataFrame, behavior: str = "evolve",
     for c in added:
         existing = existing.withColumn(c, F.lit(defaults.get(c)).cast(new[c]))
     for c in changed:
-        if behavior == "try":
+        widened = isinstance(old[c], NumericType) and isinstance(new[c], NumericType)
+        if behavior == "try" and not widened:  # the union takes the wider of two numeric types
             existing, incoming = existing.drop(c), incoming.drop(c)
     return existing.unionByName(incoming, allowMissingColumns=True)

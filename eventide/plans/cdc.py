@@ -28,7 +28,8 @@ def current_orders(chg: DataFrame) -> DataFrame:
 
 def cdc_change_decode(spark: SparkSession, root: str) -> DataFrame:
     """Change envelopes as row kinds: +I, -U/+U pairs and -D."""
-    return decode_changes(read_table(spark, root, "order_cdc"))
+    fields = [f for f in IMAGE_FIELDS if f != "created_at"]
+    return decode_changes(read_table(spark, root, "order_cdc"), fields)
 
 
 def cdc_orders_to_lake(spark: SparkSession, root: str) -> DataFrame:

@@ -57,7 +57,7 @@ def v_shape_pattern():
 
 
 def row_pattern_match_general(spark: SparkSession, root: str, skip: str = "past_last",
-                              max_rows: int = 10_000) -> DataFrame:
+                              max_rows: int | None = None) -> DataFrame:
     """General row-pattern matching over ticks, here with the V-shape pattern and its measures."""
     from eventide.operators.matcher import match_recognize
     pattern, define, measures, schema = v_shape_pattern()

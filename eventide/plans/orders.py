@@ -392,9 +392,9 @@ def category_revenue_windows(spark: SparkSession, root: str, delay_us: int = 30_
     """Revenue per category in one-minute windows, priced at order time, with ten minutes of lateness."""
     o = clean_orders(spark, root)
     v = read_table(spark, root, "product_versions").drop("description", "embedding")
-    j = as_of_join(o, v, ["product_id"], "event_time", "version_time", ["category", "price", "active"],
-                   how="inner", prefix="v_")
-    c = classify_late(j, delay_us, MIN_US, lateness_us)
+    # Orders without a version still move the watermark, so it is taken before the join.
+    c = as_of_join(classify_late(o, delay_us, MIN_US, lateness_us), v, ["product_id"], "event_time", "version_time",
+                   ["category", "price", "active"], how="inner", prefix="v_")
     priced = c.where(F.col("v_active") & F.col("v_price").isNotNull())
     windows = priced.where(~F.col("is_late")).groupBy(
         norm_lower("v_category").alias("category"), "window_start", "window_end").agg(
@@ -423,7 +423,8 @@ def user_order_summary_table(spark: SparkSession, root: str) -> DataFrame:
     """Materialized per-user order totals kept fresh from the order stream.
 
     The continuous refresh streams the orders (landed in arrival order) and
-    upserts changed users per batch; the table is then read back.
+    upserts changed users per batch; the table is then read back. Files may arrive
+    in any order: all order ids seen stay in the state store, none expires.
     """
     from eventide.session import run_dir
     from eventide.streaming.landing import land_by_arrival, landing_schema
@@ -432,7 +433,7 @@ def user_order_summary_table(spark: SparkSession, root: str) -> DataFrame:
     base = run_dir(spark, "user_order_summary")
     land = land_by_arrival(raw, f"{base}/landing", "arrival_time")
     source = (spark.readStream.schema(landing_schema(raw)).option("maxFilesPerTrigger", 8).parquet(land)
-              .withWatermark("arrival_time", "2 days").dropDuplicatesWithinWatermark(["order_id"]))
+              .dropDuplicates(["order_id"]))
     mt = MaterializedTable(spark, f"{base}/table", user_order_summary, ["user_id"])
     mt.start(source, available_now=True)
     return mt.read().select("user_id", "orders", "gmv", "first_order", "last_order")

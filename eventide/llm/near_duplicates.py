@@ -6,11 +6,9 @@ only as its truncated logarithm. Registers of a union are the maxima of both
 sides' registers, and equal registers are likelier the more two sets share.
 
 1. Equal sets are reduced to one representative by grouping.
-2. Bands of registers put similar sets into common buckets. In a bucket, pivots
-   are chosen until each member is close to one; a joint likelihood estimate
-   from the registers measures closeness. Members hang below all pivots that
-   are not far away. By the triangle inequality of Jaccard distances, members
-   similar enough to be linked then lie in one connected cluster.
+2. Bands of registers put similar sets into common buckets. A joint likelihood
+   estimate from the registers of two members tells whether they may be linked;
+   such members are connected into clusters.
 3. Inside the clusters, links are confirmed on the full shingle sets.
 
 Clusters larger than a block are split over many tasks, see `_exact_links`.
@@ -19,6 +17,7 @@ Clusters larger than a block are split over many tasks, see `_exact_links`.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +31,9 @@ from eventide.sources.tables import read_table
 
 BANDS, ROWS = 20, 3
 BASE, RATE = 1.1, 20.0
-#: Similarity from which a pivot covers a member, and from which a member hangs below a pivot.
-COVERED, NEAR = 0.8, 0.45
+#: Estimated similarity from which documents of a bucket go into one cluster. It lies more than four
+#: standard errors below the similarity of linked documents.
+NEAR = 0.5
 #: Members of a cluster that one task compares.
 BLOCK = 4000
 
@@ -90,43 +90,67 @@ def _sketches(width: int):
     return run
 
 
-def _hang_below_pivots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links of bucket members to pivots. Rows come sorted by bucket; of a bucket
-    that goes on in the next batch only the pivots are kept."""
-    kept = None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        held = (np.asarray(batch.column("bucket")), np.asarray(batch.column("id")),
-                np.asarray(batch.column("n")).astype(float),
-                np.frombuffer(b"".join(batch.column("registers").to_pylist()), np.uint8).reshape(-1, BANDS * ROWS))
-        if kept is not None:
-            held = tuple(map(np.concatenate, zip(kept, held)))
-        bucket, ids, n, sketch = held
-        size = len(bucket)
-        begins = np.r_[True, bucket[1:] != bucket[:-1]]
-        group = np.cumsum(begins) - 1
-        first = np.flatnonzero(begins)
-        count = np.diff(np.r_[first, size])
-        open_, pivot = count[group] > 1, np.zeros(size, bool)
-        pivot[first[-1]] = True
-        while open_.any():
-            candidates = np.flatnonzero(open_)
-            groups, at = np.unique(group[candidates], return_index=True)
-            chosen = candidates[at]
-            pivot[chosen] = True
-            member = np.concatenate([np.arange(first[g], first[g] + count[g]) for g in groups])
-            against = np.repeat(chosen, count[groups])
-            other = member != against
-            member, against = member[other], against[other]
-            near = similarity(sketch[member], sketch[against], n[member], n[against])
+def _connect(group: np.ndarray, n: np.ndarray, sketch: np.ndarray) -> np.ndarray:
+    """For each row the first one of its group that similar rows connect it to.
+
+    Rows come sorted by group. One row of each group at a time is compared with
+    all that it is not connected to yet, never one of the largest component: a
+    similar pair in two components has an end outside the largest one. A large
+    group of similar rows so costs few comparisons for each.
+    """
+    size = len(group)
+    component, open_, active = np.arange(size), np.ones(size, bool), np.arange(size)
+    while len(active):
+        own = component[active]
+        first = np.flatnonzero(np.r_[True, np.diff(group[active]) != 0])
+        weight = np.bincount(own, minlength=size)[own] * size + own
+        largest = np.repeat(np.maximum.reduceat(weight, first) % size, np.diff(np.r_[first, len(active)]))
+        waiting = active[open_[active] & (own != largest)]
+        groups, at = np.unique(group[waiting], return_index=True)
+        active = active[np.isin(group[active], groups)]
+        if len(active):
+            chosen = waiting[at]
             open_[chosen] = False
-            open_[member[near >= COVERED]] = False
-            a, b = ids[member[near >= NEAR]], ids[against[near >= NEAR]]
-            if len(a):
-                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
-        rest = np.flatnonzero(pivot & (group == group[-1]))
-        kept = tuple(x[rest] for x in held)
+            against = chosen[np.searchsorted(groups, group[active])]
+            apart = component[active] != component[against]
+            row, against = active[apart], against[apart]
+            near = similarity(sketch[row], sketch[against], n[row], n[against]) >= NEAR
+            to = np.arange(size)
+            to[component[row[near]]] = component[against[near]]
+            component = to[component]
+    least = np.full(size, size)
+    np.minimum.at(least, component, np.arange(size))
+    return least[component]
+
+
+def _link_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links that connect similar members of each bucket. Rows come sorted by bucket; the last
+    bucket of a batch waits for the next one."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in chain(batches, [None]):
+        if batch is None:
+            ready = waiting
+        elif not batch.num_rows:
+            continue
+        else:
+            bucket = np.asarray(batch.column("bucket"))
+            begin = int(np.searchsorted(bucket, bucket[-1]))
+            if not begin and waiting and waiting[-1].column("bucket")[-1].as_py() == bucket[0]:
+                waiting.append(batch)
+                continue
+            ready, waiting = [*waiting, batch.slice(0, begin)], [batch.slice(begin)]
+        table = pa.Table.from_batches(ready) if ready else None
+        if table:
+            bucket = np.asarray(table.column("bucket"))
+            same = np.r_[False, bucket[1:] == bucket[:-1]]
+            several = np.flatnonzero(same | np.r_[same[1:], False])
+            table, bucket = table.take(several), bucket[several]
+            sketch = np.frombuffer(b"".join(table.column("registers").to_pylist()), np.uint8).reshape(-1, BANDS * ROWS)
+            ids = np.asarray(table.column("id"))
+            to = _connect(bucket, np.asarray(table.column("n")).astype(float), sketch)
+            linked = np.flatnonzero(to != np.arange(len(to)))
+            if len(linked):
+                yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[to[linked]])], ["a", "b"])
 
 
 def _link_group(percent: int):
@@ -241,13 +265,14 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                           F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("band"))
               .withColumn("bucket", F.xxhash64("band", F.substr("registers", F.col("band") * ROWS + 1, F.lit(ROWS))))
               .select("bucket", "id", "n", "registers"))
-    hung = banded.repartition("bucket").sortWithinPartitions("bucket", "id").mapInArrow(_hang_below_pivots,
-                                                                                       "a long, b long")
-    below = connected_components(hung)
+    similar = banded.repartition("bucket").sortWithinPartitions("bucket", "id").mapInArrow(_link_buckets,
+                                                                                          "a long, b long")
+    below = connected_components(similar)
     clusters = below.select("id", F.col("component").alias("cluster")).unionByName(
         below.select(F.col("component").alias("id"), F.col("component").alias("cluster")).distinct())
     sizes = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / block).alias("blocks"))
-    members = save(rows.join(clusters.join(sizes, "cluster"), "id")
+    # The clusters' table grows with the documents, so it is never broadcast.
+    members = save(rows.hint("merge").join(clusters.join(sizes, "cluster"), "id")
                    .mapInArrow(_members(width), "cluster long, id long, blocks long, shingles binary"), "members")
     links = _exact_links(members, percent, block)
     found = connected_components(links.unionByName(copies.select(F.col("id").alias("a"), F.col("set_id").alias("b"))))

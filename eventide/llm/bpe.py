@@ -24,13 +24,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from eventide.llm.rows import annotate
-from eventide.llm.storage import publish, published
+from eventide.llm.storage import publish, published, save
 from eventide.llm.transducer import Transducer, compile_words
 from eventide.llm.words import pieces
 from eventide.sources.tables import read_table
 
 #: Frequent words to compile, and words whose ids a task remembers besides.
-FREQUENT, REMEMBERED = 65_536, 200_000
+FREQUENT, REMEMBERED = 131_072, 400_000
+#: Letters from which a word's merges are kept in a heap.
+LONG_WORD = 100
 _WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 
 
@@ -75,6 +77,22 @@ class WordBPE:
         letters = byte_letters()
         parts: list = [letters[b] for b in word.encode()]
         parts[-1] += self.end
+        if len(parts) > LONG_WORD:
+            return [self.vocabulary[p] for p in self._merge_long(parts)]
+        none = len(self.rank)
+        rank = [self.rank.get(pair, none) for pair in zip(parts, parts[1:])]
+        while rank and (least := min(rank)) < none:
+            i = rank.index(least)
+            parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            del rank[i]
+            if i:
+                rank[i - 1] = self.rank.get((parts[i - 1], parts[i]), none)
+            if i < len(rank):
+                rank[i] = self.rank.get((parts[i], parts[i + 1]), none)
+        return [self.vocabulary[p] for p in parts]
+
+    def _merge_long(self, parts: list) -> list[str]:
+        """The same merges from a heap, whose time hardly grows faster than the word."""
         after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
         waiting = [(r, i, pair) for i, pair in enumerate(zip(parts, parts[1:])) if (r := self.rank.get(pair)) is not None]
         heapq.heapify(waiting)
@@ -91,11 +109,11 @@ class WordBPE:
                     pair = parts[x], parts[after[x]]
                     if (r := self.rank.get(pair)) is not None:
                         heapq.heappush(waiting, (r, x, pair))
-        return [self.vocabulary[p] for p in parts if p is not None]
+        return [p for p in parts if p is not None]
 
 
 def frequent_words(docs: DataFrame, text_column: str, held, most: int = FREQUENT) -> list[str]:
-    """The most frequent words of all texts (ties: first in byte order)."""
+    """The most frequent words of all texts, at most `most`; words about as frequent are in or out together."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe, seen = _tokenizer(held), Counter()
 
@@ -112,8 +130,15 @@ def frequent_words(docs: DataFrame, text_column: str, held, most: int = FREQUENT
                 yield flush()
         yield flush()
     words = docs.select(F.col(f"`{text_column}`").alias("text")).mapInArrow(count, "word string, n long")
-    top = words.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(most)
-    return [r.word for r in top.select("word").collect()]
+    counts = save(words.groupBy("word").agg(F.sum("n").alias("n")), "words")
+    size = F.floor(F.log2("n") * 16).cast("int")
+    least, held_words = None, 0
+    for row in counts.groupBy(size.alias("size")).count().orderBy(F.desc("size")).collect():  # at most 16 * 64 rows
+        held_words += row["count"]
+        if held_words > most:
+            break
+        least = row["size"]
+    return [] if least is None else [r.word for r in counts.filter(size >= least).select("word").collect()]
 
 
 _held: dict = {}

@@ -5,7 +5,8 @@ predicate over the current row and the match so far (physical previous row,
 first/last rows of a variable, counts). Matching is strict (adjacent rows),
 leftmost, greedy or reluctant per variable, with backtracking. A key's rows
 stream through a buffer that only holds rows a match starting at the oldest
-buffered row could still reach (bounded by `within` or `max_rows`).
+buffered row could still reach (all of the key's, unless `within` or `max_rows`
+bounds a match).
 """
 
 from __future__ import annotations
@@ -160,13 +161,11 @@ def match_recognize(df: DataFrame, key: str, order: list[str], pattern: list[Var
     """Find pattern matches per key in `order`.
 
     skip: "past_last" (resume after the match) or "next_row" (resume after its
-    first row). One of within_us (on time_col, epoch microseconds) or max_rows
-    must bound a match, so a key's buffer stays bounded. With rows_per_match
+    first row). within_us (on time_col, epoch microseconds) or max_rows bound a
+    match and so the buffer; without them a key's rows are all held. With rows_per_match
     "one" the output is key, match_number and the measures; "all" returns each
     matched row with its classifier.
     """
-    if within_us is None and max_rows is None:
-        raise ValueError("bound matches with within_us or max_rows")
     d = df.withColumn("_k", F.col(key))
     tcol = time_col or "_t0"
     if time_col is None:

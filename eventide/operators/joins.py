@@ -55,9 +55,8 @@ def field_history(rows: DataFrame, key: str, ts: str, fields: list[str]) -> Data
     at that time: the input of an as-of join against a partially updated profile.
     """
     w = Window.partitionBy(key).orderBy(ts).rowsBetween(Window.unboundedPreceding, 0)
-    # Rows at the same instant fold together: take each field's non-null value there.
-    same = rows.groupBy(key, ts).agg(*[F.max_by(f, F.when(F.col(f).isNotNull(), F.lit(1))).alias(f)
-                                       for f in fields])
+    # Rows at the same instant fold together: of several values there the largest counts.
+    same = rows.groupBy(key, ts).agg(*[F.max(f).alias(f) for f in fields])
     return same.select(key, ts, *[F.last(f, ignorenulls=True).over(w).alias(f) for f in fields])
 
 

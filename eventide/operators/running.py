@@ -27,9 +27,9 @@ def running_count(df: DataFrame, key: str, order: list[str], block_us: int = 86_
 def running_max_by(df: DataFrame, key: str, order: list[str], value: str, payload: str,
                    out_value: str, out_payload: str) -> DataFrame:
     """Largest value so far per key and the payload of the earliest row holding it."""
-    w = Window.partitionBy(key).orderBy(*order)
-    d = df.withColumn("_rn", F.row_number().over(w))
-    best = F.max(F.struct(F.col(value), (-F.col("_rn")).alias("_neg"), F.col(payload).alias("_p"))).over(
-        w.rowsBetween(Window.unboundedPreceding, 0))
-    return d.withColumn("_best", best).withColumns(
-        {out_value: F.col(f"_best.{value}"), out_payload: F.col("_best._p")}).drop("_rn", "_best")
+    from eventide.operators.scan import prefix_split
+    d = running_count(df, key, order, out="_rn")
+    d = prefix_split(d, key, order, how="max", values={
+        "_best": F.struct(F.col(value), (-F.col("_rn")).alias("_neg"), F.col(payload).alias("_p"))})
+    return d.withColumns({out_value: F.col(f"_best.{value}"), out_payload: F.col("_best._p")}).drop(
+        "_rn", "_best", "_blk")

@@ -106,8 +106,8 @@ def count_blocks(df: DataFrame, key: str, order: list[str], n: int) -> DataFrame
     Adds _pos (1-based) and block_no; callers aggregate per (key, block_no) and
     drop incomplete final blocks.
     """
-    w = Window.partitionBy(key).orderBy(*order)
-    return (df.withColumn("_pos", F.row_number().over(w))
+    from eventide.operators.running import running_count
+    return (running_count(df, key, order, out="_pos")
               .withColumn("block_no", ((F.col("_pos") - 1) / n).cast("bigint") + 1))
 
 

@@ -407,3 +407,35 @@ def periodic_purchase_report(spark: SparkSession, root: str, period_us: int = 3_
         F.count(F.lit(1)).alias("purchases"), decimal_sum("amount", zero_if_none=True).alias("spend")).select(
         "user_id", "period_start",
         F.timestamp_micros(epoch_us("period_start") + F.lit(period_us)).alias("emit_time"), "purchases", "spend")
+
+
+def login_failure_blocks(spark: SparkSession, root: str, within_us: int = 60_000_000) -> DataFrame:
+    """Every failed login that two more of the user follow in less than a minute, whatever lies between."""
+    a = clean_actions(spark, root, where=F.col("action") == "login_fail").select("action_id", "user_id", "event_time")
+    order = ["event_time", "action_id"]
+    second = lag_split(a, "user_id", order, ["event_time"], prefix="_next_", lead=True)
+    third = lag_split(second, "user_id", order, ["_next_event_time"], prefix="_next", lead=True)
+    end = F.col("_next_next_event_time")
+    return third.where(F.unix_micros(end) - epoch_us("event_time") < within_us).select(
+        F.col("action_id").alias("first_id"), "user_id", F.col("event_time").alias("first_fail"), end.alias("third_fail"))
+
+
+def purchase_funnel_timeouts(spark: SparkSession, root: str, within_us: int = 86_400_000_000) -> DataFrame:
+    """How far each product view got: to the cart and to a purchase after that, each within a day of the view."""
+    a = clean_actions(spark, root, where=F.col("product_id").isNotNull()
+                      & F.col("action").isin("view", "add_to_cart", "purchase")).select(
+        "action_id", "user_id", "product_id", "event_time", "action")
+    key, order = ["user_id", "product_id"], ["event_time", "action_id"]
+    bought = next_match_split(a, key, order, {
+        "_buy": F.when(F.col("action") == "purchase", F.struct("event_time", "action_id"))})
+    steps = next_match_split(bought, key, order, {
+        "_cart": F.when(F.col("action") == "add_to_cart", F.struct("event_time", "action_id", "_buy"))})
+    in_time = lambda t: F.when(F.unix_micros(t) - epoch_us("event_time") <= within_us, t)
+    v = steps.where(F.col("action") == "view").select(
+        F.col("action_id").alias("view_id"), "user_id", "product_id", F.col("event_time").alias("view_time"),
+        in_time(F.col("_cart.event_time")).alias("cart_time"),
+        in_time(F.col("_cart._buy.event_time")).alias("purchase_time"))
+    return v.withColumns({
+        "reached": F.when(F.col("purchase_time").isNotNull(), "purchase").when(F.col("cart_time").isNotNull(), "cart")
+                    .otherwise("view"),
+        "closed_at": F.coalesce("purchase_time", F.timestamp_micros(epoch_us("view_time") + F.lit(within_us)))})

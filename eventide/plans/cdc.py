@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.operators.changelog import IMAGE_FIELDS, decode_changes, materialize, retract_aggregate, with_position
@@ -145,3 +145,17 @@ def upsert_log_read(spark: SparkSession, root: str) -> DataFrame:
     back = spark.read.schema("key BIGINT, value STRING, offset BIGINT").json(path)
     cur = read_upsert_log(back, "offset", "id BIGINT, status STRING, amount DECIMAL(10,2)")
     return cur.select("id", "status", "amount")
+
+
+def order_status_history(spark: SparkSession, root: str) -> DataFrame:
+    """Which status each source order had, from when to when."""
+    c = changes(spark, root).where(F.col("position").isNotNull()).select(
+        "id", "position", (F.col("op") == "d").alias("deleted"), F.col("after.status").alias("status"),
+        F.timestamp_millis("source.ts_ms").alias("valid_from"))
+    w = Window.partitionBy("id").orderBy("position")
+    gone = F.coalesce(F.lag("deleted").over(w), F.lit(True))
+    c = c.withColumn("opens", ~F.col("deleted") & (gone | ~F.col("status").eqNullSafe(F.lag("status").over(w))))
+    edges = c.where(F.col("opens") | F.col("deleted")).withColumns({
+        "valid_to": F.lead("valid_from").over(w), "is_current": F.lead("position").over(w).isNull(),
+        "version": F.sum(F.col("opens").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int")})
+    return edges.where("opens").select("id", "version", "status", "valid_from", "valid_to", "is_current")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.folds import v_shapes
+from eventide.operators.scan import lag_split
 from eventide.sources.tables import read_table
 
 
@@ -64,3 +65,40 @@ def row_pattern_match_general(spark: SparkSession, root: str, skip: str = "past_
     out = match_recognize(clean_ticks(spark, root), "symbol", ["rowtime", "price", "volume"], pattern, define,
                           measures, schema, skip=skip, max_rows=max_rows)
     return out.drop("match_number")
+
+
+def daily_price_strays(spark: SparkSession, root: str, threshold: float = 0.02) -> DataFrame:
+    """Per symbol and day: the ticks more than two percent away from the day's last price."""
+    t = clean_ticks(spark, root).where(~F.isnan("price")).withColumn("day", F.to_date("rowtime"))
+    last = t.groupBy("symbol", "day").agg(F.max_by("price", F.struct("rowtime", "price", "volume")).alias("last_price"))
+    away = F.when(F.col("last_price") != 0,
+                  F.round(F.abs(F.col("price") - F.col("last_price")) / F.col("last_price"), 6) > threshold)
+    strayed = F.when(away, F.col("price"))
+    return t.join(last, ["symbol", "day"]).groupBy("symbol", "day", "last_price").agg(
+        F.count(F.lit(1)).alias("ticks"), F.count(strayed).alias("strays"), F.min(strayed).alias("lowest"),
+        F.max(strayed).alias("highest"))
+
+
+def price_swings(spark: SparkSession, root: str) -> DataFrame:
+    """Valleys and peaks of each symbol's price, with the ends of the swings on both sides."""
+    return turning_points(clean_ticks(spark, root).where(~F.isnan("price")))
+
+
+def turning_points(ticks: DataFrame) -> DataFrame:
+    """Ticks where a falling run meets a rising one, or the other way round.
+
+    The run before a turning point begins, and the one after it ends, at the
+    nearest tick where the price turns, stands still or has no neighbour.
+    """
+    order = ["rowtime", "price", "volume"]
+    t = lag_split(ticks, "symbol", order, ["price"], prefix="_before_")
+    t = lag_split(t, "symbol", order, ["price"], prefix="_after_", lead=True)
+    into = F.coalesce(F.signum(F.col("price") - F.col("_before_price")), F.lit(0.0))
+    out = F.coalesce(F.signum(F.col("_after_price") - F.col("price")), F.lit(0.0))
+    ends = t.withColumns({"_in": into, "_out": out}).where((F.col("_in") != F.col("_out")) | (F.col("_in") == 0))
+    ends = lag_split(ends, "symbol", order, ["rowtime", "price"], prefix="start_")
+    ends = lag_split(ends, "symbol", order, ["rowtime", "price"], prefix="end_", lead=True)
+    return ends.where(F.col("_in") * F.col("_out") < 0).select(
+        "symbol", F.when(F.col("_in") < 0, "valley").otherwise("peak").alias("kind"),
+        F.col("start_rowtime").alias("start_time"), "start_price", F.col("rowtime").alias("turn_time"),
+        F.col("price").alias("turn_price"), F.col("end_rowtime").alias("end_time"), "end_price")

@@ -453,3 +453,41 @@ def order_amount_approx_percentiles(spark: SparkSession, root: str, accuracy: in
         F.col("amount").cast("double"), [0.5, 0.9, 0.99], accuracy).alias("_q"))
     return q.select("currency", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
                     F.col("_q")[2].alias("p99"))
+
+
+def buyer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Of the users who first ordered in a week, how many ordered in each later week."""
+    o = clean_orders(spark, root, where=F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
+    weeks = o.select("user_id", F.date_trunc("week", "event_time").cast("date").alias("week")).distinct()
+    # One row per user and week: a user's window is bounded by the time span.
+    w = weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))
+    c = w.groupBy("cohort_week", "week").agg(F.count(F.lit(1)).alias("active_users"))
+    size = F.max(F.when(F.col("week") == F.col("cohort_week"), F.col("active_users"))).over(
+        Window.partitionBy("cohort_week"))
+    return c.withColumn("cohort_size", size).select(
+        "cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_after"), "cohort_size",
+        "active_users", (F.col("active_users") / F.col("cohort_size")).alias("retention"))
+
+
+def order_rate_drop_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Minutes with less than half of the previous minute's orders, silent minutes included."""
+    o = clean_orders(spark, root, where=F.col("event_time").isNotNull())
+    per = o.groupBy(F.date_trunc("minute", "event_time").alias("minute_start")).agg(F.count(F.lit(1)).alias("orders"))
+    last = o.agg(F.date_trunc("minute", F.max("event_time"))).scalar()
+    # Only a minute after one with orders can alert, so silent stretches need no rows of their own.
+    before = per.select((F.col("minute_start") + F.expr("INTERVAL 1 MINUTE")).alias("minute_start"),
+                        F.col("orders").alias("previous_orders")).where(F.col("minute_start") <= last)
+    j = before.join(per, "minute_start", "left").withColumn("orders", F.coalesce("orders", F.lit(0)))
+    return j.where(F.col("orders") * 2 < F.col("previous_orders")).select(
+        "minute_start", "orders", "previous_orders", (1 - F.col("orders") / F.col("previous_orders")).alias("drop"))
+
+
+def order_profile_as_of_with_ties(spark: SparkSession, root: str) -> DataFrame:
+    """Each order with the profile merged from all systems as of its event time.
+
+    Of different values a field has at one time the largest text counts.
+    """
+    updates = read_table(spark, root, "accounts").unionByName(read_table(spark, root, "account_syncs"))
+    hist = field_history(updates, "user_id", "updated_at", PROFILE_FIELDS)
+    j = as_of_join(clean_orders(spark, root), hist, ["user_id"], "event_time", "updated_at", PROFILE_FIELDS, prefix="p_")
+    return j.select("order_id", "user_id", *[F.col(f"p_{f}").alias(f) for f in PROFILE_FIELDS])

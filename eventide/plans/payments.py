@@ -9,6 +9,7 @@ from eventide.functions import epoch_us, haversine_km, seconds_between
 from eventide.operators.dedup import distinct_by
 from eventide.operators.joins import interval_join
 from eventide.operators.running import running_max_by
+from eventide.operators.scan import prefix_split
 from eventide.operators.windows import count_blocks
 from eventide.sources.tables import read_table
 
@@ -74,10 +75,8 @@ def card_testing_runs(spark: SparkSession, root: str, min_small: int = 3, within
     less than ten minutes before it.
     """
     p = clean_payments(spark, root).select("card_id", "txn_id", "event_time", "amount")
-    w = Window.partitionBy("card_id").orderBy("event_time", "txn_id")
     small = F.col("amount") < 10
-    g = p.withColumn("_grp", F.coalesce(F.sum((~small).cast("int")).over(
-        w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    g = prefix_split(p, "card_id", ["event_time", "txn_id"], {"_grp": (~small).cast("long")}, inclusive=False)
     large = g.where(F.col("amount") > 1000).select("card_id", "_grp", F.col("txn_id").alias("large_txn"),
                                                    F.col("amount").alias("large_amount"),
                                                    F.col("event_time").alias("large_time"))
@@ -118,3 +117,24 @@ def new_ip_login_then_large_payment(spark: SparkSession, root: str, min_amount:
         F.col("user_id").alias("pu"), "txn_id", F.col("event_time").alias("pt"))
     j = interval_join(logins, pay, {"user_id": "pu"}, "lt", "pt", 0, within_us)
     return j.select("user_id", "login_id", "txn_id", "ip", seconds_between("pt", "lt").alias("seconds_after"))
+
+
+def suspect_payment_triples(spark: SparkSession, root: str, below: int = 10, within_us: int = 10 * MIN_US) -> DataFrame:
+    """Every three payments under 10 on one card within less than ten minutes.
+
+    Both joins run on card and time bucket, so a busy card is spread over many tasks.
+    """
+    p = clean_payments(spark, root, where=F.col("amount") < below)
+
+    def side(n: int) -> DataFrame:
+        return p.select(F.col("card_id").alias(f"card_{n}"), F.col("txn_id").alias(f"txn_{n}"),
+                        F.col("event_time").alias(f"t{n}"), F.col("amount").alias(f"a{n}"))
+
+    def after(n: int):
+        return F.struct(F.col(f"t{n}"), F.col(f"txn_{n}").alias("x")) > F.struct(
+            F.col(f"t{n - 1}").alias(f"t{n}"), F.col(f"txn_{n - 1}").alias("x"))
+    pairs = interval_join(side(1), side(2), {"card_1": "card_2"}, "t1", "t2", 0, within_us, upper_open=True,
+                          extra=after(2))
+    j = interval_join(pairs, side(3), {"card_1": "card_3"}, "t1", "t3", 0, within_us, upper_open=True, extra=after(3))
+    return j.select(F.col("card_1").alias("card_id"), "txn_1", "txn_2", "txn_3",
+                    (F.col("a1") + F.col("a2") + F.col("a3")).cast("decimal(38,2)").alias("total"))

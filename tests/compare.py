@@ -9,7 +9,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ["user_actions", "shop_orders", "order_commands", "product_versions", "accounts", "order_cdc",
+TABLES = ["user_actions", "shop_orders", "order_commands", "product_versions", "accounts", "account_syncs", "order_cdc",
           "card_payments", "ticks", "trace_lines", "delivered_ids", "fx_rates", "alert_rules"]
 
 

@@ -1,115 +1,139 @@
 """Cross-entropy difference of two n-gram models, for choosing in-domain documents.
 
 A target model is counted over trusted documents and a background model over all
-documents. Both are interpolated bigram models over one vocabulary: the most
-frequent words of all texts, one class for all other words, and the text's begin.
-A document's score is how much better the target model predicts it, per token.
+documents. Both are smoothed bigram models over one vocabulary: all words of the
+corpus, and one class for words that no other document has. A document's score is
+how much better the target model predicts it, per word. Its own words are taken out
+of the counts before, so that no document is known by heart.
+
+The counts grow with the corpus and stay distributed. Documents are dealt into
+blocks; each block gets the counts of its own n-grams alone, and its documents are
+scored together. N-grams seen once are not sent back: without that one nothing is left.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from eventide.llm.rows import annotate
-from eventide.llm.words import BLANKS, Words, pieces
+from eventide.llm.storage import save
+from eventide.llm.words import BLANKS, Words, mixed, pieces
 from eventide.sources.tables import read_table
 
-#: Words in the vocabulary. The models have its square as number of entries, whatever the corpus.
-VOCABULARY = 1023
-#: Share of a probability that comes from the bigram; the rest comes from the word alone.
-BIGRAM = 0.7
+#: Bytes of text in a block, or a single document.
+BLOCK = 1 << 25
+#: Words that the corpus' word shares count for in a model, and words that a model's own shares count for after a word.
+ALONE, AFTER = 1000, 1000
+#: Stand for the n-gram of no words, whose count is that of all words, and for a text's begin.
+EMPTY, BEGIN = np.uint64(0), np.uint64(1)
 
 
-def word_numbers(texts: pa.Array, vocabulary: np.ndarray) -> tuple[Words, np.ndarray, np.ndarray]:
-    """Each word's number (0: not in the vocabulary) and that of the word before it (the vocabulary's size + 1: none)."""
+def bigrams(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
+    """The words of texts, and hashes of each word, of the one before it and of both."""
     words = Words(texts, BLANKS, fold_case=True)
-    value = words.hashes()
-    place = np.searchsorted(vocabulary, value)
-    found = np.r_[vocabulary, np.uint64(0)][place] == value
-    number = np.where(found & (place < len(vocabulary)), place + 1, 0)
-    before = np.r_[0, number[:-1]][:len(number)]
-    before[words.first[:-1][words.counts > 0]] = len(vocabulary) + 1
-    return words, number, before
-
-
-def _vocabulary(docs: DataFrame, size: int) -> np.ndarray:
-    """Hashes of the most frequent words of all texts, sorted."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, "text", 1 << 24):
-            value, n = np.unique(Words(piece.column("text"), BLANKS, fold_case=True).hashes(), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(value.view(np.int64)), pa.array(n)], ["word", "n"])
-    top = (docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-           .orderBy(F.desc("n"), "word").limit(size))
-    return np.sort(np.asarray(top.select("word").toArrow().column("word")).astype(np.int64).view(np.uint64))
-
-
-def _pair_counts(vocabulary: np.ndarray):
-    """Bigram counts of a task's documents, of all and of the trusted ones."""
-    side = len(vocabulary) + 2
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, side * side), np.int64)
-        for piece in pieces(batches, "text"):
-            words, number, before = word_numbers(piece.column("text"), vocabulary)
-            pair = before * side + number
-            trusted = np.asarray(piece.column("trusted"))[words.rows()]
-            for k, own in enumerate((pair, pair[trusted])):
-                found, n = np.unique(own, return_counts=True)
-                counts[k, found] += n
-        found = np.flatnonzero(counts[0])
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[0, found]), pa.array(counts[1, found])],
-                                         ["pair", "background", "target"])
-    return run
-
-
-def losses(counts: np.ndarray) -> np.ndarray:
-    """-log2 probability of each word (column) after each word (row), from bigram counts."""
-    alone = (counts.sum(0) + 1) / (counts.sum() + counts.shape[1])
-    after = counts.sum(1, keepdims=True)
-    mixed = np.where(after > 0, BIGRAM * counts / np.maximum(after, 1) + (1 - BIGRAM) * alone, alone)
-    return -np.log2(mixed).astype(np.float32)
-
-
-def cross_entropy_difference(docs: DataFrame, trusted: DataFrame, vocabulary_size: int = VOCABULARY,
-                             keep: list[str] | None = None) -> DataFrame:
-    """Losses per token of both models for each document.
+    word = words.hashes()
+    before = np.roll(word, 1)
+    before[words.first[:-1][words.counts > 0]] = BEGIN
+    return words, word, before, mixed(before * np.uint64(0x9E3779B97F4A7C15) + word)
+
+
+def _deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number the blocks of a task's documents."""
+    first = TaskContext.get().partitionId() << 32
+    for number, piece in enumerate(pieces(batches, "text", BLOCK)):
+        block = pa.array(np.full(piece.num_rows, first + number))
+        yield pa.RecordBatch.from_arrays([*piece.columns, block], [*piece.schema.names, "block"])
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often a block has each n-gram, in all and in trusted documents."""
+    for piece in pieces(batches, "text", BLOCK):
+        block = np.asarray(piece.column("block"))
+        cuts = [0, *(np.flatnonzero(np.diff(block)) + 1), len(block)]
+        for begin, end in zip(cuts, cuts[1:]):
+            part = piece.slice(begin, end - begin)
+            words, word, _, pair = bigrams(part.column("text"))
+            trusted, row = np.asarray(part.column("trusted")), words.rows()
+            full = words.counts > 0
+            key, place = np.unique(np.concatenate([word, pair]), return_inverse=True)
+            target = np.bincount(place, np.tile(trusted[row], 2), len(key)).astype(np.int64)
+            key = np.concatenate([[EMPTY, BEGIN], key])
+            n = np.concatenate([[len(word), full.sum()], np.bincount(place, minlength=len(key) - 2)])
+            target = np.concatenate([[trusted[row].sum(), trusted[full].sum()], target])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(key), block[begin])), pa.array(key.view(np.int64)), pa.array(n), pa.array(target)],
+                ["block", "key", "n", "target"])
+
+
+def losses(texts: pa.Array, trusted: np.ndarray, counts: Callable[[np.ndarray], np.ndarray]) -> tuple[Words, np.ndarray]:
+    """-log2 probability of each word in the background (first row) and the target model (second row).
+
+    `counts` gives both models' counts of n-grams, or 0 for those seen once; `trusted` tells whose words the target model has.
+    """
+    words, word, before, pair = bigrams(texts)
+    row = words.rows()
+
+    def own(key: np.ndarray) -> np.ndarray:
+        _, place, n = np.unique(mixed(key + row.astype(np.uint64)), return_inverse=True, return_counts=True)
+        return n[place]
+    held = np.stack([np.ones(len(row), np.int64), trusted[row].astype(np.int64)])
+    elsewhere = lambda key, n: np.maximum(counts(key) - held * n, 0)
+    here = own(word)
+    total, alone = elsewhere(np.array([EMPTY]), words.counts[row]), elsewhere(word, here)
+    context = elsewhere(before, np.where(before == BEGIN, 1, np.roll(here, 1)))
+    both = elsewhere(pair, own(pair))
+    share = np.maximum(alone[0], 1) / (total[0] + 1)
+    return words, -np.log2((both + AFTER * (alone + ALONE * share) / (total + ALONE)) / (context + AFTER))
+
+
+def _score(texts: pa.Table, known: pa.Table) -> pa.Table:
+    """Losses of a block's documents, from the corpus' counts of the block's n-grams."""
+    key = np.asarray(known.column("key")).astype(np.int64).view(np.uint64)
+    order = np.argsort(key)
+    key = np.append(key[order], np.uint64(2**64 - 1))
+    n = np.stack([np.append(np.asarray(known.column(c))[order], 0) for c in ("n", "target")])
+
+    def counts(wanted: np.ndarray) -> np.ndarray:
+        place = np.searchsorted(key, wanted)
+        return n[:, place] * (key[place] == wanted)
+    found = []
+    for piece in pieces(texts.to_batches(), "text"):
+        words, loss = losses(piece.column("text"), np.asarray(piece.column("trusted")), counts)
+        background, target = (np.bincount(words.rows(), x, len(words.counts)) / np.maximum(words.counts, 1) for x in loss)
+        column = lambda x: pa.array(x, pa.float64(), mask=words.counts == 0)
+        found.append(pa.RecordBatch.from_arrays(
+            [piece.column("row"), pa.array(words.counts, pa.int64()), column(target), column(background),
+             column(background - target)], ["row", "n_tokens", "target_loss", "background_loss", "score"]))
+    return pa.Table.from_batches(found)
+
+
+def cross_entropy_difference(docs: DataFrame, trusted: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Losses per word of both models for each document.
 
     `trusted` has the doc_id of the target's documents. Words are stretches
     without blanks, A-Z in lower case. Returns `row` (the document, or its columns
     `keep`), n_tokens, target_loss, background_loss and score (background less
     target: higher is closer to the target). Texts without words have null losses.
-    With no trusted document the target model knows nothing and gives all words
-    the same probability. Other columns may have any names.
+    With no trusted document the target model knows only how frequent words are in
+    the corpus. Other columns may have any names.
     """
-    spark = docs.sparkSession
-    vocabulary = _vocabulary(docs, vocabulary_size)
-    side = len(vocabulary) + 2
-    marked = trusted.select("doc_id").distinct().withColumn("trusted", F.lit(True))
-    pairs = (docs.select("doc_id", "text").join(marked, "doc_id", "left")
-             .select("text", F.coalesce("trusted", F.lit(False)).alias("trusted"))
-             .mapInArrow(_pair_counts(vocabulary), "pair long, background long, target long")
-             .groupBy("pair").agg(F.sum("background").alias("background"), F.sum("target").alias("target")).toArrow())
-    tables = []
-    for name in ("target", "background"):
-        counts = np.zeros(side * side)
-        counts[np.asarray(pairs.column("pair"))] = np.asarray(pairs.column(name))
-        tables.append(losses(counts.reshape(side, side)))
-    held = spark.sparkContext.broadcast((vocabulary, *tables))
-
-    def compute(texts: pa.Array) -> dict[str, pa.Array]:
-        known, target, background = held.value
-        words, number, before = word_numbers(texts, known)
-        empty, n = words.counts == 0, np.maximum(words.counts, 1)
-        mean = [np.bincount(words.rows(), table[before, number], minlength=len(n)) / n for table in (target, background)]
-        column = lambda x: pa.array(x, pa.float64(), mask=empty)
-        return {"n_tokens": pa.array(words.counts, pa.int64()), "target_loss": column(mean[0]),
-                "background_loss": column(mean[1]), "score": column(mean[1] - mean[0])}
-    return annotate(docs, "text", compute, "n_tokens long, target_loss double, background_loss double, score double", keep)
+    marked = trusted.select(F.col("doc_id").alias("id")).distinct().withColumn("trusted", F.lit(True))
+    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep or docs.columns]).alias("row"),
+                         F.col("doc_id").alias("id"), "text").join(marked, "id", "left").select(
+        "row", "text", F.coalesce("trusted", F.lit(False)).alias("trusted"))
+    dealt = save(packed.mapInArrow(_deal, StructType([*packed.schema.fields, StructField("block", LongType())])), "blocks")
+    everywhere = Window.partitionBy("key")  # a row for each block
+    known = dealt.select("text", "trusted", "block").mapInArrow(_count, "block long, key long, n long, target long").select(
+        "block", "key", *[F.sum(c).over(everywhere).alias(c) for c in ("n", "target")]).filter("n > 1")
+    fields = StructType.fromDDL("n_tokens long, target_loss double, background_loss double, score double").fields
+    return dealt.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
+        _score, StructType([packed.schema["row"], *fields]))
 
 
 def document_domain_scores(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from eventide.llm.language_models import BIGRAM, cross_entropy_difference
+from eventide.llm.language_models import AFTER, ALONE, cross_entropy_difference
 from eventide.llm.quality import held_out
 from eventide.sources.tables import read_table
 from tests.llm.test_quality import ranked_above
@@ -16,39 +16,40 @@ from tests.llm.test_quality import ranked_above
 SCHEMA = "doc_id long, text string, score string, n_tokens int"
 
 
-def model(texts: list[list[str]], vocabulary: list[str]):
-    number = lambda w: w if w in vocabulary else "?"
-    pairs = Counter((a, number(b)) for t in texts for a, b in zip(["^", *map(number, t)], t))
-    alone, after = Counter(), Counter()
-    for (a, b), n in pairs.items():
-        alone[b] += n
-        after[a] += n
+def pairs(text: list[str]) -> list[tuple[str, str]]:
+    return list(zip(["^", *text], text))
 
-    def loss(text):
-        total = 0.0
-        for a, b in zip(["^", *map(number, text)], map(number, text)):
-            p = (alone[b] + 1) / (sum(alone.values()) + len(vocabulary) + 2)
-            total -= math.log2(BIGRAM * pairs[a, b] / after[a] + (1 - BIGRAM) * p if after[a] else p)
-        return total / len(text)
-    return loss
+
+def loss(text: list[str], everything: list[list[str]], own: list[list[str]]) -> float:
+    """Loss per word in a model of the texts `own`, which are some of `everything`."""
+    word, all_words = (Counter(w for t in texts for w in t) for texts in (own, everything))
+    before, pair = Counter(w for t in own for w in ["^", *t]), Counter(p for t in own for p in pairs(t))
+    total = 0.0
+    for a, b in pairs(text):
+        share = max(all_words[b], 1) / (all_words.total() + 1)
+        alone = (word[b] + ALONE * share) / (word.total() + ALONE)
+        total -= math.log2((pair[a, b] + AFTER * alone) / (before[a] + AFTER))
+    return total / len(text)
 
 
 def test_losses_equal_plain_counts(spark):
     rng = random.Random(9)
     texts = [" ".join(rng.choices("abcdefghij", weights=range(1, 11), k=rng.randint(1, 30))) for _ in range(60)]
+    texts += ["only here here", "J i"]
     rows = [(i, t, "s", 1) for i, t in enumerate(texts)]
-    docs = spark.createDataFrame([*rows, (90, None, "", 1), (91, " ", "", 1), (None, "J i", "", 1)], SCHEMA).repartition(3)
-    trusted = spark.createDataFrame([(i,) for i in (*range(0, 60, 3), 3, None)], "doc_id long")
-    counts = Counter(w for t in [*texts, "j i"] for w in t.split())
-    vocabulary = [w for w, _ in counts.most_common(6)]
-    assert counts.most_common(7)[5][1] > counts.most_common(7)[6][1]
-    target = model([t.split() for t in texts[::3]], vocabulary)
-    background = model([t.split() for t in [*texts, "j i"]], vocabulary)
-    for r in cross_entropy_difference(docs, trusted, 6).collect():
-        words = (r.row.text or "").lower().split()
-        if words:
-            assert r.target_loss == pytest.approx(target(words), abs=1e-4)
-            assert r.background_loss == pytest.approx(background(words), abs=1e-4)
+    docs = spark.createDataFrame([*rows, (90, None, "", 1), (91, " ", "", 1)], SCHEMA).repartition(3)
+    trusted = spark.createDataFrame([(i,) for i in (*range(0, 62, 3), 3, None)], "doc_id long")
+    words = [t.lower().split() for t in texts]
+    scored = cross_entropy_difference(docs, trusted).collect()
+    assert sorted(r.row.doc_id for r in scored) == [*range(62), 90, 91]
+    for r in scored:
+        i = r.row.doc_id
+        if i < 62:
+            others = [t for k, t in enumerate(words) if k != i]
+            assert r.n_tokens == len(words[i])
+            assert r.background_loss == pytest.approx(loss(words[i], others, others))
+            assert r.target_loss == pytest.approx(
+                loss(words[i], others, [t for k, t in enumerate(words) if k != i and k % 3 == 0]))
             assert r.score == pytest.approx(r.background_loss - r.target_loss)
         else:
             assert (r.n_tokens, r.target_loss, r.score) == (0, None, None)

@@ -27,7 +27,7 @@ from eventide.llm.words import BLANKS, Words, mixed, pieces
 from eventide.sources.tables import read_table
 
 #: Bytes of text in a block, or a single document.
-BLOCK = 1 << 25
+BLOCK = 1 << 24
 #: Words that the corpus' word shares count for in a model, and words that a model's own shares count for after a word.
 ALONE, AFTER = 1000, 1000
 #: Stand for the n-gram of no words, whose count is that of all words, and for a text's begin.
@@ -51,24 +51,31 @@ def _deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*piece.columns, block], [*piece.schema.names, "block"])
 
 
+def _ngrams(piece: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The n-grams of some texts, and how often they occur in all and in trusted ones."""
+    words, word, _, pair = bigrams(piece.column("text"))
+    trusted, full = np.asarray(piece.column("trusted")), words.counts > 0
+    key, place = np.unique(np.concatenate([word, pair]), return_inverse=True)
+    known = trusted[words.rows()]
+    return (np.concatenate([[EMPTY, BEGIN], key]),
+            np.concatenate([[len(word), full.sum()], np.bincount(place, minlength=len(key))]),
+            np.concatenate([[known.sum(), trusted[full].sum()], np.bincount(place, np.tile(known, 2), len(key))]))
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often a block has each n-gram, in all and in trusted documents."""
-    for piece in pieces(batches, "text", BLOCK):
-        block = np.asarray(piece.column("block"))
+    """How often each block has each n-gram, in all and in trusted documents."""
+    for batch in batches:
+        block = np.asarray(batch.column("block"))
         cuts = [0, *(np.flatnonzero(np.diff(block)) + 1), len(block)]
         for begin, end in zip(cuts, cuts[1:]):
-            part = piece.slice(begin, end - begin)
-            words, word, _, pair = bigrams(part.column("text"))
-            trusted, row = np.asarray(part.column("trusted")), words.rows()
-            full = words.counts > 0
-            key, place = np.unique(np.concatenate([word, pair]), return_inverse=True)
-            target = np.bincount(place, np.tile(trusted[row], 2), len(key)).astype(np.int64)
-            key = np.concatenate([[EMPTY, BEGIN], key])
-            n = np.concatenate([[len(word), full.sum()], np.bincount(place, minlength=len(key) - 2)])
-            target = np.concatenate([[trusted[row].sum(), trusted[full].sum()], target])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(key), block[begin])), pa.array(key.view(np.int64)), pa.array(n), pa.array(target)],
-                ["block", "key", "n", "target"])
+            if begin < end:
+                found = zip(*map(_ngrams, pieces([batch.slice(begin, end - begin)], "text")))
+                key, n, target = map(np.concatenate, found)
+                key, place = np.unique(key, return_inverse=True)
+                n, target = (np.bincount(place, x, len(key)).astype(np.int64) for x in (n, target))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(key), block[begin])), pa.array(key.view(np.int64)), pa.array(n),
+                     pa.array(target)], ["block", "key", "n", "target"])
 
 
 def losses(texts: pa.Array, trusted: np.ndarray, counts: Callable[[np.ndarray], np.ndarray]) -> tuple[Words, np.ndarray]:

@@ -28,6 +28,8 @@ from eventide.sources.tables import read_table
 
 #: Bytes of text in a block, or a single document.
 BLOCK = 1 << 24
+#: Most ids of trusted documents that are sent to every task; more are joined by a shuffle of the texts.
+SENT = 1_000_000
 #: Words that the corpus' word shares count for in a model, and words that a model's own shares count for after a word.
 ALONE, AFTER = 1000, 1000
 #: Stand for the n-gram of no words, whose count is that of all words, and for a text's begin.
@@ -131,6 +133,8 @@ def cross_entropy_difference(docs: DataFrame, trusted: DataFrame, keep: list[str
     the corpus. Other columns may have any names.
     """
     marked = trusted.select(F.col("doc_id").alias("id")).distinct().withColumn("trusted", F.lit(True))
+    if marked.count() <= SENT:
+        marked = F.broadcast(marked)
     packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep or docs.columns]).alias("row"),
                          F.col("doc_id").alias("id"), "text").join(marked, "id", "left").select(
         "row", "text", F.coalesce("trusted", F.lit(False)).alias("trusted"))

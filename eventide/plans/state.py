@@ -142,10 +142,16 @@ class SessionSummary:
 
 
 def keyed_process_function(spark: SparkSession, root: str) -> DataFrame:
-    """User sessions from a general keyed process function with value, list and map state and timers."""
+    """User sessions from a general keyed process function with value, list and map state and timers.
+
+    When all actions are processed, a marker three days after the last one follows.
+    It lifts the watermark over all sessions, so none stays open; its own one is not reported.
+    """
     from eventide.functions import norm_lower
     from eventide.streaming.keyed import keyed_process
     a = read_table(spark, root, "user_actions").where(F.col("event_time").isNotNull())
+    end = a.agg((F.max("event_time") + F.expr("INTERVAL 3 DAYS")).alias("event_time"),
+                F.min("user_id").alias("user_id")).where(F.col("event_time").isNotNull())
     base = run_dir(spark, "keyed_sessions")
     land = land_by_arrival(a, f"{base}/landing", "arrival_time")
     s = (spark.readStream.schema(landing_schema(a)).parquet(land)
@@ -157,6 +163,8 @@ def keyed_process_function(spark: SparkSession, root: str) -> DataFrame:
                         "top_action string, recent array<string>")
     path = f"{base}/sessions"
     run_available(out, f"{base}/checkpoint", fmt="parquet", path=path)
+    end.withColumn("_arrived", F.lit("end")).write.mode("append").partitionBy("_arrived").parquet(land)
+    run_available(out, f"{base}/checkpoint", fmt="parquet", path=path)
     r = spark.read.parquet(path)
     return r.select("user_id", F.timestamp_millis("session_start_ms").alias("session_start"),
                     F.timestamp_millis("session_end_ms").alias("session_end"), "actions", "top_action", "recent")

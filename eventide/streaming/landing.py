@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 
 
 def land_by_arrival(df: DataFrame, path: str, arrival: str, unit: str = "day", col: str = "_arrived") -> str:
-    """Write rows into one folder per arrival `unit`, so a file stream replays them in batches."""
+    """Write rows into one folder per arrival `unit`, so a file stream replays them in batches.
+
+    Tasks take equal shares of the rows in arrival order, so a busy unit is written by several.
+    """
     (df.withColumn(col, F.date_format(F.date_trunc(unit, arrival), "yyyy-MM-dd'T'HH"))
-       .repartition(col).write.mode("error").partitionBy(col).parquet(path))
+       .repartitionByRange(arrival).write.mode("error").partitionBy(col).parquet(path))
     return path
 
 

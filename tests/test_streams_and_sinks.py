@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 
 import pytest
 from pyspark.sql import functions as F
@@ -280,7 +281,6 @@ def test_compaction_keeps_rows_in_fewer_files(spark, root):
 
 
 def test_partition_commit_markers(spark, root):
-    import glob
     import os
     from eventide.plans import sinks as sink_jobs
     from eventide.session import shared_dir
@@ -307,4 +307,15 @@ def test_keyed_function_sessions_agree_with_batch_sessions(spark, root):
     key = ["user_id", "session_start", "session_end", "actions"]
     merged = g[key].merge(w[key], on=key, how="left", indicator=True)
     assert (merged["_merge"] == "both").all()
-    assert len(g) <= len(w)
+    assert len(g) == len(w)
+
+
+def test_busy_arrival_day_is_written_by_several_tasks(spark, tmp_path):
+    rows = spark.range(20_000).withColumn("at", F.timestamp_seconds(F.lit(1_700_006_400) + F.col("id")))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        land_by_arrival(rows, str(tmp_path / "landing"), "at")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(glob.glob(str(tmp_path / "landing" / "*" / "*.parquet"))) >= 8
+    assert spark.read.parquet(str(tmp_path / "landing")).count() == 20_000

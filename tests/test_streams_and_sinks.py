@@ -88,8 +88,8 @@ def test_general_matcher_equals_v_shapes(spark, root):
 def test_general_matcher_contiguity_examples(spark):
     from eventide.operators.matcher import one, one_or_more, times
     t0 = dt.datetime(2025, 1, 1)
-    # Made-up prices: 100, 95, 90, 92, 105 gives A B B C (start 100, bottom 90, end 92).
-    rows = [("s", t0 + dt.timedelta(minutes=i), p) for i, p in enumerate([100.0, 95.0, 90.0, 92.0, 105.0])]
+    # Made-up prices: up, down three times, up. The fall starts at the second price: A B B B C.
+    rows = [("s", t0 + dt.timedelta(minutes=i), p) for i, p in enumerate([61.0, 74.5, 70.0, 66.5, 58.0, 63.0])]
     df = spark.createDataFrame(rows, "k string, ts timestamp, price double")
     define = {"B": lambda r, m: r["price"] < m.prev()["price"],
               "C": lambda r, m: r["price"] > m.prev()["price"]}
@@ -97,11 +97,11 @@ def test_general_matcher_contiguity_examples(spark):
                           {"start": lambda m: m.first("A")["price"], "bottom": lambda m: m.last("B")["price"],
                            "end": lambda m: m.last("C")["price"]}, "start double, bottom double, end double",
                           max_rows=100).collect()
-    assert [(r.start, r.bottom, r.end) for r in out] == [(100.0, 90.0, 92.0)]
-    # Made-up log levels: three adjacent errors are needed; ERROR ERROR INFO ERROR has none.
-    logs = [("s", t0 + dt.timedelta(seconds=i), lv) for i, lv in enumerate(["ERROR", "ERROR", "INFO", "ERROR"])]
-    ldf = spark.createDataFrame(logs, "k string, ts timestamp, level string")
-    none = match_recognize(ldf, "k", ["ts"], [times("E", 3)], {"E": lambda r, m: r["level"] == "ERROR"},
+    assert [(r.start, r.bottom, r.end) for r in out] == [(74.5, 58.0, 63.0)]
+    # Made-up door states: of five openings no three are adjacent.
+    doors = [("s", t0 + dt.timedelta(seconds=i), x) for i, x in enumerate(["open", "shut", "open", "open", "shut", "open", "open"])]
+    ldf = spark.createDataFrame(doors, "k string, ts timestamp, state string")
+    none = match_recognize(ldf, "k", ["ts"], [times("E", 3)], {"E": lambda r, m: r["state"] == "open"},
                            {"n": lambda m: len(m.rows)}, "n int", max_rows=10).collect()
     assert none == []
 
@@ -254,20 +254,20 @@ def test_rules_reloaded_each_batch_without_restart(spark, root):
 def test_matcher_all_rows_skip_and_reluctant(spark):
     from eventide.operators.matcher import match_recognize, one, one_or_more
     t0 = dt.datetime(2025, 1, 1)
-    # Made-up events A1 X A2 X B1 X B2 with relaxed steps written as explicit patterns.
-    ev = ["A", "X", "A", "X", "B", "X", "B"]
+    # Made-up events, with relaxed steps written as explicit patterns.
+    ev = ["C", "A", "C", "B", "A", "A", "C", "B"]
     df = spark.createDataFrame([("u", t0 + dt.timedelta(seconds=i), e, i) for i, e in enumerate(ev)],
                                "k string, ts timestamp, e string, i int")
     define = {"A": lambda r, m: r["e"] == "A", "B": lambda r, m: r["e"] == "B", "Y": lambda r, m: r["e"] != "B"}
     pat = [one("A"), one_or_more("Y", greedy=False), one("B")]
     rows = match_recognize(df, "k", ["ts"], pat, define, {}, "", max_rows=10, rows_per_match="all").collect()
-    # Reluctant Y stops at the first B: one match A1..B1 labelled A Y Y Y B, then A is searched after B1.
+    # Reluctant Y stops at the first B, and takes the A within the second match.
     assert [(r.match_number, r.i, r.classifier) for r in rows] == [
-        (1, 0, "A"), (1, 1, "Y"), (1, 2, "Y"), (1, 3, "Y"), (1, 4, "B")]
+        (1, 1, "A"), (1, 2, "Y"), (1, 3, "B"), (2, 4, "A"), (2, 5, "Y"), (2, 6, "Y"), (2, 7, "B")]
     nxt = match_recognize(df, "k", ["ts"], pat, define, {"start": lambda m: m.rows[0]["i"],
                                                           "end": lambda m: m.rows[-1]["i"]},
                           "start int, end int", skip="next_row", max_rows=10).collect()
-    assert sorted((r.start, r.end) for r in nxt) == [(0, 4), (2, 4)]
+    assert sorted((r.start, r.end) for r in nxt) == [(1, 3), (4, 7), (5, 7)]
 
 
 def test_compaction_keeps_rows_in_fewer_files(spark, root):

@@ -3,8 +3,9 @@
 Besides the known forms, long runs of key characters are scanned with a sliding
 window. The entropy of each window follows from character counts that are
 updated as one character enters and one leaves. A window counts if its entropy
-passes the limit of its character class (hexadecimal or base 64). Strings on the
-allow list, such as UUIDs, are left alone.
+passes the limit of its character class; one such window makes the whole run a
+secret, so that no part of a key stays in the text. Strings on the allow list,
+such as UUIDs and readable names, are left alone.
 """
 
 from __future__ import annotations
@@ -29,13 +30,17 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 
 WINDOW = 20
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-_HEX_ONLY = re.compile(r"[0-9a-fA-F]+")
-#: Least bits per character of a window of hexadecimal and of base-64 characters.
-HEX_BITS, BASE64_BITS = 3.0, 3.9
-#: Whole candidate strings that are no secrets: without a digit or without a
-#: letter, UUIDs, and words or numbers joined by separators.
-ALLOWED = (r"[A-Za-z+/_=-]+", r"[0-9+/_=-]+", r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
-           r"([A-Z]?[a-z]+|[A-Z]+|[0-9]+)([+/_=-]+([A-Z]?[a-z]+|[A-Z]+|[0-9]+))+")
+#: Character classes and the least bits per character of a window. Of random windows of a class
+#: about one in a hundred lies below its limit.
+CLASSES = ((re.compile(r"[0-9a-fA-F]{20,}"), 2.85), (re.compile(r"[0-9a-z+/_=-]{20,}"), 3.35),
+           (re.compile(r"[0-9A-Z+/_=-]{20,}"), 3.3), (_CANDIDATE, 3.6))
+# Letters as in words: lower-case ones stand alone only before a capital at the beginning.
+_WORDS = r"(?:[a-z](?=[A-Z]))?+(?:[A-Z]*+[a-z]{2,}+)*+[A-Z]*+"
+_NAME = rf"(?:[A-Za-z]{{1,3}}[0-9]{{0,4}}|{_WORDS}[0-9]*+(?:(?<=[0-9])(?=[A-Z]?[a-z]{{2}}){_WORDS})?+)"
+#: Whole strings that are no secrets: lower-case letters, UUIDs, and names: words or numbers joined by
+#: separators, each with at most one change from letters to digits and back.
+ALLOWED = (r"[a-z+/_=-]+", r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
+           rf"[+/_=-]*+(?:{_NAME}(?:[+/_=-]++|$))*+")
 
 _WEIGHT = [0.0, *(n * math.log2(n) for n in range(1, WINDOW + 1))]
 
@@ -60,6 +65,13 @@ def dense_stretches(text: str, least_bits: float) -> list[tuple[int, int]]:
     return found
 
 
+def is_key(text: str, allowed: re.Pattern) -> bool:
+    """Whether a window of `text` is as dense as random characters of its class."""
+    return not allowed.fullmatch(text) and any(
+        not allowed.fullmatch(run[0]) and dense_stretches(run[0], bits)
+        for rule, bits in CLASSES for run in rule.finditer(text))
+
+
 def secrets_in(text: str, allowed: re.Pattern) -> list[tuple[int, int, int]]:
     """(begin, end, kind number) of all secrets, by begin, then kind."""
     found = []
@@ -71,13 +83,9 @@ def secrets_in(text: str, allowed: re.Pattern) -> list[tuple[int, int, int]]:
     found += [(*m.span(), 2) for m in _HEX.finditer(text)]
     known = sorted(found)
     for m in _CANDIDATE.finditer(text):
-        if allowed.fullmatch(m[0]):
-            continue
-        bits = HEX_BITS if _HEX_ONLY.fullmatch(m[0]) else BASE64_BITS
-        for begin, end in dense_stretches(m[0], bits):
-            begin, end = begin + m.start(), end + m.start()
-            if not any(b < end and begin < e for b, e, _ in known):
-                found.append((begin, end, 3))
+        begin, end = m.span()
+        if not any(b < end and begin < e for b, e, _ in known) and is_key(m[0], allowed):
+            found.append((begin, end, 3))
     return sorted(found, key=lambda s: (s[0], s[2]))
 
 

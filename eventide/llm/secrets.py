@@ -83,9 +83,11 @@ def secrets_in(text: str, allowed: re.Pattern) -> list[tuple[int, int, int]]:
     found += [(*m.span(), 2) for m in _HEX.finditer(text)]
     known = sorted(found)
     for m in _CANDIDATE.finditer(text):
-        begin, end = m.span()
-        if not any(b < end and begin < e for b, e, _ in known) and is_key(m[0], allowed):
-            found.append((begin, end, 3))
+        at = m.start()
+        for begin, end in [*((b, e) for b, e, _ in known if b < m.end() and at < e), (m.end(), m.end())]:
+            if begin - at >= WINDOW and is_key(text[at:begin], allowed):
+                found.append((at, begin, 3))
+            at = max(at, end)
     return sorted(found, key=lambda s: (s[0], s[2]))
 
 
@@ -97,8 +99,9 @@ def find_secrets(docs: DataFrame, text_column: str = "text", allowed: tuple[str,
     begin and end in characters, end exclusive, by begin and kind) and redacted
     (the text with "[secret]" for each merged span; null if there is none).
 
-    An entropy span is reported only where no known form overlaps it. Null and
-    empty texts have no spans. Other columns may have any names.
+    Known forms are cut out of the strings searched by entropy; what is left of
+    them is judged by itself. Null and empty texts have no spans. Other columns
+    may have any names.
     """
     pattern = "|".join(f"(?:{x})" for x in allowed) or r"(?!)"
 

@@ -3,11 +3,15 @@
 Lines, paragraphs and whole texts are normalised to words and compared with
 templates by the Dice coefficient of their sets of word pairs. Sets whose sizes
 differ too much cannot reach the limit, so sizes select the templates to compare.
+Where a text holds enough of a template's word pairs, stretches that begin at one
+of them are compared too, so licences are found within longer passages.
 """
 
 from __future__ import annotations
 
 from functools import cache
+from importlib.resources import files
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +22,7 @@ from eventide.llm.rows import annotate
 from eventide.llm.words import NOT_ALPHANUMERIC, Spans, Words, distinct
 from eventide.sources.tables import read_table
 
-#: Texts by which licences are recognised: usual notices, and short licences in full.
+#: Texts by which licences are recognised: usual notices, and licences in full.
 TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
@@ -55,6 +59,8 @@ OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING
 SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""),
     ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
 was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""),
+    *((f.name.removesuffix(".txt"), " ".join(f.read_text("utf-8").split()))
+      for f in sorted((files("eventide.llm") / "license_texts").iterdir(), key=lambda f: f.name)),
 )
 
 
@@ -73,6 +79,30 @@ def _template_sets(templates: tuple) -> tuple[list[np.ndarray], np.ndarray]:
     return sets, np.unique(value)
 
 
+def _stretches(value: np.ndarray, wanted: np.ndarray, least: float) -> list[tuple[float, int, int]]:
+    """(dice, begin, end) of the best stretch from each word pair on that `wanted` holds, if it reaches `least`.
+
+    `value`: all word pairs of a text in order; begin and end are words.
+    """
+    hit = np.isin(value, wanted)
+    order = np.argsort(value, kind="stable")
+    before = np.full(len(value), -1)
+    again = value[order[1:]] == value[order[:-1]]
+    before[order[1:][again]] = order[:-1][again]
+    enough = len(wanted) * least / (2 - least) - 1e-9
+    found, hits = [], np.flatnonzero(hit)
+    # Repeated pairs count once, so a stretch may hold more pairs than its set.
+    reach = np.searchsorted(hits, hits + 3 * len(wanted)) - np.arange(len(hits))
+    for begin in hits[reach >= enough]:
+        part = slice(begin, begin + 3 * len(wanted))
+        new = before[part] < begin
+        dice = 2 * np.cumsum(new & hit[part]) / (np.cumsum(new) + len(wanted))
+        end = int(dice.argmax())
+        if dice[end] >= least:
+            found.append((float(dice[end]), int(begin), int(begin) + end + 2))
+    return found
+
+
 def _breaks(data: np.ndarray, paragraphs: bool) -> np.ndarray:
     """Line ends, or only those that follow another one."""
     ends = data == 10
@@ -89,6 +119,9 @@ def match_licenses(docs: DataFrame, text_column: str = "text", least: float = 0.
     and words (the passage's first word and the one after its last), each passage
     with its best template (ties: the first in `templates`) from `least` on.
 
+    The field `quotes` has the same for stretches within longer passages: of
+    overlapping ones the best, unless a passage there matches as well.
+
     Null, empty and one-word texts match nothing. Other columns may have any names.
     """
     def compute(texts: pa.Array) -> dict[str, pa.Array]:
@@ -96,6 +129,7 @@ def match_licenses(docs: DataFrame, text_column: str = "text", least: float = 0.
         words = Words(texts, NOT_ALPHANUMERIC, fold_case=True)
         row = words.rows()
         best: dict[tuple, tuple] = {}
+        held: list[tuple[int, int]] = []
         for cut in (None, True, False):
             breaks = np.zeros(len(words.start), np.int64) if cut is None else np.cumsum(
                 _breaks(words.data, cut))[words.start]
@@ -105,6 +139,10 @@ def match_licenses(docs: DataFrame, text_column: str = "text", least: float = 0.
             shared = np.isin(value, any_template)
             own, value = own[shared], value[shared]
             for number, wanted in enumerate(sets):
+                if cut is None:
+                    common = np.bincount(own[np.isin(value, wanted)], minlength=len(size))
+                    enough = np.flatnonzero(common >= len(wanted) * least / (2 - least) - 1e-9)
+                    held += [(int(row[np.searchsorted(unit, u)]), number) for u in enough]
                 ratio = size[own] / len(wanted)
                 near = np.abs(np.log(ratio)) <= np.log((2 - least) / least) + 1e-9
                 common = np.bincount(own[near][np.isin(value[near], wanted)], minlength=len(size))
@@ -114,20 +152,40 @@ def match_licenses(docs: DataFrame, text_column: str = "text", least: float = 0.
                     if dice[u] > best.get(at, (0,))[0]:
                         best[at] = (float(dice[u]), number)
         matches: list[list] = [[] for _ in range(len(texts))]
+        quotes: list[list] = [[] for _ in range(len(texts))]
+
+        def entry(number: int, dice: float, begin: int, end: int) -> dict:
+            return {"license": templates[number][0], "dice": dice, "begin": begin, "end": end}
+
         for (begin, end), (dice, number) in sorted(best.items()):
             first = int(words.first[row[begin]])
-            matches[row[begin]].append({"license": templates[number][0], "dice": dice, "begin": int(begin) - first,
-                                        "end": int(end) - first})
-        kind = pa.struct([("license", pa.string()), ("dice", pa.float64()), ("begin", pa.int32()), ("end", pa.int32())])
-        return {"matches": pa.array(matches, pa.list_(kind))}
-
-    return annotate(docs, text_column, compute,
-                    "matches array<struct<license string, dice double, begin int, end int>>", keep)
+            matches[row[begin]].append(entry(number, dice, int(begin) - first, int(end) - first))
+        hashes = Spans(words.hashes()) if held else None
+        for text, several in groupby(sorted(held), key=lambda h: h[0]):
+            begin = np.arange(words.first[text], words.first[text + 1] - 1)
+            value = hashes.hash(begin, begin + 2)
+            reached = np.zeros(len(begin) + 1)
+            for m in matches[text]:
+                reached[m["begin"]:m["end"]] = np.maximum(reached[m["begin"]:m["end"]], m["dice"])
+            near = [(-dice, begin - end, begin, end, number) for _, number in several
+                    for dice, begin, end in _stretches(value, sets[number], least)]
+            for dice, _, begin, end, number in sorted(near):
+                if reached[begin:end].max() < -dice - 1e-9:
+                    quotes[text].append(entry(number, -dice, begin, end))
+                    reached[begin:end] = 1
+            quotes[text].sort(key=lambda m: m["begin"])
+        kind = pa.list_(pa.struct([("license", pa.string()), ("dice", pa.float64()), ("begin", pa.int32()),
+                                   ("end", pa.int32())]))
+        return {"matches": pa.array(matches, kind), "quotes": pa.array(quotes, kind)}
+
+    match = "array<struct<license string, dice double, begin int, end int>>"
+    return annotate(docs, text_column, compute, f"matches {match}, quotes {match}", keep)
 
 
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:
     """Licences named or quoted in each document, and the closest match (null: none)."""
     found = match_licenses(read_table(spark, root, "documents"), keep=["doc_id"])
+    found = found.withColumn("matches", F.concat("matches", "quotes"))
     best = F.array_max(F.transform("matches", lambda m: F.struct(m["dice"], m["license"])))
     return found.select(F.col("row.doc_id").alias("doc_id"), best["license"].alias("license"), best["dice"].alias("dice"),
                         F.array_sort(F.array_distinct("matches.license")).alias("licenses"))

@@ -40,3 +40,20 @@ def test_matches_equal_a_comparison_with_all_templates(spark):
     for r in match_licenses(docs).collect():
         assert {(m.license, round(m.dice, 9)) for m in r.matches} == expected(r.row.text)
     assert match_licenses(docs.limit(0)).collect() == []
+
+
+def test_licences_within_longer_passages(spark):
+    full = {name: text for name, text in TEMPLATES}
+    mit = full["MIT"].replace("conditions: The", "conditions:\n\nThe").replace("Software. THE", "Software.\n\nTHE")
+    other = " ".join(f"word{i}" for i in range(80))
+    texts = [f"{mit}\n{other}",
+             "Note that this file is released under the MIT License. See the readme for details.",
+             f"{other} This work is licensed under the GNU General Public License, version 2. {other}",
+             *(f"{other} {full[name]} {other}"
+               for name in ("BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "GPL-3.0", "AGPL-3.0")),
+             f"{other} the License of the Software {other}"]
+    docs = spark.createDataFrame([(i, t, "", "") for i, t in enumerate(texts)], SCHEMA)
+    found = {r.row.doc_id: {m.license for m in r.matches + r.quotes} for r in match_licenses(docs).collect()}
+    assert [found[i] for i in range(len(texts))] == [
+        {"MIT"}, {"MIT"}, {"GPL-2.0"}, {"BSD-2-Clause"}, {"BSD-3-Clause"}, {"Apache-2.0"}, {"GPL-3.0"}, {"AGPL-3.0"},
+        set()]

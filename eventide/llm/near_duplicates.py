@@ -34,8 +34,8 @@ BASE, RATE = 1.1, 20.0
 #: Estimated similarity from which documents of a bucket go into one cluster. It lies more than four
 #: standard errors below the similarity of linked documents.
 NEAR = 0.5
-#: Members of a cluster that one task compares.
-BLOCK = 4000
+#: Members of a cluster that one task compares, and their shingles, which take about 65 bytes each there.
+BLOCK, BLOCK_SHINGLES = 4000, 3_000_000
 
 _FACTORS = np.random.default_rng(7).integers(0, 2**31, (2, BANDS * ROWS), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
@@ -197,7 +197,27 @@ def _link_group(percent: int):
     return run
 
 
-def _exact_links(members: DataFrame, percent: int, block: int) -> DataFrame:
+def _block_counts(clusters: DataFrame, sizes: DataFrame, block: int, shingles: int) -> DataFrame:
+    """Blocks of each cluster (cluster, id), by its members and by the sum of their set sizes (id, n)."""
+    return clusters.hint("merge").join(sizes, "id").groupBy("cluster").agg(
+        F.greatest(F.ceil(F.count("*") / block), F.ceil(F.sum("n") / shingles)).alias("blocks"))
+
+
+def _in_turn(waiting: DataFrame, reach: int, block: int, shingles: int) -> DataFrame:
+    """Members to compare next: up to `reach` of each component.
+
+    Of a cluster they are no more than a block holds, but one at least.
+    `waiting`: cluster, component, id, n.
+    """
+    in_turn = Window.partitionBy("cluster", "component").orderBy(F.xxhash64("id"), "id")
+    in_all = Window.partitionBy("cluster").orderBy("turn", "id")
+    return (waiting.withColumn("turn", F.row_number().over(in_turn)).filter(F.col("turn") <= reach)
+            .withColumns({"place": F.row_number().over(in_all),
+                          "total": F.sum("n").over(in_all.rowsBetween(Window.unboundedPreceding, 0))})
+            .filter((F.col("place") == 1) | (F.col("place") <= block) & (F.col("total") <= shingles)).select("id"))
+
+
+def _exact_links(members: DataFrame, percent: int, block: int, shingles: int) -> DataFrame:
     """Links that connect all members of a cluster that links of full sets connect.
 
     `members`: cluster, id, shingles, blocks. Each block of a cluster is searched
@@ -215,18 +235,15 @@ def _exact_links(members: DataFrame, percent: int, block: int) -> DataFrame:
         return links
     done, reach = None, 32
     while True:
-        state = (split.select("cluster", "id", "blocks").distinct().join(connected_components(links), "id", "left")
+        state = (split.select("cluster", "id", (F.octet_length("shingles") / 8).cast("long").alias("n"))
+                 .dropDuplicates(["cluster", "id"]).join(connected_components(links), "id", "left")
                  .withColumn("component", F.coalesce("component", "id")))
         largest = (state.groupBy("cluster", "component").count()
                    .groupBy("cluster").agg(F.max_by("component", F.struct("count", "component")).alias("largest")))
         waiting = state.join(largest, "cluster").filter("component <> largest")
         if done is not None:
             waiting = waiting.join(done, "id", "left_anti")
-        in_turn = Window.partitionBy("cluster", "component").orderBy(F.xxhash64("id"), "id")
-        in_all = Window.partitionBy("cluster").orderBy("turn", "id")
-        chosen = save(waiting.withColumn("turn", F.row_number().over(in_turn)).filter(F.col("turn") <= reach)
-                      .withColumn("place", F.row_number().over(in_all)).filter(F.col("place") <= block)
-                      .select("id"), "chosen")
+        chosen = save(_in_turn(waiting, reach, block, shingles), "chosen")
         if chosen.isEmpty():
             return links
         questions = (split.join(chosen, "id", "left_semi")
@@ -241,7 +258,7 @@ def _exact_links(members: DataFrame, percent: int, block: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = 75,
-                    width: int = 5, block: int = BLOCK) -> DataFrame:
+                    width: int = 5, block: int = BLOCK, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
     """Component of linked documents for every row of `docs`.
 
     Words are stretches without blanks, A-Z in lower case; a document's set has
@@ -270,11 +287,11 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     below = connected_components(similar)
     clusters = below.select("id", F.col("component").alias("cluster")).unionByName(
         below.select(F.col("component").alias("id"), F.col("component").alias("cluster")).distinct())
-    sizes = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / block).alias("blocks"))
+    sizes = _block_counts(clusters, sets.select(F.col("set_id").alias("id"), "n"), block, block_shingles)
     # The clusters' table grows with the documents, so it is never broadcast.
     members = save(rows.hint("merge").join(clusters.join(sizes, "cluster"), "id")
                    .mapInArrow(_members(width), "cluster long, id long, blocks long, shingles binary"), "members")
-    links = _exact_links(members, percent, block)
+    links = _exact_links(members, percent, block, block_shingles)
     found = connected_components(links.unionByName(copies.select(F.col("id").alias("a"), F.col("set_id").alias("b"))))
     return (sketches.select("id", "n").join(found, "id", "left")
             .select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"),

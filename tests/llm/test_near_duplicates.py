@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from eventide.llm.near_duplicates import keep_one_of_each_group, near_duplicates
+from eventide.llm.near_duplicates import _block_counts, _in_turn, keep_one_of_each_group, near_duplicates
 
 SCHEMA = "doc_id long, text string, n string, id string, component long"
 
@@ -76,3 +76,19 @@ def test_empty_table_and_missing_ids(spark):
 def test_repeated_row_stays_once(spark):
     docs = spark.createDataFrame([(1, "a b c", "", "", 1)] * 3 + [(2, "d e f", "", "", 1)], SCHEMA)
     assert sorted(r.doc_id for r in keep_one_of_each_group(docs).collect()) == [1, 2]
+
+
+def test_long_texts_make_more_blocks(spark):
+    members = spark.createDataFrame([(1, i, 1000) for i in range(10)] + [(2, 20 + i, 10) for i in range(10)],
+                                    "cluster long, id long, n long")
+    counts = _block_counts(members.select("cluster", "id"), members.select("id", "n"), 4000, 2500).collect()
+    assert {r.cluster: r.blocks for r in counts} == {1: 4, 2: 1}
+    waiting = members.withColumn("component", members.id)
+    assert sorted(r.id // 20 for r in _in_turn(waiting, 32, 4000, 2500).collect()) == [0] * 2 + [1] * 10
+    assert _in_turn(waiting.filter("cluster = 1"), 32, 4000, 500).count() == 1
+
+
+def test_components_of_clusters_split_by_shingles(spark):
+    rows = varied_copies(3, 6, 20)
+    found = near_duplicates(spark.createDataFrame(rows, SCHEMA), block_shingles=300).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == expected(rows)

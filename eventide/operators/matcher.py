@@ -157,12 +157,14 @@ class _Matcher(Processor):
 def match_recognize(df: DataFrame, key: str, order: list[str], pattern: list[Var], define: dict[str, Callable],
                     measures: dict[str, Callable[[Match], object]], measure_schema: str, skip: str = "past_last",
                     within_us: int | None = None, max_rows: int | None = None, time_col: str | None = None,
-                    rows_per_match: str = "one") -> DataFrame:
+                    rows_per_match: str = "one", segment: str | None = None) -> DataFrame:
     """Find pattern matches per key in `order`.
 
     skip: "past_last" (resume after the match) or "next_row" (resume after its
     first row). within_us (on time_col, epoch microseconds) or max_rows bound a
-    match and so the buffer; without them a key's rows are all held. With rows_per_match
+    match and so the buffer; without them a key's rows are all held, or those of one
+    `segment`: a column that numbers stretches of a key which no match crosses. Segments are
+    matched in parallel, and match_number counts within each. With rows_per_match
     "one" the output is key, match_number and the measures; "all" returns each
     matched row with its classifier.
     """
@@ -179,5 +181,5 @@ def match_recognize(df: DataFrame, key: str, order: list[str], pattern: list[Var
     def proc(k):
         return _Matcher(key, pattern, define, measures, skip, within_us, max_rows, tcol, rows_per_match)
 
-    out = keyed_fold(d, ["_k"], [*order], proc, schema)
+    out = keyed_fold(d, ["_k", *([segment] if segment else [])], [*order], proc, schema)
     return out.drop("_k", "_t0") if rows_per_match == "all" else out

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.folds import v_shapes
-from eventide.operators.scan import lag_split
+from eventide.operators.scan import lag_split, segments_split
 from eventide.sources.tables import read_table
 
 
@@ -57,13 +57,38 @@ def v_shape_pattern():
     return pattern, define, measures, schema
 
 
+def v_shape_segments(ticks: DataFrame, ends: bool) -> DataFrame:
+    """Ticks with `_seg`, which numbers stretches of a symbol that no V-shape crosses.
+
+    Neighbours of equal price are never in one match. With `ends`, for matches that
+    resume after their last row, a stretch also ends at a peak one rise after two
+    falls: whichever row the match there starts at, that peak is its last.
+    """
+    order = ["rowtime", "price", "volume"]
+    if not ends:
+        same = lambda prev, cur: cur["price"] == prev["price"]
+        return segments_split(ticks, "symbol", order, ["price"], same).drop("_blk")
+    t = ticks
+    for k, column in enumerate(["price", "_1_price", "_2__1_price"], 1):
+        t = lag_split(t, "symbol", order, [column], prefix=f"_{k}_")
+    lags = ["_1_price", "_2__1_price", "_3__2__1_price"]
+
+    def apart(prev, cur):
+        peak, low, fall, start = (prev[c] for c in ["price", *lags])
+        ended = (start > fall) & (fall > low) & (low < peak) & (peak > cur["price"]) & ~F.isnan(peak)
+        return (cur["price"] == prev["price"]) | F.coalesce(ended, F.lit(False))
+
+    return segments_split(t, "symbol", order, ["price", *lags], apart).drop("_blk", *lags)
+
+
 def row_pattern_match_general(spark: SparkSession, root: str, skip: str = "past_last",
                               max_rows: int | None = None) -> DataFrame:
     """General row-pattern matching over ticks, here with the V-shape pattern and its measures."""
     from eventide.operators.matcher import match_recognize
     pattern, define, measures, schema = v_shape_pattern()
-    out = match_recognize(clean_ticks(spark, root), "symbol", ["rowtime", "price", "volume"], pattern, define,
-                          measures, schema, skip=skip, max_rows=max_rows)
+    ticks = v_shape_segments(clean_ticks(spark, root), ends=skip == "past_last" and max_rows is None)
+    out = match_recognize(ticks, "symbol", ["rowtime", "price", "volume"], pattern, define, measures, schema,
+                          skip=skip, max_rows=max_rows, segment="_seg")
     return out.drop("match_number")
 
 

@@ -85,6 +85,12 @@ def test_general_matcher_equals_v_shapes(spark, root):
     assert diff(a, b) is None
 
 
+def test_busy_symbol_is_matched_in_segments(spark, root):
+    ticks = markets.v_shape_segments(markets.clean_ticks(spark, root), ends=True)
+    longest = ticks.groupBy("symbol", "_seg").count().agg({"count": "max"}).first()[0]
+    assert longest * 4 < ticks.groupBy("symbol").count().agg({"count": "max"}).first()[0]
+
+
 def test_general_matcher_contiguity_examples(spark):
     from eventide.operators.matcher import one, one_or_more, times
     t0 = dt.datetime(2025, 1, 1)

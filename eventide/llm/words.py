@@ -83,8 +83,23 @@ class Words:
         self.first = np.searchsorted(self.start, self.offsets)
         self.counts = np.diff(self.first)
 
-    def hashes(self) -> np.ndarray:
-        return Spans(_BYTES[self.data]).hash(self.start, self.end)
+    def hashes(self, stretch: int = 1 << 22) -> np.ndarray:
+        """A hash of each word, computed over `stretch` bytes at a time to bound memory."""
+        found = np.empty(len(self.start), np.uint64)
+        at = 0
+        while at < len(found):
+            begin = self.start[at]
+            stop = max(at + 1, int(np.searchsorted(self.end, begin + stretch, "right")))
+            start, end = self.start[at:stop] - begin, self.end[at:stop] - begin
+            found[at:stop] = Spans(_BYTES[self.data[begin:begin + end[-1]]]).hash(start, end)
+            at = stop
+        return found
+
+    def texts(self, which: np.ndarray) -> pa.Array:
+        """The words with these numbers, as strings."""
+        length = self.end[which] - self.start[which]
+        ends = np.concatenate([[0], np.cumsum(length)])
+        return text_array(self.data[np.repeat(self.start[which] - ends[:-1], length) + np.arange(ends[-1])], ends)
 
     def rows(self) -> np.ndarray:
         """The row of each word."""

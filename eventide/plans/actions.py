@@ -12,7 +12,8 @@ from eventide.operators.aggregates import (count_min_estimate, count_min_params,
 from eventide.operators.dedup import distinct_by
 from eventide.operators.scan import lag_split, next_match_split, prefix_split, segments_split, sessions_split
 from eventide.operators.windows import tumble
-from eventide.sources.tables import read_table
+from eventide.session import run_dir
+from eventide.sources.tables import SCHEMAS, ensure_utc, read_files, read_table, table_path
 
 ACTIONS = ["view", "search", "add_to_cart", "remove_from_cart", "purchase", "login_success", "login_fail",
            "logout", "password_change", "email_change", "phone_change"]
@@ -114,9 +115,14 @@ def validate_actions(df: DataFrame) -> DataFrame:
 
 
 def action_ingest_validation(spark: SparkSession, root: str) -> DataFrame:
-    """Validate each distinct action and give the reason of failures."""
-    a = distinct_by(read_table(spark, root, "user_actions"), "action_id")
-    return validate_actions(a).select("action_id", "action_norm", "event_date", "valid", "reason")
+    """Validate each distinct action; valid ones go to a clean table, others with their reason to a dead-letter folder."""
+    ensure_utc(spark)
+    files = read_files(spark, table_path(root, "user_actions"), schema=SCHEMAS["user_actions"])
+    checked = validate_actions(distinct_by(files, "action_id"))
+    path = run_dir(spark, "ingested_actions")
+    output = F.when(F.col("valid"), "clean").otherwise("dead_letter")
+    checked.withColumn("output", output).write.partitionBy("output").parquet(path)
+    return spark.read.schema(checked.schema).parquet(path).select("action_id", "action_norm", "event_date", "valid", "reason")
 
 
 def hourly_action_counts(spark: SparkSession, root: str) -> DataFrame:

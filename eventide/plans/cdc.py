@@ -7,7 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventide.functions import lsn_position
 from eventide.operators.changelog import IMAGE_FIELDS, decode_changes, materialize, retract_aggregate, with_position
+from eventide.session import run_dir
 from eventide.sources.tables import read_table
 
 
@@ -83,7 +85,10 @@ def cdc_shard_routing(spark: SparkSession, root: str) -> DataFrame:
     cur = materialize(chg, ["target", "id"], "position",
                       value=F.struct(F.col("source.table").alias("source_table"),
                                      F.col("after.status").alias("status"), F.col("after.amount").alias("amount")))
-    return cur.select("target", "id", "source_table", "status", "amount")
+    # Each target has a folder of its own.
+    path = run_dir(spark, "shard_routing")
+    cur.repartition("target", F.pmod("id", F.lit(8))).write.partitionBy("target").parquet(path)
+    return spark.read.schema(cur.schema).parquet(path).select("target", "id", "source_table", "status", "amount")
 
 
 def cdc_schema_evolution(spark: SparkSession, root: str, cutover: str = "2025-03-17 00:00:00") -> DataFrame:
@@ -120,7 +125,6 @@ def incremental_changes_since(spark: SparkSession, root: str, after_day: str = "
     commit time; the read filters on that partition column, so older commits
     are pruned at file listing.
     """
-    from eventide.session import run_dir
     path = run_dir(spark, "order_commits")
     chg = changes(spark, root).withColumn(
         "commit_day", F.to_date(F.timestamp_millis(F.col("source.ts_ms"))))
@@ -137,7 +141,6 @@ def incremental_changes_since(spark: SparkSession, root: str, after_day: str = "
 def upsert_log_read(spark: SparkSession, root: str) -> DataFrame:
     """Write the changes as a keyed upsert log of JSON values, then read it back: last value wins."""
     from eventide.sources.upsert_log import read_upsert_log, to_upsert_log
-    from eventide.session import run_dir
     chg = changes(spark, root)
     log = to_upsert_log(chg, key="id", value=F.when(F.col("op") != "d", F.col("after")), offset="position")
     path = run_dir(spark, "order_upsert_log")
@@ -159,3 +162,31 @@ def order_status_history(spark: SparkSession, root: str) -> DataFrame:
         "valid_to": F.lead("valid_from").over(w), "is_current": F.lead("position").over(w).isNull(),
         "version": F.sum(F.col("opens").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int")})
     return edges.where("opens").select("id", "version", "status", "valid_from", "valid_to", "is_current")
+
+
+OPEN_STATUSES = ["pending", "paid"]
+
+
+def open_order_table(signed: DataFrame) -> DataFrame:
+    """Per customer: count, amount, largest amount and oldest creation time of the open orders."""
+    from eventide.streaming.contributions import live_counts
+    live = live_counts(signed.where(F.col("status").isin(OPEN_STATUSES)), ["customer_id", "amount", "created_at"])
+    return live.groupBy("customer_id").agg(
+        F.sum("n").alias("open_orders"),
+        F.coalesce(F.sum(F.col("amount") * F.col("n")), F.lit(0)).cast("decimal(38,2)").alias("open_amount"),
+        F.max("amount").alias("largest_amount"), F.min("created_at").alias("oldest_order"))
+
+
+def customer_open_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Open orders per customer, kept current from the stream of change events."""
+    from eventide.sources.tables import stream_table
+    from eventide.streaming.contributions import contributions
+    from eventide.streaming.runner import run_available
+    base = run_dir(spark, "customer_open_orders")
+    c = stream_table(spark, root, "order_cdc").withColumns({
+        "id": F.when(F.col("op") == "d", F.col("before.id")).otherwise(F.col("after.id")),
+        "position": lsn_position(F.col("source.lsn"))}).where(F.col("id").isNotNull() & F.col("position").isNotNull())
+    image = F.when(F.col("op") != "d", F.struct(*[F.col(f"after.{f}").alias(f)
+                                                  for f in ("customer_id", "amount", "status", "created_at")]))
+    run_available(contributions(c, "id", "position", image), f"{base}/checkpoint", fmt="parquet", path=f"{base}/signed")
+    return open_order_table(spark.read.parquet(f"{base}/signed"))

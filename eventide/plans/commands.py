@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 from eventide.functions import norm_lower
 from eventide.operators.folds import pair_with_timeout, retracting_left_join, run_commands
+from eventide.session import run_dir
+from eventide.sources.sinks import write_upsert_table
 from eventide.sources.tables import read_table
 
 HOUR_US = 3_600_000_000
+#: In the order in which an order passes through them.
+ORDER_STATES = ["none", "PLACED", "PAID", "CANCELLED"]
 
 
 def commands(spark: SparkSession, root: str) -> DataFrame:
@@ -17,13 +21,26 @@ def commands(spark: SparkSession, root: str) -> DataFrame:
 
 
 def event_sourced_orders(spark: SparkSession, root: str) -> DataFrame:
-    """Order commands through an idempotent state machine; the resulting event per command."""
-    return run_commands(commands(spark, root))
+    """Order commands through an idempotent state machine; the resulting event per command.
+
+    The events are stored, and from them each order's current state as a keyed table.
+    """
+    base = run_dir(spark, "order_events")
+    events = run_commands(commands(spark, root))
+    events.write.parquet(f"{base}/events")
+    stored = spark.read.schema(events.schema).parquet(f"{base}/events")
+    write_upsert_table(current_states(stored), f"{base}/states", ["order_id"], batch_id=0)
+    return stored
+
+
+def current_states(events: DataFrame) -> DataFrame:
+    """Each order's state after all its events: states only advance, so it is the furthest one."""
+    states = F.array(*map(F.lit, ORDER_STATES))
+    return events.groupBy("order_id").agg(F.max_by("state_after", F.array_position(states, F.col("state_after"))).alias("state"))
 
 
 def place_pay_pairing(spark: SparkSession, root: str, timeout_us: int = 2 * HOUR_US) -> DataFrame:
     """One-to-one pairing of place and pay commands per order with a two-hour timeout."""
-    from eventide.session import run_dir
     c = commands(spark, root).dropDuplicates().where(F.col("command").isin("place", "pay"))
     base = run_dir(spark, "place_pay_pairs")
     # Matched pairs and timed-out commands land in separate outputs.

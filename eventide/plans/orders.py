@@ -179,15 +179,16 @@ def classify_late(df: DataFrame, delay_us: int, window_us: int, lateness_us: int
 def late_order_side_output(spark: SparkSession, root: str) -> DataFrame:
     """Split orders into accepted and too late for hourly windows with 30 minutes of allowed lateness.
 
-    Late orders are written to their own archive, apart from the accepted ones;
-    the returned rows classify every distinct order.
+    Late orders are written to their own archive, apart from the accepted ones, and
+    counted per window; the returned rows classify every distinct order.
     """
     from eventide.session import run_dir
     c = classify_late(clean_orders(spark, root), 20_000_000, HOUR_US, 30 * MIN_US).select(
         "order_id", "user_id", "amount", "event_time", "arrival_time", "window_start", "is_late")
     base = run_dir(spark, "late_orders")
-    c.write.partitionBy("is_late").parquet(base)
-    out = spark.read.parquet(base)
+    c.write.partitionBy("is_late").parquet(f"{base}/orders")
+    out = spark.read.schema(c.schema).parquet(f"{base}/orders")
+    out.where("is_late").groupBy("window_start").agg(F.count("*").alias("late_orders")).write.parquet(f"{base}/late_counts")
     return out.select("order_id", "window_start", F.col("is_late").cast("boolean").alias("is_late"))
 
 

@@ -76,8 +76,11 @@ def read_files(spark: SparkSession, path: str, fmt: str = "parquet", schema: str
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A table read as a file stream with its declared schema."""
-    return read_files(spark, table_path(root, name), "parquet", SCHEMAS[name], streaming=True,
+    """A table, one file or a folder of files, read as a file stream with its declared schema."""
+    ensure_utc(spark)
+    path = table_path(root, name)
+    # A stream takes a single file only as the match of a pattern.
+    return read_files(spark, f"{path[:-1]}[{path[-1]}]", "parquet", SCHEMAS[name], streaming=True,
                       max_files_per_trigger=max_files_per_trigger)
 
 

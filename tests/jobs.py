@@ -5,7 +5,7 @@ from __future__ import annotations
 import importlib
 
 MODULES = ["actions", "orders", "cdc", "profiles", "payments", "commands", "markets", "operations", "products",
-           "sinks", "services", "state", "texts"]
+           "sinks", "services", "state", "texts", "customers"]
 
 
 def find_job(name: str):

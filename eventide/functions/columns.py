@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 __all__ = [
     "norm_lower", "norm_upper", "epoch_us", "seconds_between", "ms_between", "lsn_position",
     "haversine_km", "json_field", "json_is_object", "decimal_sum", "hour_floor", "minute_floor",
-    "unicode_words",
+    "unicode_words", "pack_row", "unpack_row",
 ]
 
 MICROS = 1_000_000
@@ -113,3 +113,17 @@ def unicode_words(text: str | Column) -> Column:
     trimmed = F.regexp_replace(c, r"^\p{IsWhite_Space}+", "")
     parts = F.split(trimmed, r"\p{IsWhite_Space}+")
     return F.filter(parts, lambda w: F.length(w) > 0)
+
+
+# JSON keeps six digits of a second only if told so.
+_ROW_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "false"}
+
+
+def pack_row(row: Column) -> Column:
+    """A struct as text, for keyed state that holds rows of any shape; null stays null."""
+    return F.to_json(row, _ROW_JSON)
+
+
+def unpack_row(text: str | Column, schema) -> Column:
+    """The struct that `pack_row` was given."""
+    return F.from_json(F.col(text) if isinstance(text, str) else text, schema, _ROW_JSON)

@@ -7,9 +7,14 @@ keeping a sort-merge join beyond it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Spans of time into which a temporal join is cut at most.
+MOST_SPANS = 4096
+
 
 def version_intervals(versions: DataFrame, keys: list[str], version_time: str) -> DataFrame:
     """Turn a version history into validity intervals [valid_from, valid_to).
@@ -31,23 +36,44 @@ def as_of_join(facts: DataFrame, versions: DataFrame, keys: list[str] | dict[str
     `keys` maps fact columns to version columns (or lists shared names).
     Selected version columns are added under `prefix + name`; a fact with no
     version gets nulls (how="left") or is dropped (how="inner"). Versions are
-    pre-shaped into validity intervals, so the join is an equi-join on the key
-    with a range predicate and yields at most one version per fact.
+    pre-shaped into validity intervals, so the join is an equi-join with a range
+    predicate and yields at most one version per fact. Where keys have many
+    versions, time is cut into as many spans as a key has versions on average, and
+    the join runs on key and span: a fact meets a few versions only, and a hot
+    key's facts are spread over tasks. An interval is copied to the spans it
+    touches, which at most doubles the versions.
     """
     kmap = dict(keys) if isinstance(keys, dict) else {k: k for k in keys}
     vkeys = list(kmap.values())
     sel = versions.select(*vkeys, version_time, *[c for c in columns if c not in vkeys and c != version_time])
     iv = version_intervals(sel, vkeys, version_time)
     ren = {k: f"_vk{i}" for i, k in enumerate(vkeys)}
+    span, last = _time_spans(sel, vkeys, version_time)
+    until = F.when(F.col("_valid_to").isNull(), F.lit(last)).otherwise(span(F.col("_valid_to")))
+    touched = F.sequence(span(F.col("_valid_from")), until)
     iv = iv.select(*[F.col(k).alias(ren[k]) for k in vkeys], "_valid_from", "_valid_to",
-                   *[F.col(c).alias(f"_v_{c}") for c in columns])
+                   *[F.col(c).alias(f"_v_{c}") for c in columns], *[F.explode(touched).alias("_span")] * (last > 0))
     cond = [facts[fk] == iv[ren[vk]] for fk, vk in kmap.items()]
+    if last > 0:
+        cond.append(span(facts[fact_time]) == iv["_span"])
     cond += [facts[fact_time] >= iv["_valid_from"],
              iv["_valid_to"].isNull() | (facts[fact_time] < iv["_valid_to"])]
     out = facts.join(iv, cond, how)
     return out.select(*facts.columns, *[F.col(f"_v_{c}").alias(prefix + c) for c in columns])
 
 
+def _time_spans(versions: DataFrame, keys: list[str], version_time: str) -> tuple[Callable[[Column], Column], int]:
+    """The span (from 0) of a time, and the last span. The first and the last one have open ends."""
+    first, end, n, different = versions.agg(
+        F.min(F.unix_micros(version_time)), F.max(F.unix_micros(version_time)), F.count(version_time),
+        F.approx_count_distinct(F.struct(*keys))).first()
+    last = min(n // max(different, 1), MOST_SPANS) - 1
+    if last < 1:
+        return lambda t: F.lit(0), 0
+    width = (end - first) // (last + 1) + 1
+    return lambda t: F.least(F.greatest(F.floor((F.unix_micros(t) - first) / width), F.lit(0)), F.lit(last)), last
+
+
 def field_history(rows: DataFrame, key: str, ts: str, fields: list[str]) -> DataFrame:
     """Fold partial updates (null = unchanged) into full snapshots per key and time.
 

@@ -130,6 +130,17 @@ def sessions_split(df: DataFrame, key, ts: str, gap_us: int, tie: list[str] | No
     return d.drop("_blk")
 
 
+def joined_intervals(df: DataFrame, key, start: str, end: str, tie: list[str], out: str = "_session") -> DataFrame:
+    """Add a per-key number of the union of intervals that a row's [start, end] lies in.
+
+    Intervals that overlap or touch belong together, also through others: a row
+    starts a new union only if it begins after the largest end of all rows before.
+    """
+    d = prefix_split(df, key, [start, *tie], {"_reach": F.unix_micros(end)}, how="max", inclusive=False)
+    new = F.coalesce(F.unix_micros(start) > F.col("_reach"), F.lit(True)).cast("long")
+    return prefix_split(d, key, [start, *tie], {out: new}).drop("_blk", "_reach")
+
+
 def range_window_split(df: DataFrame, key, ts: str, lookback_us: int, aggs: dict[str, tuple[str, str]],
                        block_us: int = 86_400_000_000) -> DataFrame:
     """Aggregates over the frame (ts - lookback, ts] per key, peers at equal ts included.

@@ -10,7 +10,9 @@ from eventide.functions import (decimal_sum, epoch_us, json_field, json_is_objec
 from eventide.operators.aggregates import (count_min_estimate, count_min_params, count_min_sketch,
                                           distinct_sketch, exact_percentiles, merge_sketches, salted_aggregate)
 from eventide.operators.dedup import distinct_by
-from eventide.operators.scan import lag_split, next_match_split, prefix_split, segments_split, sessions_split
+from eventide.operators.joins import as_of_join, field_history
+from eventide.operators.scan import (joined_intervals, lag_split, next_match_split, prefix_split, segments_split,
+                                     sessions_split)
 from eventide.operators.windows import tumble
 from eventide.session import run_dir
 from eventide.sources.tables import SCHEMAS, ensure_utc, read_files, read_table, table_path
@@ -406,7 +408,6 @@ def periodic_purchase_report(spark: SparkSession, root: str, period_us: int = 3_
     starts = cooldown(p.select("action_id", "user_id", "event_time"), "user_id", "event_time", ["action_id"],
                       period_us, strict=False).select("user_id", F.col("event_time").alias("period_start"))
     # Each purchase belongs to the latest period start at or before it: an as-of join.
-    from eventide.operators.joins import as_of_join
     s = starts.distinct().withColumn("_ps", F.col("period_start"))
     j = as_of_join(p, s, ["user_id"], "event_time", "period_start", ["_ps"], how="inner")
     return j.groupBy("user_id", F.col("_ps").alias("period_start")).agg(
@@ -445,3 +446,59 @@ def purchase_funnel_timeouts(spark: SparkSession, root: str, within_us: int = 86
         "reached": F.when(F.col("purchase_time").isNotNull(), "purchase").when(F.col("cart_time").isNotNull(), "cart")
                     .otherwise("view"),
         "closed_at": F.coalesce("purchase_time", F.timestamp_micros(epoch_us("view_time") + F.lit(within_us)))})
+
+
+def vip_sessions(spark: SparkSession, root: str, gap_us: int = 1_800_000_000, vip_gap_us: int = 3_600_000_000) -> DataFrame:
+    """Sessions whose inactivity gap is longer for actions that the user took as a VIP."""
+    updates = read_table(spark, root, "accounts").where(F.col("segment").isNotNull())
+    history = field_history(updates, "user_id", "updated_at", ["segment"])
+    a = as_of_join(clean_actions(spark, root).select("action_id", "user_id", "event_time"), history, ["user_id"],
+                   "event_time", "updated_at", ["segment"])
+    gap = F.when(F.col("segment") == "vip", vip_gap_us).otherwise(gap_us)
+    a = a.withColumn("until", F.timestamp_micros(epoch_us("event_time") + gap))
+    return joined_intervals(a, "user_id", "event_time", "until", ["action_id"]).groupBy("user_id", "_session").agg(
+        F.min("event_time").alias("session_start"), F.max("until").alias("session_end"),
+        F.count("*").alias("actions")).drop("_session")
+
+
+def rolling_watermark_delay(spark: SparkSession, root: str, days: int = 7, accuracy: int = 16_384) -> DataFrame:
+    """Per ingest shard and day, the watermark delay that the arrival lags of the last seven days suggest.
+
+    One quantile sketch per shard and day is stored; longer periods only merge
+    these. `accuracy` is the sketch's k, here a rank error below 0.1 percent.
+    """
+    path = run_dir(spark, "lag_summaries")
+    lag = seconds_between("arrival_time", "event_time")
+    clean_actions(spark, root).groupBy("source", F.to_date("arrival_time").alias("day")).agg(
+        F.count("*").alias("actions"), F.max(lag).alias("max_lag"),
+        F.kll_sketch_agg_double(lag, accuracy).alias("lags")).write.parquet(path)
+    daily = spark.read.parquet(path)
+    covered = daily.withColumn("day", F.explode(F.sequence("day", F.date_add("day", days - 1))))
+    p99 = F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("lags", accuracy), F.lit(0.99))
+    seen = daily.select("source", "day")
+    return covered.join(seen, ["source", "day"]).groupBy("source", "day").agg(
+        F.sum("actions").alias("actions"), F.max("max_lag").alias("max_lag"), p99.alias("p99_lag")).withColumn(
+        "delay", F.col("p99_lag") * 1.5)
+
+
+def marker_closed_hours(spark: SparkSession, root: str, hour_us: int = 3_600_000_000) -> DataFrame:
+    """Hourly counts per ingest shard, closed by markers: a logout says that everything before it was sent.
+
+    Only markers move a shard's watermark. Late actions are counted apart.
+    """
+    a = clean_actions(spark, root).select("action_id", "source", "action", "event_time", "arrival_time")
+    marked = F.when(F.col("action") == "logout", epoch_us("event_time"))
+    a = prefix_split(a, "source", ["arrival_time", "action_id"], {"before": marked}, how="max", inclusive=False)
+    hour = F.floor(epoch_us("event_time") / hour_us)
+    late = F.coalesce(F.col("before") >= (hour + 1) * hour_us, F.lit(False))
+    start = lambda h: F.timestamp_micros(h * hour_us)
+    counts = a.groupBy("source", start(hour).alias("hour_start")).agg(
+        F.count_if(~late).alias("on_time"), F.count_if(late).alias("late"))
+    # A marker that lifts the watermark closes the hours that end in between.
+    earliest = a.agg(F.min(hour)).scalar()
+    first = F.coalesce(F.floor(F.col("before") / hour_us), earliest)
+    closed = a.withColumn("marked", marked).where("marked > coalesce(before, marked - 1)").withColumn(
+        "ended", F.floor(F.col("marked") / hour_us)).where(F.col("ended") > first).select(
+        "source", F.explode(F.sequence(first, F.col("ended") - 1)).alias("h"), F.col("arrival_time").alias("closed_at"))
+    return counts.join(closed.select("source", start(F.col("h")).alias("hour_start"), "closed_at"),
+                       ["source", "hour_start"], "left")

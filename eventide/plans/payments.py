@@ -11,6 +11,7 @@ from eventide.operators.joins import interval_join
 from eventide.operators.running import running_max_by
 from eventide.operators.scan import prefix_split
 from eventide.operators.windows import count_blocks
+from eventide.session import run_dir
 from eventide.sources.tables import read_table
 
 MIN_US = 60_000_000
@@ -138,3 +139,22 @@ def suspect_payment_triples(spark: SparkSession, root: str, below: int = 10, wit
     j = interval_join(pairs, side(3), {"card_1": "card_3"}, "t1", "t3", 0, within_us, upper_open=True, extra=after(3))
     return j.select(F.col("card_1").alias("card_id"), "txn_1", "txn_2", "txn_3",
                     (F.col("a1") + F.col("a2") + F.col("a3")).cast("decimal(38,2)").alias("total"))
+
+
+def fraud_cases(spark: SparkSession, root: str) -> DataFrame:
+    """One case per user with any alert: failed-login attacks, account takeovers, card tests and coordinated payments."""
+    from eventide.plans.actions import account_takeover_chains, brute_force_logins
+
+    def alerts(rows: DataFrame, kind: str, time: str) -> DataFrame:
+        return rows.select("user_id", F.lit(kind).alias("kind"), F.col(time).alias("alert_time"))
+    tests = card_testing_runs(spark, root).select(F.col("large_txn").alias("txn_id"), F.lit("card_tests").alias("kind"))
+    pairs = coordinated_fraud_pairs(spark, root).select(
+        F.explode(F.array("txn_a", "txn_b")).alias("txn_id"), F.lit("coordinated").alias("kind"))
+    paid = tests.unionByName(pairs).join(clean_payments(spark, root).select("txn_id", "user_id", "event_time"), "txn_id")
+    path = run_dir(spark, "fraud_alerts")
+    (alerts(brute_force_logins(spark, root), "brute_force", "success_time")
+     .unionByName(alerts(account_takeover_chains(spark, root), "takeovers", "purchase_time"))
+     .unionByName(paid.select("user_id", "kind", F.col("event_time").alias("alert_time"))).write.parquet(path))
+    return spark.read.parquet(path).groupBy("user_id").agg(
+        *[F.count_if(F.col("kind") == k).alias(k) for k in ("brute_force", "takeovers", "card_tests", "coordinated")],
+        F.min("alert_time").alias("first_alert"), F.max("alert_time").alias("last_alert"))

@@ -14,11 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventide.functions import pack_row, unpack_row
 from eventide.streaming.keyed import Context, KeyedFunction, keyed_process
 
-# JSON keeps six digits of a second only if told so.
-_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "false"}
-
 
 class ReplacedImages(KeyedFunction):
     """Emits the image that a change takes back and the one that it adds.
@@ -43,9 +41,9 @@ def contributions(changes: DataFrame, key: str, position: str, image: Column) ->
     """Signed images of a change stream: the columns of the struct `image` (null deletes) and sign, +1 or -1."""
     packed = changes.select(F.col(key), F.col(position).alias("position"), image.alias("image"))
     schema = packed.schema["image"].dataType
-    signed = keyed_process(packed.withColumn("image", F.to_json("image", _JSON)), key, ReplacedImages,
+    signed = keyed_process(packed.withColumn("image", pack_row(F.col("image"))), key, ReplacedImages,
                            "image string, sign int", time_mode="None")
-    return signed.select(F.from_json("image", schema, _JSON).alias("image"), "sign").select("image.*", "sign")
+    return signed.select(unpack_row("image", schema).alias("image"), "sign").select("image.*", "sign")
 
 
 def live_counts(signed: DataFrame, columns: list[str]) -> DataFrame:

@@ -213,13 +213,13 @@ class _Adapter(StatefulProcessor):
         pass
 
 
-def keyed_process(df: DataFrame, key: str, fn_cls: type[KeyedFunction], output: str | T.StructType,
+def keyed_process(df: DataFrame, key: str | list[str], fn_cls: type[KeyedFunction], output: str | T.StructType,
                   time_mode: str = "EventTime") -> DataFrame:
     """Run `fn_cls` per key over a (streaming) DataFrame; emits rows of `output`."""
     from eventide.streaming.state import ensure_rocksdb
     ensure_rocksdb(df.sparkSession)
     out_type = output if isinstance(output, T.StructType) else T._parse_datatype_string(output)
-    return df.groupBy(key).transformWithStateInPandas(
+    return df.groupBy(*([key] if isinstance(key, str) else key)).transformWithStateInPandas(
         statefulProcessor=_Adapter(fn_cls, out_type.names), outputStructType=out_type, outputMode="Append",
         timeMode=time_mode)
 

@@ -59,8 +59,9 @@ class Stream:
 
 
 class MergedTable:
-    def __init__(self, spark: SparkSession, path: str, key: str, streams: dict[str, Stream]):
-        self.spark, self.path, self.key, self.streams = spark, path, key, streams
+    def __init__(self, spark: SparkSession, path: str, key: str | list[str], streams: dict[str, Stream]):
+        self.spark, self.path, self.streams = spark, path, streams
+        self.key = [key] if isinstance(key, str) else key
 
     def write(self, stream: str, rows: DataFrame, batch_id: int) -> None:
         """Merge a batch of one stream's events into the table."""
@@ -68,7 +69,7 @@ class MergedTable:
         columns = {name: rule.value.alias(name) for name, rule in spec.columns.items()}
         if spec.event_id:
             day = F.coalesce(F.to_date(spec.event_time), F.lit("1970-01-01").cast("date"))
-            events = rows.select(F.col(self.key), F.col(spec.event_id).alias("_id"), day.alias("_day"), *columns.values())
+            events = rows.select(*self.key, F.col(spec.event_id).alias("_id"), day.alias("_day"), *columns.values())
             events = events.dropDuplicates(["_id"])
             if list_dirs(self.spark, f"{base}/events"):
                 days = [r[0] for r in events.select("_day").distinct().collect()]  # calendar days
@@ -80,8 +81,8 @@ class MergedTable:
                 return
             events = self.spark.read.parquet(f"{base}/events").where(F.col(BATCH_COL) == batch_id)
         else:
-            events = rows.select(F.col(self.key), *columns.values())
-        partial = events.groupBy(self.key).agg(*[rule.merge(n).alias(n) for n, rule in spec.columns.items()])
+            events = rows.select(*self.key, *columns.values())
+        partial = events.groupBy(*self.key).agg(*[rule.merge(n).alias(n) for n, rule in spec.columns.items()])
         self._save(partial, f"{base}/partial", batch_id)
 
     @staticmethod
@@ -104,7 +105,7 @@ class MergedTable:
         return rows.drop(BATCH_COL)
 
     def _merged(self, rows: DataFrame, columns: dict[str, Rule]) -> DataFrame:
-        return rows.groupBy(self.key).agg(*[rule.merge(n).alias(n) for n, rule in columns.items()])
+        return rows.groupBy(*self.key).agg(*[rule.merge(n).alias(n) for n, rule in columns.items()])
 
     def compact(self, stream: str, upto_batch: int) -> None:
         """Merge the partial values of batches up to `upto_batch`, which must not be written again, into one table."""
@@ -113,6 +114,12 @@ class MergedTable:
         self._merged(rows, self.streams[stream].columns).write.mode("error").parquet(f"{path}/folded-{upto_batch}")
         write_text(self.spark, f"{path}/_FOLDED", f"{upto_batch}\n{path}/folded-{upto_batch}")
 
+    def changed(self, stream: str, batch_id: int) -> DataFrame:
+        """The keys that a batch of the stream changed, for tables that are derived from this one."""
+        if not list_dirs(self.spark, f"{self.path}/{stream}/partial"):
+            return self.read().select(*self.key).limit(0)
+        return self.spark.read.parquet(f"{self.path}/{stream}/partial").where(F.col(BATCH_COL) == batch_id).select(*self.key)
+
     def read(self) -> DataFrame:
         """One row for each key that any stream has written, with the columns of all streams written so far."""
         rows, columns = None, {}
@@ -124,4 +131,4 @@ class MergedTable:
         if rows is None:
             raise FileNotFoundError(f"no stream has written to {self.path}")
         merged = self._merged(rows, columns)
-        return merged.select(self.key, *[rule.result(F.col(n)).alias(n) for n, rule in columns.items()])
+        return merged.select(*self.key, *[rule.result(F.col(n)).alias(n) for n, rule in columns.items()])

@@ -114,7 +114,9 @@ def timed_matches_stream(events: DataFrame, keys: list[str], time: str, step: Co
     first step lies in one part, later steps are copied to the part before.
     """
     part = F.floor(F.unix_micros(time) / within_us)
-    numbered = events.withWatermark(time, delay).withColumn("_step", step).where(F.col("_step").isNotNull())
+    # Asking for the time keeps the filter behind the watermark, which all events move.
+    numbered = events.withWatermark(time, delay).withColumn("_step", F.when(F.col(time).isNotNull(), step)).where(
+        F.col("_step").isNotNull())
     parted = numbered.select(
         *keys, time, F.unix_micros(time).alias("at"), (F.lit(0) if tie is None else tie).cast("long").alias("tie"),
         F.col("_step").cast("int").alias("step"), pack_row(F.struct(*events.columns)).alias("row"),

@@ -7,14 +7,17 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from eventide.operators.joins import field_history
 from eventide.plans import cdc, customers
 from eventide.session import run_dir
+from eventide.sources import sinks
 from eventide.sources.merged_table import MergedTable, Stream, largest, latest, smallest, total
-from eventide.sources.tables import SCHEMAS, read_table
+from eventide.sources.tables import read_table
 from eventide.streaming.contributions import contributions, live_counts
 from eventide.streaming.landing import land_by_arrival, landing_schema
 from eventide.streaming.runner import run_available
 from tests.compare import diff, spark_rows
+from tests.conftest import data_root
 
 
 @pytest.fixture(scope="module")
@@ -90,3 +93,16 @@ def test_open_orders_kept_over_many_batches(spark, root):
     signed = spark.read.parquet(f"{base}/signed")
     assert signed.where("sign < 0").count() > 0
     assert diff(spark_rows(cdc.open_order_table(signed)), spark_rows(cdc.customer_open_orders(spark, root))) is None
+
+
+def test_days_follow_changed_hours(spark):
+    root, base = data_root("sf0.001"), run_dir(spark, "test_rollup")
+    a, segments = read_table(spark, root, "user_actions"), field_history(
+        read_table(spark, root, "accounts"), "user_id", "updated_at", ["segment"])
+    hourly = customers.hourly_activity_table(spark, f"{base}/hourly")
+    sink = customers.segment_rollup_sink(hourly, segments, f"{base}/daily")
+    for batch_id, part in enumerate([1, 0, 2, 1]):  # the last batch repeats the first one's rows
+        sink(a.where(F.pmod("action_id", F.lit(3)) == part), batch_id)
+    found = sinks.read_upsert_table(spark, f"{base}/daily", ["day", "segment"])
+    want = customers.segment_activity_rollup(spark, root)
+    assert want.count() > 20 and diff(spark_rows(found), spark_rows(want)) is None

@@ -81,10 +81,14 @@ def secrets_in(text: str, allowed: re.Pattern) -> list[tuple[int, int, int]]:
     if "AKIA" in text:
         found += [(*m.span(), 1) for m in _ACCESS.finditer(text)]
     found += [(*m.span(), 2) for m in _HEX.finditer(text)]
-    known = sorted(found)
-    for m in _CANDIDATE.finditer(text):
+    known, near, n = sorted(found), [], 0
+    for m in _CANDIDATE.finditer(text):  # both by their begin, so one walk finds what overlaps
         at = m.start()
-        for begin, end in [*((b, e) for b, e, _ in known if b < m.end() and at < e), (m.end(), m.end())]:
+        while n < len(known) and known[n][0] < m.end():
+            near.append(known[n][:2])
+            n += 1
+        near = [span for span in near if at < span[1]]
+        for begin, end in [*near, (m.end(), m.end())]:
             if begin - at >= WINDOW and is_key(text[at:begin], allowed):
                 found.append((at, begin, 3))
             at = max(at, end)

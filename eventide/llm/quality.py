@@ -101,6 +101,11 @@ def held_out(id_column: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(f"`{id_column}`").cast("string")) % 4 == 2, F.lit(False))
 
 
+def in_share(column: str, share: float, salt: int) -> Column:
+    """True for this share of a column's values, chosen by all 64 bits of a hash: no share above 2**-64 is lost."""
+    return F.xxhash64(column, F.lit(salt)) < F.lit(min(int(share * 2**64), 2**64 - 1) - 2**63)
+
+
 def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> QualityModel | None:
     """Fit on about `sample` documents labelled good and as many of all documents, held-out ones excepted.
 
@@ -112,9 +117,7 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> QualityMo
         return None
 
     def chosen(ids: DataFrame, salt: int) -> DataFrame:
-        share = min(1.0, sample / max(1, ids.count()))
-        return ids.select("doc_id").distinct().filter(
-            F.pmod(F.xxhash64("doc_id", F.lit(salt)), F.lit(1_000_000)) < int(share * 1_000_000))
+        return ids.select("doc_id").distinct().filter(in_share("doc_id", min(1.0, sample / max(1, ids.count())), salt))
     sets = []
     for ids in (chosen(own.filter("quality = 1"), 1), chosen(docs.filter(~held_out()).filter("doc_id is not null"), 2)):
         texts = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id", "left_semi")

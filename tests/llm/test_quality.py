@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from eventide.llm.quality import GOOD, good_documents, held_out, score_quality
+from eventide.llm.quality import GOOD, good_documents, held_out, in_share, score_quality
 from eventide.sources.tables import read_table
 
 SCHEMA = "doc_id long, text string, score string, quality int"
@@ -33,3 +33,9 @@ def test_odd_texts_and_missing_labels(spark, root):
     unlabelled = spark.createDataFrame(odd, SCHEMA)
     assert good_documents(unlabelled, labels.limit(0)).count() == 10
     assert good_documents(unlabelled.limit(0), labels).collect() == []
+
+
+def test_small_shares_are_kept(spark):
+    rows = spark.range(20_000_000)
+    assert 5 <= rows.filter(in_share("id", 1e-6, 1)).count() <= 50
+    assert rows.filter(in_share("id", 1.0, 1)).count() == 20_000_000

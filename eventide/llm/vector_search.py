@@ -20,14 +20,12 @@ from eventide.sources.tables import read_table
 #: Queries that are searched together; they go to every task.
 QUERIES = 8192
 BINS = 512
-#: Products of vectors of up to 4096 components of this size fit 64-bit integers.
-LARGEST = 65_536.0
 
 
 def quantized(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """floor(256 x) of each component as integers, and which vectors have only finite ones.
+    """floor(256 x) of each component, exact in floating point, and which vectors have only finite ones.
 
-    Vectors are padded with zeros to the longest. Components beyond LARGEST are cut off there.
+    Vectors are padded with zeros to the longest.
     """
     vectors = vectors.cast(pa.list_(pa.float64()))
     length = np.asarray(pa.compute.fill_null(pa.compute.list_value_length(vectors), 0)).astype(np.int64)
@@ -37,16 +35,24 @@ def quantized(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     usable[row[~np.isfinite(flat)]] = False
     table = np.zeros((len(length), int(length.max(initial=0))))
     table[row, np.arange(len(flat)) - np.repeat(np.cumsum(length) - length, length)] = np.where(np.isfinite(flat), flat, 0)
-    return np.floor(256 * np.clip(table, -LARGEST, LARGEST)), usable
+    return np.floor(256 * table), usable
 
 
 def products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Integer inner products of all rows of a and b."""
     width = min(a.shape[1], b.shape[1])
     a, b = a[:, :width], b[:, :width]
-    if np.abs(a).max(initial=0) * np.abs(b).max(initial=0) * width < 2**53:
+    most = np.abs(a).max(initial=0) * np.abs(b).max(initial=0) * width
+    if most < 2**53:
         return (a @ b.T).astype(np.int64)  # exact in floating point
-    return a.astype(np.int64) @ b.astype(np.int64).T
+    if most < 2**62:
+        return a.astype(np.int64) @ b.astype(np.int64).T
+    return np.clip(_integers(a) @ _integers(b).T, -2**63, 2**63 - 1).astype(np.int64)
+
+
+def _integers(table: np.ndarray) -> np.ndarray:
+    """As Python's integers, of any size."""
+    return np.array([int(x) for x in table.ravel().tolist()], object).reshape(table.shape)
 
 
 def _scored(batches: Iterator[pa.RecordBatch], queries: tuple) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -69,7 +75,7 @@ def _histogram(held, low: np.ndarray, width: int) -> Callable:
         for scores, valid, _ in _scored(batches, held.value):
             above = scores >= low[:, None]
             query, candidate = np.nonzero(valid & above)
-            place = np.minimum((scores[query, candidate] - low[query]) // width, BINS)
+            place = np.minimum((scores[query, candidate] - low[query]) // width, BINS).astype(np.int64)
             counts += np.bincount(query * (BINS + 1) + place, minlength=len(counts))
         found = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(found // (BINS + 1)), pa.array(found % (BINS + 1)),
@@ -101,8 +107,9 @@ def top_k(vectors: DataFrame, queries: Column, k: int = 5, id_column: str = "vec
 
     Components x count as floor(256 x); scores are their integer inner products,
     ties go to the smaller id. Vectors that are null, empty or hold a null or
-    non-finite component take no part (others are cut off at 65,536), nor do rows without an id. Rows with one id
-    are one query, and never candidates of it. Other columns are ignored.
+    non-finite component take no part, nor do rows without an id. Rows with one id
+    are one query, and never candidates of it. Scores beyond 64 bits count as the
+    largest or smallest 64-bit integer. Other columns are ignored.
     """
     rows = vectors.filter(F.col(f"`{id_column}`").isNotNull() & F.col(f"`{vector_column}`").isNotNull())
     pair = [F.col(f"`{id_column}`").cast("long").alias("id"), F.col(f"`{vector_column}`").alias("vector")]
@@ -127,8 +134,8 @@ def _search(candidates: DataFrame, asked: pa.Table, k: int) -> DataFrame:
     held = spark.sparkContext.broadcast((ids, table))
     largest = candidates.agg(F.max(F.array_max(F.transform("vector", lambda x: F.when(
         F.abs(x) < float("inf"), F.abs(x)))))).first()[0] or 0
-    bound = int(np.abs(table).sum(1).max(initial=0)) * (int(256 * min(largest, LARGEST)) + 1) + 1
-    low = np.full(len(ids), -bound, np.int64)
+    bound = min(int(np.abs(table).sum(1).max(initial=0)) * (256 * int(largest) + 257) + 1, 2**63)
+    low = np.full(len(ids), -bound, np.int64 if bound < 2**61 else object)
     width = -(-(2 * bound + 1) // BINS)
     while len(ids):
         counts = candidates.mapInArrow(_histogram(held, low, width), "query long, bin long, n long")
@@ -136,7 +143,7 @@ def _search(candidates: DataFrame, asked: pa.Table, k: int) -> DataFrame:
         kth = (counts.groupBy("query", "bin").agg(F.sum("n").alias("n")).withColumn("above", F.sum("n").over(down))
                .filter(F.col("above") >= k).groupBy("query").agg(F.max("bin").alias("bin")).toArrow())
         # Queries with fewer than k candidates keep their lowest bin.
-        low[np.asarray(kth.column("query"))] += np.asarray(kth.column("bin")) * width
+        low[np.asarray(kth.column("query"))] += np.asarray(kth.column("bin")).astype(low.dtype) * width
         if width == 1:
             break
         width = -(-width // BINS)

@@ -25,7 +25,7 @@ def expected(rows: list, k: int) -> list:
 
 
 @pytest.mark.parametrize("block", [8192, 7])
-@pytest.mark.parametrize("size", [1.0, 3e4])
+@pytest.mark.parametrize("size", [1.0, 3e4, 7e4, 4e6])
 def test_equals_sorting_all_scores(spark, block, size):
     rng = random.Random(block)
     rows = [(i, [size * rng.choice([0.1, -0.2, 0.5, rng.random()]) for _ in range(4)], "", "", 1) for i in range(150)]

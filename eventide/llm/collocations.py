@@ -27,10 +27,10 @@ from eventide.sources.tables import read_table
 NUMBER_BITS = 21
 LEXICON = 2**NUMBER_BITS - 1
 #: Keys that a task counts at once, and that a merged range of filters counts in all.
-KEYS = 1 << 23
+KEYS = 1 << 22
 #: End a piece of text, over which no phrase reaches.
 ENDS = b".,;:!?\n\x0b\x0c\r"
-_PIECE_BYTES = 1 << 24
+_PIECE_BYTES = 1 << 22
 
 
 def _words(piece: pa.RecordBatch) -> tuple[Words, np.ndarray, np.ndarray]:

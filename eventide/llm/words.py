@@ -83,7 +83,7 @@ class Words:
         self.first = np.searchsorted(self.start, self.offsets)
         self.counts = np.diff(self.first)
 
-    def hashes(self, stretch: int = 1 << 22) -> np.ndarray:
+    def hashes(self, stretch: int = 1 << 19) -> np.ndarray:
         """A hash of each word, computed over `stretch` bytes at a time to bound memory."""
         found = np.empty(len(self.start), np.uint64)
         at = 0

@@ -7,8 +7,10 @@ how much better the target model predicts it, per word. Its own words are taken
 of the counts before, so that no document is known by heart.
 
 The counts grow with the corpus and stay distributed. Documents are dealt into
-blocks; each block gets the counts of its own n-grams alone, and its documents are
-scored together. N-grams seen once are not sent back: without that one nothing is left.
+blocks, by one shuffle of the texts that counting and scoring share. Each block packs
+its n-grams into counting quotient filters, one for each range of keys; the ranges
+are summed up, and each block gets back the counts of its own n-grams alone. N-grams
+seen once are not sent back: without that one nothing is left.
 """
 
 from __future__ import annotations
@@ -17,40 +19,32 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from eventide.llm.storage import save
+from eventide.llm.quotient_filter import KEY_BITS, pack, pack_counts, unpack, unpack_counts
 from eventide.llm.words import BLANKS, Words, mixed, pieces
 from eventide.sources.tables import read_table
 
-#: Bytes of text in a block, or a single document.
-BLOCK = 1 << 24
+#: Bytes of text in a block, about, and in the blocks whose n-grams one range of keys has.
+BLOCK, RANGE = 1 << 24, 1 << 23
 #: Most ids of trusted documents that are sent to every task; more are joined by a shuffle of the texts.
 SENT = 1_000_000
 #: Words that the corpus' word shares count for in a model, and words that a model's own shares count for after a word.
 ALONE, AFTER = 1000, 1000
 #: Stand for the n-gram of no words, whose count is that of all words, and for a text's begin.
 EMPTY, BEGIN = np.uint64(0), np.uint64(1)
+_KEY = np.uint64(2**KEY_BITS - 1)
 
 
 def bigrams(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
     """The words of texts, and hashes of each word, of the one before it and of both."""
     words = Words(texts, BLANKS, fold_case=True)
-    word = words.hashes()
+    word = words.hashes() & _KEY
     before = np.roll(word, 1)
     before[words.first[:-1][words.counts > 0]] = BEGIN
-    return words, word, before, mixed(before * np.uint64(0x9E3779B97F4A7C15) + word)
-
-
-def _deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number the blocks of a task's documents."""
-    first = TaskContext.get().partitionId() << 32
-    for number, piece in enumerate(pieces(batches, "text", BLOCK)):
-        block = pa.array(np.full(piece.num_rows, first + number))
-        yield pa.RecordBatch.from_arrays([*piece.columns, block], [*piece.schema.names, "block"])
+    return words, word, before, mixed(before * np.uint64(0x9E3779B97F4A7C15) + word) & _KEY
 
 
 def _ngrams(piece: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -64,20 +58,56 @@ def _ngrams(piece: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             np.concatenate([[known.sum(), trusted[full].sum()], np.bincount(place, np.tile(known, 2), len(key))]))
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _packed(key: np.ndarray, n: np.ndarray, target: np.ndarray, range_bits: int) -> pa.RecordBatch:
+    """Filters of sorted n-grams and their counts, a row for each range of keys."""
+    part = (key >> np.uint64(KEY_BITS - range_bits)).astype(np.int64)
+    cuts = np.flatnonzero(np.diff(part, prepend=-1, append=-1)).tolist()
+    both = list(zip(cuts, cuts[1:]))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(part[cuts[:-1]]), pa.array([pack(key[a:b], n[a:b], range_bits) for a, b in both], pa.binary()),
+         pa.array([pack_counts(target[a:b]) for a, b in both], pa.binary())], ["part", "n", "target"])
+
+
+def _unpacked(rows: pa.Table, range_bits: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    found = []
+    for part, n, target in zip(*(rows.column(c).to_pylist() for c in ("part", "n", "target"))):
+        key, n = unpack(n, range_bits, part)
+        found.append((key, n, unpack_counts(target, len(key))))
+    return found
+
+
+def _count(range_bits: int) -> Callable:
     """How often each block has each n-gram, in all and in trusted documents."""
-    for batch in batches:
-        block = np.asarray(batch.column("block"))
-        cuts = [0, *(np.flatnonzero(np.diff(block)) + 1), len(block)]
-        for begin, end in zip(cuts, cuts[1:]):
-            if begin < end:
-                found = zip(*map(_ngrams, pieces([batch.slice(begin, end - begin)], "text")))
-                key, n, target = map(np.concatenate, found)
-                key, place = np.unique(key, return_inverse=True)
-                n, target = (np.bincount(place, x, len(key)).astype(np.int64) for x in (n, target))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(key), block[begin])), pa.array(key.view(np.int64)), pa.array(n),
-                     pa.array(target)], ["block", "key", "n", "target"])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            block = np.asarray(batch.column("block"))
+            cuts = [0, *(np.flatnonzero(np.diff(block)) + 1), len(block)]
+            for begin, end in zip(cuts, cuts[1:]):
+                if begin < end:
+                    found = zip(*map(_ngrams, pieces([batch.slice(begin, end - begin)], "text")))
+                    key, n, target = map(np.concatenate, found)
+                    key, place = np.unique(key, return_inverse=True)
+                    n, target = (np.bincount(place, x, len(key)).astype(np.int64) for x in (n, target))
+                    packed = _packed(key, n, target, range_bits)
+                    yield packed.append_column("block", pa.array([block[begin]] * len(packed), pa.int64()))
+    return run
+
+
+def _sum(range_bits: int) -> Callable:
+    """All blocks' counts of one range of n-grams, for each block that has them."""
+    def run(rows: pa.Table) -> pa.Table:
+        filters = _unpacked(rows, range_bits)
+        _, place = np.unique(np.concatenate([key for key, _, _ in filters]), return_inverse=True)
+        n, target = (np.bincount(place, np.concatenate([f[k] for f in filters])).astype(np.int64) for k in (1, 2))
+        found, at = [], 0
+        for (key, _, _), block in zip(filters, rows.column("block").to_pylist()):
+            own = place[at:at + len(key)]
+            at += len(key)
+            again = n[own] > 1
+            packed = _packed(key[again], n[own][again], target[own][again], range_bits)
+            found.append(packed.append_column("block", pa.array([block] * len(packed), pa.int64())))
+        return pa.Table.from_batches(found)
+    return run
 
 
 def losses(texts: pa.Array, trusted: np.ndarray, counts: Callable[[np.ndarray], np.ndarray]) -> tuple[Words, np.ndarray]:
@@ -101,12 +131,13 @@ def losses(texts: pa.Array, trusted: np.ndarray, counts: Callable[[np.ndarray],
     return words, -np.log2((both + AFTER * (alone + ALONE * share) / (total + ALONE)) / (context + AFTER))
 
 
-def _score(texts: pa.Table, known: pa.Table) -> pa.Table:
+def _score(texts: pa.Table, known: pa.Table, range_bits: int, fields: list[str]) -> pa.Table:
     """Losses of a block's documents, from the corpus' counts of the block's n-grams."""
-    key = np.asarray(known.column("key")).astype(np.int64).view(np.uint64)
-    order = np.argsort(key)
+    none = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    key, *n = map(np.concatenate, zip(none, *_unpacked(known, range_bits)))
+    order = np.argsort(key, kind="stable")
     key = np.append(key[order], np.uint64(2**64 - 1))
-    n = np.stack([np.append(np.asarray(known.column(c))[order], 0) for c in ("n", "target")])
+    n = np.stack([np.append(x[order], 0) for x in n])
 
     def counts(wanted: np.ndarray) -> np.ndarray:
         place = np.searchsorted(key, wanted)
@@ -118,7 +149,7 @@ def _score(texts: pa.Table, known: pa.Table) -> pa.Table:
         column = lambda x: pa.array(x, pa.float64(), mask=words.counts == 0)
         found.append(pa.RecordBatch.from_arrays(
             [piece.column("row"), pa.array(words.counts, pa.int64()), column(target), column(background),
-             column(background - target)], ["row", "n_tokens", "target_loss", "background_loss", "score"]))
+             column(background - target)], ["row", *fields]))
     return pa.Table.from_batches(found)
 
 
@@ -138,13 +169,16 @@ def cross_entropy_difference(docs: DataFrame, trusted: DataFrame, keep: list[str
     packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep or docs.columns]).alias("row"),
                          F.col("doc_id").alias("id"), "text").join(marked, "id", "left").select(
         "row", "text", F.coalesce("trusted", F.lit(False)).alias("trusted"))
-    dealt = save(packed.mapInArrow(_deal, StructType([*packed.schema.fields, StructField("block", LongType())])), "blocks")
-    everywhere = Window.partitionBy("key")  # a row for each block
-    known = dealt.select("text", "trusted", "block").mapInArrow(_count, "block long, key long, n long, target long").select(
-        "block", "key", *[F.sum(c).over(everywhere).alias(c) for c in ("n", "target")]).filter("n > 1")
-    fields = StructType.fromDDL("n_tokens long, target_loss double, background_loss double, score double").fields
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks, range_bits = -(-size // BLOCK) or 1, (size // RANGE).bit_length()
+    dealt = packed.withColumn("block", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(blocks))).repartition(
+        blocks, "block")
+    columns = "part long, n binary, target binary, block long"
+    counts = dealt.sortWithinPartitions("block").mapInArrow(_count(range_bits), columns)
+    known = counts.groupBy("part").applyInArrow(_sum(range_bits), columns)
+    added = StructType.fromDDL("n_tokens long, target_loss double, background_loss double, score double")
     return dealt.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
-        _score, StructType([packed.schema["row"], *fields]))
+        lambda texts, own: _score(texts, own, range_bits, added.names), StructType([packed.schema["row"], *added.fields]))
 
 
 def document_domain_scores(spark: SparkSession, root: str) -> DataFrame:

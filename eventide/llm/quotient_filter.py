@@ -43,6 +43,18 @@ def merged(filters: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np
     return keys[new], np.add.reduceat(counts, new) if len(new) else counts
 
 
+def pack_counts(counts: np.ndarray) -> bytes:
+    """Counts in one byte each, and those from 255 on in eight more."""
+    return np.minimum(counts, 255).astype(np.uint8).tobytes() + counts[counts >= 255].astype("<i8").tobytes()
+
+
+def unpack_counts(data: bytes, n: int, at: int = 0) -> np.ndarray:
+    counts = np.frombuffer(data, np.uint8, n, at).astype(np.int64)
+    large = counts == 255
+    counts[large] = np.frombuffer(data, "<i8", int(large.sum()), at + n)
+    return counts
+
+
 def pack(keys: np.ndarray, counts: np.ndarray, known_bits: int = 0) -> bytes:
     """The filter of sorted, distinct permuted keys that agree in their `known_bits` upper bits."""
     rest = KEY_BITS - known_bits
@@ -54,23 +66,20 @@ def pack(keys: np.ndarray, counts: np.ndarray, known_bits: int = 0) -> bytes:
     ends[quotient.astype(np.int64) + np.arange(len(keys))] = 1
     width = -(-remainder_bits // 8)
     remainders = (keys & np.uint64(2**remainder_bits - 1)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width]
-    small, large = np.minimum(counts, 255).astype(np.uint8), counts[counts >= 255].astype("<i8")
-    header = np.array([len(keys), quotient_bits, len(large)], "<i8")
-    return b"".join(x.tobytes() for x in (header, np.packbits(ends), remainders.T, small, large))
+    header = np.array([len(keys), quotient_bits], "<i8")
+    return b"".join(x.tobytes() for x in (header, np.packbits(ends), remainders.T)) + pack_counts(counts)
 
 
 def unpack(data: bytes, known_bits: int = 0, upper: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """Permuted keys and counts of a filter whose keys have `upper` as their `known_bits` upper bits."""
-    n, quotient_bits, many = np.frombuffer(data, "<i8", 3).tolist()
+    n, quotient_bits = np.frombuffer(data, "<i8", 2).tolist()
     rest = KEY_BITS - known_bits
     remainder_bits = rest - quotient_bits
     width, bits = -(-remainder_bits // 8), n + 2**quotient_bits
-    at = 24 + -(-bits // 8)
-    ends = np.unpackbits(np.frombuffer(data, np.uint8, at - 24, 24), count=bits)
+    at = 16 + -(-bits // 8)
+    ends = np.unpackbits(np.frombuffer(data, np.uint8, at - 16, 16), count=bits)
     quotient = np.flatnonzero(ends) - np.arange(n)
     remainders = np.zeros((n, 8), np.uint8)
     remainders[:, :width] = np.frombuffer(data, np.uint8, n * width, at).reshape(width, n).T
-    counts = np.frombuffer(data, np.uint8, n, at + n * width).astype(np.int64)
-    counts[counts == 255] = np.frombuffer(data, "<i8", many, at + n * width + n)
     return (np.uint64(upper << rest) | (quotient.astype(np.uint64) << np.uint64(remainder_bits))
-            | remainders.view("<u8").ravel()), counts
+            | remainders.view("<u8").ravel()), unpack_counts(data, n, at + n * width)

@@ -7,10 +7,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventide.functions import lsn_position
+from eventide.functions import lsn_position, pack_row
 from eventide.operators.changelog import IMAGE_FIELDS, decode_changes, materialize, retract_aggregate, with_position
 from eventide.session import run_dir
-from eventide.sources.tables import read_table
+from eventide.sources.evolving_table import EvolvingTable
+from eventide.sources.tables import read_table, stream_table
+from eventide.streaming.contributions import contributions, live_counts
+from eventide.streaming.runner import run_available
 
 
 def _ms(ts: str) -> int:
@@ -91,31 +94,24 @@ def cdc_shard_routing(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(cur.schema).parquet(path).select("target", "id", "source_table", "status", "amount")
 
 
-def cdc_schema_evolution(spark: SparkSession, root: str, cutover: str = "2025-03-17 00:00:00") -> DataFrame:
-    """Replica kept running when the source gains a column: older changes lack coupon.
+def cdc_schema_evolution(spark: SparkSession, root: str) -> DataFrame:
+    """Replica kept running when the source gains a column: the coupon becomes a column when it first appears."""
+    base = run_dir(spark, "evolving_orders")
+    c = keyed_changes(stream_table(spark, root, "order_cdc"))
+    image = F.when(F.col("op") != "d", F.struct("after.status", "after.amount", "after.coupon"))
+    table = EvolvingTable(spark, f"{base}/orders", "status STRING, amount DECIMAL(10,2)")
+    run_available(c.select("id", "position", "op", pack_row(image).alias("record")), f"{base}/checkpoint", table.sink("record"))
+    rows = table.read("id BIGINT, position BIGINT, op STRING")
+    if "coupon" not in rows.columns:
+        rows = rows.withColumn("coupon", F.lit(None).cast("string"))
+    return materialize(rows, ["id"], "position", value=F.struct("status", "amount", "coupon"))
 
-    The older part is read without the coupon field; the sink evolves by adding
-    it as a nullable column, so older rows get the default (null).
-    """
-    from eventide.operators.schema import evolve
-    raw = read_table(spark, root, "order_cdc")
-    old_fields = [f for f in IMAGE_FIELDS if f != "coupon"]
-    cut = _ms(cutover)
-    old = raw.where(F.col("source.ts_ms") < cut).select(
-        F.struct(*[F.col(f"before.{f}").alias(f) for f in old_fields]).alias("before"),
-        F.struct(*[F.col(f"after.{f}").alias(f) for f in old_fields]).alias("after"), "source", "op", "ts_ms")
-    new = raw.where(F.col("source.ts_ms") >= cut)
-    old_rows = _flat(with_position(old))
-    new_rows = _flat(with_position(new))
-    merged = evolve(old_rows, new_rows, behavior="evolve")
-    cur = materialize(merged, ["id"], "position", value=F.struct("status", "amount", "coupon"))
-    return cur.select("id", "status", "amount", "coupon")
-
-
-def _flat(chg: DataFrame) -> DataFrame:
-    img = [f.name for f in chg.schema["after"].dataType.fields if f.name != "id"]
-    return chg.where(F.col("id").isNotNull()).select("id", "position", "op",
-                                                     *[F.col(f"after.{f}").alias(f) for f in img])
+
+def keyed_changes(stream: DataFrame) -> DataFrame:
+    """Change events of a stream with their key and log position; events without either are left out."""
+    return stream.withColumns({
+        "id": F.when(F.col("op") == "d", F.col("before.id")).otherwise(F.col("after.id")),
+        "position": lsn_position(F.col("source.lsn"))}).where(F.col("id").isNotNull() & F.col("position").isNotNull())
 
 
 def incremental_changes_since(spark: SparkSession, root: str, after_day: str = "2025-03-23") -> DataFrame:
@@ -169,7 +165,6 @@ OPEN_STATUSES = ["pending", "paid"]
 
 def open_order_table(signed: DataFrame) -> DataFrame:
     """Per customer: count, amount, largest amount and oldest creation time of the open orders."""
-    from eventide.streaming.contributions import live_counts
     live = live_counts(signed.where(F.col("status").isin(OPEN_STATUSES)), ["customer_id", "amount", "created_at"])
     return live.groupBy("customer_id").agg(
         F.sum("n").alias("open_orders"),
@@ -179,13 +174,8 @@ def open_order_table(signed: DataFrame) -> DataFrame:
 
 def customer_open_orders(spark: SparkSession, root: str) -> DataFrame:
     """Open orders per customer, kept current from the stream of change events."""
-    from eventide.sources.tables import stream_table
-    from eventide.streaming.contributions import contributions
-    from eventide.streaming.runner import run_available
     base = run_dir(spark, "customer_open_orders")
-    c = stream_table(spark, root, "order_cdc").withColumns({
-        "id": F.when(F.col("op") == "d", F.col("before.id")).otherwise(F.col("after.id")),
-        "position": lsn_position(F.col("source.lsn"))}).where(F.col("id").isNotNull() & F.col("position").isNotNull())
+    c = keyed_changes(stream_table(spark, root, "order_cdc"))
     image = F.when(F.col("op") != "d", F.struct(*[F.col(f"after.{f}").alias(f)
                                                   for f in ("customer_id", "amount", "status", "created_at")]))
     run_available(contributions(c, "id", "position", image), f"{base}/checkpoint", fmt="parquet", path=f"{base}/signed")

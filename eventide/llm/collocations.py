@@ -125,7 +125,10 @@ def _rare_phrases(name: str) -> Callable:
 
 
 def _lexicon(frequent: DataFrame, most: int) -> np.ndarray:
-    """Hash, count and language of the most frequent words, at most `most`, by hash; similarly frequent ones are in or out together."""
+    """Hash, count and language of the most frequent words, at most `most`, by hash.
+
+    Similarly frequent words are in or out together.
+    """
     size = F.floor(F.log2("n") * 16)
     least, held = None, 0
     for row in frequent.groupBy(size.alias("size")).count().orderBy(F.desc("size")).collect():  # at most 16 * 64 rows
@@ -193,8 +196,8 @@ def collocations(docs: DataFrame, top: int = 2000, least: int = 10, text_column:
 
     def part(a: str, b: str, name: str) -> DataFrame:
         return pairs.select(F.col("w1").alias(a), F.col("w2").alias(b), F.col("a").alias(name))
-    within = (triples.select("a", F.explode(F.array(F.struct("w1", "w2"), F.struct(F.col("w2").alias("w1"), F.col("w3").alias("w2"))))
-                             .alias("pair")).groupBy("pair.w1", "pair.w2").agg(F.max("a").alias("longer")))
+    inner = F.array(F.struct("w1", "w2"), F.struct(F.col("w2").alias("w1"), F.col("w3").alias("w2")))
+    within = (triples.select("a", F.explode(inner).alias("pair")).groupBy("pair.w1", "pair.w2").agg(F.max("a").alias("longer")))
     own = (pairs.join(within, ["w1", "w2"], "left").filter("coalesce(2 * longer < a, true)")
            .withColumns({"l": F.col("n1"), "r": F.col("n2")}).withColumn("score", _score(F.col("a"), F.col("l"), F.col("r"))))
     cuts = triples.join(part("w1", "w2", "front"), ["w1", "w2"]).join(part("w2", "w3", "back"), ["w2", "w3"])

@@ -6,10 +6,12 @@ only as its truncated logarithm. Registers of a union are the maxima of both
 sides' registers, and equal registers are likelier the more two sets share.
 
 1. Equal sets are reduced to one representative by grouping.
-2. Bands of registers put similar sets into common buckets. A joint likelihood
-   estimate from the registers of two members tells whether they may be linked;
+2. Bands of finely spaced registers put similar sets into common buckets, so
+   finely that unrelated sets hardly ever share one. A joint likelihood estimate
+   from the coarser registers of two members tells whether they may be linked;
    such members are connected into clusters.
 3. Inside the clusters, links are confirmed on the full shingle sets.
+4. Components are found among representatives; copies then take over theirs.
 
 Clusters larger than a block are split over many tasks, see `_exact_links`.
 """
@@ -30,7 +32,9 @@ from eventide.llm.words import Spans, Words, distinct, pieces
 from eventide.sources.tables import read_table
 
 BANDS, ROWS = 20, 3
-BASE, RATE = 1.1, 20.0
+#: Registers are spaced by the powers of FINE where they name buckets, and by every STEP-th power where they are compared.
+FINE, STEP, RATE = 1.001, 96, 20.0
+BASE = FINE ** STEP
 #: Estimated similarity from which documents of a bucket go into one cluster. It lies more than four
 #: standard errors below the similarity of linked documents.
 NEAR = 0.5
@@ -50,13 +54,18 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def registers(values: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """SetSketch registers of consecutive non-empty sets, a row for each."""
+    """Finely spaced SetSketch registers of consecutive non-empty sets, a row for each."""
     low, high = values.astype(np.uint32), (values >> np.uint64(32)).astype(np.uint32)
     least = np.empty((len(first), BANDS * ROWS), np.uint32)
     for k in range(BANDS * ROWS):
         least[:, k] = np.minimum.reduceat(low * _FACTORS[0, k] + high * _FACTORS[1, k], first)
     exponential = -np.log1p(-(least + 0.5) / 2**32) / RATE
-    return np.clip(np.floor(1 - np.log(exponential) / np.log(BASE)), 0, 255).astype(np.uint8)
+    return np.clip(np.floor(1 - np.log(exponential) / np.log(FINE)), 0, 65535).astype(np.uint16)
+
+
+def coarse(fine: np.ndarray) -> np.ndarray:
+    """The same registers spaced by BASE, a byte each."""
+    return np.minimum(fine // STEP, 255).astype(np.uint8)
 
 
 def similarity(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> np.ndarray:
@@ -79,14 +88,17 @@ def _sketches(width: int):
             full = np.flatnonzero(n)
             one, two = np.zeros(len(n), np.uint64), np.zeros(len(n), np.uint64)
             packed: list = [None] * len(n)
+            bands: list = [None] * len(n)
             if len(full):
                 one[full] = np.add.reduceat(values * values, first[:-1][full])
                 two[full] = np.add.reduceat(values ^ (values >> np.uint64(29)), first[:-1][full])
-                for i, r in zip(full, registers(values, first[:-1][full])):
-                    packed[i] = r.tobytes()
+                fine = registers(values, first[:-1][full])
+                for i, banded, compared in zip(full, fine, coarse(fine)):
+                    bands[i], packed[i] = banded.tobytes(), compared.tobytes()
             yield pa.RecordBatch.from_arrays(
                 [piece.column("id"), pa.array(n, pa.int64()), pa.array(one.view(np.int64)), pa.array(two.view(np.int64)),
-                 pa.array(packed, pa.binary())], ["id", "n", "one", "two", "registers"])
+                 pa.array(packed, pa.binary()), pa.array(bands, pa.binary())],
+                ["id", "n", "one", "two", "registers", "bands"])
     return run
 
 
@@ -272,15 +284,14 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     component. Other columns are ignored, whatever their names.
     """
     rows = docs.select(F.col(f"`{id_column}`").cast("long").alias("id"), F.col(f"`{text_column}`").alias("text"))
-    sketches = save(rows.mapInArrow(_sketches(width), "id long, n long, one long, two long, registers binary"),
-                    "sketches")
-    full = sketches.filter("n > 0 and id is not null")
+    sketches = save(rows.mapInArrow(
+        _sketches(width), "id long, n long, one long, two long, registers binary, bands binary"), "sketches")
     same = ["n", "one", "two"]
-    sets = save(full.groupBy(*same).agg(F.min("id").alias("set_id"), F.first("registers").alias("registers")), "sets")
-    copies = full.select("id", *same).join(sets.select("set_id", *same), same).filter("id <> set_id")
-    banded = (sets.select(F.col("set_id").alias("id"), "n", "registers",
+    sets = save(sketches.filter("n > 0 and id is not null").groupBy(*same).agg(
+        F.min("id").alias("set_id"), F.first("registers").alias("registers"), F.first("bands").alias("bands")), "sets")
+    banded = (sets.select(F.col("set_id").alias("id"), "n", "registers", "bands",
                           F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("band"))
-              .withColumn("bucket", F.xxhash64("band", F.substr("registers", F.col("band") * ROWS + 1, F.lit(ROWS))))
+              .withColumn("bucket", F.xxhash64("band", F.substr("bands", F.col("band") * 2 * ROWS + 1, F.lit(2 * ROWS))))
               .select("bucket", "id", "n", "registers"))
     similar = banded.repartition("bucket").sortWithinPartitions("bucket", "id").mapInArrow(_link_buckets,
                                                                                           "a long, b long")
@@ -292,11 +303,25 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     members = save(rows.hint("merge").join(clusters.join(sizes, "cluster"), "id")
                    .mapInArrow(_members(width), "cluster long, id long, blocks long, shingles binary"), "members")
     links = _exact_links(members, percent, block, block_shingles)
-    found = connected_components(links.unionByName(copies.select(F.col("id").alias("a"), F.col("set_id").alias("b"))))
-    return (sketches.select("id", "n").join(found, "id", "left")
-            .select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"),
-                    F.coalesce("component", "id").alias("component_id"),
-                    F.coalesce(F.coalesce("component", "id") == F.col("id"), F.lit(True)).alias("kept")))
+    own, shared = _own_sets(sketches, sets.select("set_id", *same), same)
+    found = connected_components(links.unionByName(shared)).withColumnRenamed("id", "set_id")
+    component = F.coalesce("component", "set_id", "id")
+    return own.join(found, "set_id", "left").select(
+        F.col("id").alias(id_column), F.col("n").alias("n_shingles"), component.alias("component_id"),
+        F.coalesce(component == F.col("id"), F.lit(True)).alias("kept"))
+
+
+def _own_sets(sketches: DataFrame, sets: DataFrame, same: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Each row's representative (id, n, set_id), and links (a, b) between those that rows of one id have."""
+    own = save(sketches.select("id", *same).join(sets, same, "left")
+               .select("id", "n", F.when(F.col("id").isNotNull(), F.col("set_id")).alias("set_id")), "own_sets")
+    several = save(own.groupBy("id").agg(F.min("set_id").alias("least"), F.max("set_id").alias("most"),
+                                         (F.count("set_id") < F.count("*")).alias("blank"))
+                   .filter("least < most or least is not null and blank").select("id", "least"), "repeated_ids")
+    shared = own.join(several, "id").select(F.col("set_id").alias("a"), F.col("least").alias("b")).filter("a <> b")
+    if several.isEmpty():
+        return own, shared
+    return own.join(several, "id", "left").select("id", "n", F.coalesce("set_id", "least").alias("set_id")), shared
 
 
 def _members(width: int):

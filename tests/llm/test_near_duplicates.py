@@ -5,9 +5,11 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
-from eventide.llm.near_duplicates import _block_counts, _in_turn, keep_one_of_each_group, near_duplicates
+from eventide.llm.near_duplicates import (BANDS, ROWS, _block_counts, _in_turn, coarse, keep_one_of_each_group,
+                                          near_duplicates, registers, similarity)
 
 SCHEMA = "doc_id long, text string, n string, id string, component long"
 
@@ -92,3 +94,27 @@ def test_components_of_clusters_split_by_shingles(spark):
     rows = varied_copies(3, 6, 20)
     found = near_duplicates(spark.createDataFrame(rows, SCHEMA), block_shingles=300).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == expected(rows)
+
+
+def test_unrelated_sets_hardly_share_buckets():
+    sizes = np.random.default_rng(1).integers(50, 400, 5000)
+    values = np.random.default_rng(2).integers(0, 2**64, sizes.sum(), dtype=np.uint64)
+    fine = registers(values, np.cumsum(sizes) - sizes).reshape(-1, BANDS, ROWS)
+    shared = sum(len(fine) - len(np.unique(fine[:, band], axis=0)) for band in range(BANDS))
+    assert shared <= 5  # of 100,000
+
+
+def test_estimates_are_close_for_sets_of_unequal_size():
+    values = np.random.default_rng(3).integers(0, 2**64, 200 * 1000, dtype=np.uint64).reshape(200, 1000)
+    whole = coarse(registers(values.ravel(), np.arange(200) * 1000))
+    part = coarse(registers(values[:, :800].ravel(), np.arange(200) * 800))
+    found = similarity(whole, part, np.full(200, 1000.0), np.full(200, 800.0))
+    assert abs(found.mean() - 0.8) < 0.02 and found.min() > 0.6
+
+
+def test_rows_of_one_id_connect_their_texts(spark):
+    texts = {1: "a b c d e f", 2: "g h i j k l", 3: "m n o p q r"}
+    rows = [(1, texts[1]), (2, texts[2]), (5, texts[1]), (5, texts[2]), (5, ""), (6, texts[3]), (4, texts[3]), (6, None)]
+    docs = spark.createDataFrame([(i, t, "", "", 1) for i, t in rows], SCHEMA)
+    found = sorted((r.doc_id, r.n_shingles, r.component_id) for r in near_duplicates(docs).collect())
+    assert found == [(1, 2, 1), (2, 2, 1), (4, 2, 4), (5, 0, 1), (5, 2, 1), (5, 2, 1), (6, 0, 4), (6, 2, 4)]

@@ -9,11 +9,17 @@ period lies in a difference cover: for any two places there is a shift below the
 period that brings both to cover positions, so each repeated window contains an
 anchor that is repeated too. Only windows around repeated anchors are then
 hashed in full and counted.
+
+Hash values are counted in parts of bounded size. Large corpora have many parts,
+so values are dealt to areas first and within each area to its parts; the work
+for a piece of text then hardly grows with the corpus.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +33,8 @@ from eventide.sources.tables import read_table
 COVER, PERIOD = (0, 1, 4, 14, 16), 21
 #: Bytes of text for each group of hash values that is counted in one task.
 GROUP_BYTES = 64_000_000
+#: Most parts that values are dealt to directly.
+FAN = 512
 
 _DEALT = "part int, keys binary, counts binary, places binary, values binary, seen binary"
 
@@ -40,32 +48,60 @@ def _deal(values: np.ndarray, rows: np.ndarray, places: np.ndarray, keys: np.nda
     value as common as a third of all texts brings each part a single entry a piece.
     `short` values keep half of their bits, enough to choose what is compared in full.
     """
-    kept = (lambda x: (x >> np.uint64(32)).astype(np.uint32)) if short else (lambda x: x)
     distinct, back, count = np.unique(values, return_inverse=True, return_counts=True)
-    twice = count > 1
-    known = twice[back]
+    known = (count > 1)[back]
     part = (values % np.uint64(parts)).astype(np.int64)
     part[known] = int(keys[0]) % parts
+    seen = distinct[count > 1]
+    return _pack(part, known, values, rows, places, keys, seen, (seen % np.uint64(parts)).astype(np.int64), short)
+
+
+def _pack(part: np.ndarray, known: np.ndarray, values: np.ndarray, rows: np.ndarray, places: np.ndarray,
+          keys: np.ndarray, seen: np.ndarray, seen_part: np.ndarray, short: bool) -> Iterator[dict]:
+    """One row for each part's values to count, and one for its occurrences known to be repeated.
+
+    `rows` ascend, so each part's do too.
+    """
+    kept = (lambda x: (x >> np.uint64(32)).astype(np.uint32)) if short else (lambda x: x)
     order = np.lexsort((known, part))
-    seen = distinct[twice]
-    seen_part = (seen % np.uint64(parts)).astype(np.int64)
     seen = seen[np.argsort(seen_part, kind="stable")]
-    ends = np.searchsorted(part[order], np.arange(parts + 1))
-    seen_ends = np.searchsorted(np.sort(seen_part), np.arange(parts + 1))
-    for p in range(parts):
-        own = order[ends[p]:ends[p + 1]]
-        new = seen[seen_ends[p]:seen_ends[p + 1]]
+    used = np.union1d(part, seen_part)
+    ends = np.searchsorted(part[order], np.r_[used, used[-1:] + 1])
+    seen_ends = np.searchsorted(np.sort(seen_part), np.r_[used, used[-1:] + 1])
+    for i, p in enumerate(used):
+        own = order[ends[i]:ends[i + 1]]
+        new = seen[seen_ends[i]:seen_ends[i + 1]]
         first_known = int(np.searchsorted(known[own], True))
         for some, counted in ((own[:first_known], True), (own[first_known:], False)):
             if len(some) or (counted and len(new)):
-                some = some[np.argsort(rows[some], kind="stable")]
                 row, n = np.unique(rows[some], return_counts=True)
-                yield {"part": p, "keys": keys[row].tobytes(), "counts": n.astype(np.int32).tobytes(),
+                yield {"part": int(p), "keys": keys[row].tobytes(), "counts": n.astype(np.int32).tobytes(),
                        "places": places[some].astype(np.int32).tobytes(),
                        "values": kept(values[some]).tobytes() if counted else None,
                        "seen": kept(new).tobytes() if counted else None}
 
 
+def _deal_again(areas: int, parts: int, short: bool):
+    """Deals what lies in each area, sorted by area, to the area's parts."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            area = np.asarray(batch.column("part")).astype(np.int64)
+            for begin, end in pairwise(np.r_[0, np.flatnonzero(np.diff(area)) + 1, len(area)] if len(area) else []):
+                columns = {c: batch.column(c).slice(begin, end - begin).to_pylist() for c in _PACKED.names[1:]}
+                read = lambda c, kind: np.frombuffer(b"".join(x or b"" for x in columns[c]), kind)
+                keys, counts, seen = read("keys", np.int64), read("counts", np.int32), read("seen", np.uint64)
+                known = np.repeat([v is None for v in columns["values"]], [len(p) // 4 for p in columns["places"]])
+                values = np.zeros(len(known), np.uint64)
+                values[~known] = read("values", np.uint64)
+                within = lambda x: (x // np.uint64(areas) % np.uint64(parts)).astype(np.int64) + area[begin] * parts
+                part = within(values)
+                part[known] = area[begin] * parts + int(keys[0] if len(keys) else 0) % parts
+                yield pa.RecordBatch.from_pylist(
+                    list(_pack(part, known, values, np.repeat(np.arange(len(keys)), counts), read("places", np.int32),
+                               keys, seen, within(seen), short)), _PACKED)
+    return run
+
+
 def _repeated(table: pa.Table, kind: type) -> pa.Table:
     """Places of a part's values that occur more than once, for each document key."""
     columns = {c: table.column(c).to_pylist() for c in ("keys", "counts", "places", "values", "seen")}
@@ -103,7 +139,7 @@ def _within(starts: np.ndarray, width: int, size: int) -> np.ndarray:
     return np.cumsum(steps)[:size] > 0
 
 
-def _anchors(window: int, parts: int):
+def _anchors(window: int, parts: int, last: bool):
     short = window - PERIOD + 1
     cover = np.isin(np.arange(PERIOD), COVER)
 
@@ -117,7 +153,7 @@ def _anchors(window: int, parts: int):
                 begin, end, row, place = (x[kept] for x in (begin, end, row, place))
                 yield pa.RecordBatch.from_pylist(
                     list(_deal(Spans(words.hashes()).hash(begin, end), row, place,
-                               np.asarray(piece.column("key")), parts, short=True)), _PACKED)
+                               np.asarray(piece.column("key")), parts, short=last)), _PACKED)
     return run
 
 
@@ -167,7 +203,7 @@ def _cut(window: int):
 
 
 def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                             window: int = 35) -> DataFrame:
+                             window: int = 35, group_bytes: int = GROUP_BYTES, fan: int = FAN) -> DataFrame:
     """Documents without the words of repeated windows.
 
     Words are stretches without blanks. Returns id_column, n_words, n_removed and
@@ -181,15 +217,21 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
         raise ValueError(f"a window needs more than {PERIOD} words")
     rows = docs.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{text_column}`").alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = max(16, -(-size // GROUP_BYTES))
+    parts = max(16, -(-size // group_bytes))
+    areas, within = (parts, 1) if parts <= fan else (math.isqrt(parts - 1) + 1,) * 2
     keyed = rows.withColumn("key", F.xxhash64("id", "text"))
 
     def places(packed: DataFrame, kind: type) -> DataFrame:
-        return (packed.groupBy("part").applyInArrow(lambda table: _repeated(table, kind), "key long, places binary")
+        if within > 1:
+            share = F.pmod(F.xxhash64("keys", "places"), F.lit(within))
+            packed = (packed.repartition(areas * within, "part", share).sortWithinPartitions("part")
+                      .mapInArrow(_deal_again(areas, within, kind is np.uint32), _DEALT))
+        return (packed.repartition(areas * within, "part").groupBy("part")
+                .applyInArrow(lambda table: _repeated(table, kind), "key long, places binary")
                 .groupBy("key").agg(F.collect_set("places").alias("places")))
 
-    anchors = places(keyed.select("key", "text").mapInArrow(_anchors(window, parts), _DEALT), np.uint32)
-    starts = places(keyed.select("key", "text").join(anchors, "key").mapInArrow(_windows(window, parts), _DEALT),
+    anchors = places(keyed.select("key", "text").mapInArrow(_anchors(window, areas, within == 1), _DEALT), np.uint32)
+    starts = places(keyed.select("key", "text").join(anchors, "key").mapInArrow(_windows(window, areas), _DEALT),
                     np.uint64)
     kind = rows.schema["id"].dataType.simpleString()
     return (keyed.join(starts, "key", "left")

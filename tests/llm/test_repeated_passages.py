@@ -6,6 +6,8 @@ import random
 import re
 from collections import Counter
 
+import pytest
+
 from eventide.llm.repeated_passages import COVER, PERIOD, remove_repeated_passages
 
 SCHEMA = "doc_id long, text string, key string, places string"
@@ -25,7 +27,8 @@ def test_cover_has_every_difference():
     assert {(a - b) % PERIOD for a in COVER for b in COVER} == set(range(PERIOD))
 
 
-def test_removed_words_equal_a_full_count(spark):
+@pytest.mark.parametrize("limits", [{}, {"group_bytes": 5000, "fan": 8}])
+def test_removed_words_equal_a_full_count(spark, limits):
     rng = random.Random(4)
     word = lambda: rng.choice(["é", "The", "the", "x", "yy", "zzz"]) + str(rng.randrange(40))
     shared = [[word() for _ in range(n)] for n in (34, 35, 36, 57, 300)]
@@ -40,7 +43,7 @@ def test_removed_words_equal_a_full_count(spark):
     rows += [(None, None, None, None), (900, "", "", ""), (901, " \n", "", ""), (902, "a " * 20000, "", ""),
              (903, " ".join(f"w{k}" for k in range(40)), "", ""), (903, " ".join(f"w{k}" for k in range(40)), "", ""),
              (904, "b " * 35, "", ""), (905, "c " * 36, "", "")]
-    found = remove_repeated_passages(spark.createDataFrame(rows, SCHEMA).repartition(4)).collect()
+    found = remove_repeated_passages(spark.createDataFrame(rows, SCHEMA).repartition(4), **limits).collect()
     assert sorted(map(tuple, found), key=str) == expected(rows)
 
 

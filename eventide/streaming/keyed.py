@@ -11,149 +11,107 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 
 class _Value:
-    """Value state cached for one key's batch: one read, at most one write."""
+    """Value state of one key; None if there is none."""
 
-    def __init__(self, state):
-        self.state, self.loaded, self.v, self.dirty, self.cleared = state, False, None, False, False
-
-    def _load(self):
-        if not self.loaded:
-            self.v = self.state.get() if self.state.exists() else None
-            self.loaded = True
+    def __init__(self, held=None):
+        self.v = None if held is None else tuple(held)
 
     def exists(self):
-        self._load()
         return self.v is not None
 
     def get(self):
-        self._load()
         return self.v
 
     def update(self, v):
-        self.v, self.loaded, self.dirty, self.cleared = tuple(v), True, True, False
+        self.v = tuple(v)
 
     def clear(self):
-        self.v, self.loaded, self.dirty, self.cleared = None, True, False, True
+        self.v = None
+
+    def packed(self):
+        return self.v
 
-    def flush(self):
-        if self.cleared:
-            self.state.clear()
-        elif self.dirty:
-            self.state.update(self.v)
 
+class _List:
+    def __init__(self, held=None):
+        self.v = [tuple(x) for x in held or ()]
 
-class _List(_Value):
-    def _load(self):
-        if not self.loaded:
-            self.v = list(self.state.get()) if self.state.exists() else []
-            self.loaded = True
+    def exists(self):
+        return bool(self.v)
 
     def get(self):
-        self._load()
         return list(self.v)
 
     def put(self, items):
-        self.v, self.loaded, self.dirty, self.cleared = list(items), True, True, False
+        self.v = [tuple(x) for x in items]
 
     def clear(self):
-        self.v, self.loaded, self.dirty, self.cleared = [], True, False, True
+        self.v = []
 
-    def flush(self):
-        if self.cleared and not self.v:
-            self.state.clear()
-        elif self.dirty:
-            self.state.put(self.v) if self.v else self.state.clear()
+    def packed(self):
+        return self.v or None
 
 
 class _Map:
-    def __init__(self, state):
-        self.state, self.d, self.dirty, self.removed, self.cleared = state, None, set(), set(), False
-
-    def _load(self):
-        if self.d is None:
-            self.d = {tuple(k): tuple(v) for k, v in self.state.iterator()} if self.state.exists() else {}
+    def __init__(self, held=None):
+        self.d = {tuple(k): tuple(v) for k, v in held or ()}
 
     def containsKey(self, k):
-        self._load()
         return tuple(k) in self.d
 
     def getValue(self, k):
-        self._load()
         return self.d.get(tuple(k))
 
     def updateValue(self, k, v):
-        self._load()
         self.d[tuple(k)] = tuple(v)
-        self.dirty.add(tuple(k))
-        self.removed.discard(tuple(k))
 
     def iterator(self):
-        self._load()
         return iter(list(self.d.items()))
 
     def clear(self):
-        self.d, self.dirty, self.removed, self.cleared = {}, set(), set(), True
+        self.d = {}
+
+    def packed(self):
+        return list(self.d.items()) or None
 
-    def flush(self):
-        if self.cleared:
-            self.state.clear()
-        for k in self.dirty:
-            self.state.updateValue(k, self.d[k])
+
+_KINDS = {"value": _Value, "list": _List, "map": _Map}
 
 
 class Context:
-    """State and timer access handed to a KeyedFunction.
+    """State and timers of one key, handed to a KeyedFunction.
 
-    State is read at most once and written at most once per key and batch, and
-    timer changes are applied as a difference at the end, so a key's rows cost a
-    few state-store calls per batch rather than several per row.
+    Everything is read from the store once and written back once per batch.
     """
 
-    def __init__(self, handle: StatefulProcessorHandle, states: dict):
-        self.handle, self.raw, self.watermark_ms = handle, states, None
-        self._begin()
-
-    def _begin(self):
-        self.cache, self._timers, self._timers0 = {}, None, None
+    def __init__(self, states: dict, held: tuple | None, watermark_ms: int):
+        *values, timers = held or [None] * (len(states) + 1)
+        self.states = {name: _KINDS[spec[0]](v) for (name, spec), v in zip(states.items(), values)}
+        self._timers, self.watermark_ms = set(timers or ()), watermark_ms
 
     def value(self, name):
-        if name not in self.cache:
-            st, kind = self.raw[name]
-            self.cache[name] = {"value": _Value, "list": _List, "map": _Map}[kind](st)
-        return self.cache[name]
-
-    def _load_timers(self):
-        if self._timers is None:
-            self._timers0 = set(int(t) for t in self.handle.listTimers())
-            self._timers = set(self._timers0)
+        return self.states[name]
 
     def register_timer(self, ts_ms: int) -> None:
-        self._load_timers()
         self._timers.add(int(ts_ms))
 
     def delete_timer(self, ts_ms: int) -> None:
-        self._load_timers()
         self._timers.discard(int(ts_ms))
 
     def timers(self) -> list[int]:
-        self._load_timers()
         return sorted(self._timers)
 
-    def flush(self) -> None:
-        for c in self.cache.values():
-            c.flush()
-        if self._timers is not None:
-            for t in self._timers0 - self._timers:
-                self.handle.deleteTimer(t)
-            for t in self._timers - self._timers0:
-                self.handle.registerTimer(t)
-        self._begin()
+    def packed(self) -> tuple | None:
+        """All that is kept of the key, or None if nothing is."""
+        row = (*(s.packed() for s in self.states.values()), self.timers() or None)
+        return None if all(x is None for x in row) else row
 
 
 class KeyedFunction:
@@ -170,57 +128,127 @@ class KeyedFunction:
         return ()
 
 
+def _bucket_type(keys: T.StructType, states: dict) -> T.StructType:
+    """The type of a bucket's state: the time of its timer, and of each key its states and timers."""
+    def of(kind, schema, value=None):
+        if kind == "map":
+            schema = T.StructType([T.StructField("key", schema), T.StructField("value", value)])
+        return schema if kind == "value" else T.ArrayType(schema)
+    held = T.StructType([*(T.StructField(name, of(*spec)) for name, spec in states.items()),
+                         T.StructField("timers", T.ArrayType(T.LongType()))])
+    entry = T.StructType([T.StructField("key", keys), T.StructField("held", held)])
+    return T.StructType([T.StructField("wake", T.LongType()), T.StructField("keys", T.ArrayType(entry))])
+
+
 class _Adapter(StatefulProcessor):
-    def __init__(self, fn_cls, output_names):
-        self.fn_cls, self.names = fn_cls, output_names
+    """Runs a KeyedFunction for all keys of a bucket in one call.
+
+    A bucket's state is read and written as a whole. It has one timer, at the
+    earliest time that any of its keys waits for.
+    """
+
+    CHUNK = 10_000
+
+    def __init__(self, fn_cls, output_names, keys):
+        self.fn_cls, self.names, self.keys = fn_cls, output_names, keys
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.fn = self.fn_cls()
-        states = {}
-        for name, spec in self.fn.states.items():
-            kind = spec[0]
-            if kind == "value":
-                states[name] = (handle.getValueState(name, spec[1], self.fn.ttl_ms), kind)
-            elif kind == "list":
-                states[name] = (handle.getListState(name, spec[1], self.fn.ttl_ms), kind)
-            else:
-                states[name] = (handle.getMapState(name, spec[1], spec[2], self.fn.ttl_ms), kind)
-        self.ctx = Context(handle, states)
-
-    def _frame(self, rows: list[dict]) -> Iterator[pd.DataFrame]:
-        if rows:
-            yield pd.DataFrame(rows, columns=self.names)
+        self.fn, self.handle = self.fn_cls(), handle
+        self.bucket = handle.getValueState("bucket", _bucket_type(self.keys, self.fn.states), self.fn.ttl_ms)
+
+    def _load(self) -> tuple[int | None, dict[tuple, tuple]]:
+        wake, entries = self.bucket.get() or (None, ())
+        return wake, {tuple(key): held for key, held in entries}
+
+    def _store(self, wake: int | None, held: dict[tuple, tuple], changed: dict[tuple, Context]) -> None:
+        """Write the bucket back, and move its timer from `wake` to the earliest one of its keys."""
+        for key, ctx in changed.items():
+            held[key] = ctx.packed()
+        held = {key: _plain(row) for key, row in held.items() if row is not None}
+        first = min((min(row[-1]) for row in held.values() if row[-1]), default=None)
+        if wake != first:
+            if wake is not None:
+                self.handle.deleteTimer(wake)
+            if first is not None:
+                self.handle.registerTimer(first)
+        if held:
+            self.bucket.update((first, list(held.items())))
+        else:
+            self.bucket.clear()
+
+    def _frames(self, rows: list[dict]) -> Iterator[pd.DataFrame]:
+        for i in range(0, len(rows), self.CHUNK):
+            yield pd.DataFrame(rows[i:i + self.CHUNK], columns=self.names)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        self.ctx.watermark_ms = timerValues.getCurrentWatermarkInMs()
+        watermark = timerValues.getCurrentWatermarkInMs()
         batch = pd.concat(list(rows), ignore_index=True)
         if self.fn.order:
             batch = batch.sort_values(self.fn.order, kind="mergesort")
-        out = []
-        for row in batch.to_dict("records"):
-            out.extend(self.fn.process(key, row, self.ctx))
-        self.ctx.flush()
-        yield from self._frame(out)
+        (wake, held), contexts, out = self._load(), {}, []
+        for i in range(0, len(batch), self.CHUNK):
+            part = batch.iloc[i:i + self.CHUNK]
+            for own, row in zip(key_tuples(part, self.keys), part.to_dict("records")):
+                ctx = contexts.get(own)
+                if ctx is None:
+                    ctx = contexts[own] = Context(self.fn.states, held.get(own), watermark)
+                out.extend(self.fn.process(own, row, ctx))
+            if len(out) >= self.CHUNK:
+                yield from self._frames(out)
+                out = []
+        self._store(wake, held, contexts)
+        yield from self._frames(out)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        self.ctx.watermark_ms = timerValues.getCurrentWatermarkInMs()
-        ts = expiredTimerInfo.getExpiryTimeInMs()
-        out = list(self.fn.on_timer(key, ts, self.ctx))
-        self.ctx.flush()
-        yield from self._frame(out)
+        watermark, (wake, held), out = timerValues.getCurrentWatermarkInMs(), self._load(), []
+        passed = max(watermark, expiredTimerInfo.getExpiryTimeInMs())
+        fired = {own: Context(self.fn.states, row, watermark) for own, row in held.items()
+                 if row[-1] and min(row[-1]) <= passed}
+        for own, ctx in fired.items():
+            for ts in [t for t in ctx.timers() if t <= passed]:
+                if ts in ctx.timers():
+                    ctx.delete_timer(ts)
+                    out.extend(self.fn.on_timer(own, ts, ctx))
+        self._store(wake, held, fired)
+        yield from self._frames(out)
 
     def close(self) -> None:
         pass
 
 
+def _plain(x):
+    """Rows as tuples, at any depth: the store takes no others."""
+    return tuple(map(_plain, x)) if isinstance(x, tuple) else [_plain(y) for y in x] if isinstance(x, list) else x
+
+
+def key_tuples(rows: pd.DataFrame, keys: T.StructType) -> Iterator[tuple]:
+    """The keys of these rows; whole numbers stay whole beside nulls."""
+    def values(field):
+        column = rows[field.name].astype(object)
+        whole = isinstance(field.dataType, T.IntegralType)
+        return [None if null else int(x) if whole else x for x, null in zip(column, column.isna())]
+    return zip(*(values(f) for f in keys.fields))
+
+
+def bucket_of(keys: list[str], buckets: int = 512) -> Column:
+    """The bucket that holds a key's state.
+
+    A call for each key costs far more than the work on its few rows, so
+    stateful functions are called once for each bucket of keys.
+    """
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+
+
 def keyed_process(df: DataFrame, key: str | list[str], fn_cls: type[KeyedFunction], output: str | T.StructType,
                   time_mode: str = "EventTime") -> DataFrame:
     """Run `fn_cls` per key over a (streaming) DataFrame; emits rows of `output`."""
     from eventide.streaming.state import ensure_rocksdb
     ensure_rocksdb(df.sparkSession)
     out_type = output if isinstance(output, T.StructType) else T._parse_datatype_string(output)
-    return df.groupBy(*([key] if isinstance(key, str) else key)).transformWithStateInPandas(
-        statefulProcessor=_Adapter(fn_cls, out_type.names), outputStructType=out_type, outputMode="Append",
+    keys = [key] if isinstance(key, str) else key
+    key_type = T.StructType([T.StructField(k, df.schema[k].dataType) for k in keys])
+    return df.withColumn("_bucket", bucket_of(keys)).groupBy("_bucket").transformWithStateInPandas(
+        statefulProcessor=_Adapter(fn_cls, out_type.names, key_type), outputStructType=out_type, outputMode="Append",
         timeMode=time_mode)
 
 

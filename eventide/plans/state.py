@@ -10,7 +10,7 @@ from eventide.session import run_dir
 from eventide.sources.tables import read_table
 from eventide.streaming.landing import land_by_arrival, landing_schema
 from eventide.streaming.runner import run_available
-from eventide.streaming.state import read_state, running_counter_stream
+from eventide.streaming.state import running_counter_stream, running_counts
 
 
 def _action_stream(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
@@ -37,8 +37,7 @@ def state_inspection(spark: SparkSession, root: str) -> DataFrame:
     base = run_dir(spark, "action_counter")
     land = land_by_arrival(a, f"{base}/landing", "arrival_time")
     counter_job(spark, land, a, f"{base}/checkpoint", f"{base}/out")
-    st = read_state(spark, f"{base}/checkpoint", "count")
-    return st.select(F.col("key.user_id").alias("user_id"), F.col("value.count").alias("count"))
+    return running_counts(spark, f"{base}/checkpoint", "user_id")
 
 
 def state_bootstrap_migration(spark: SparkSession, root: str, cutover: str = "2025-03-17 00:00:00") -> DataFrame:
@@ -56,10 +55,7 @@ def state_bootstrap_migration(spark: SparkSession, root: str, cutover: str = "20
     old_land = land_by_arrival(a.where(F.col("arrival_time") < cut), f"{base}/old_landing", "arrival_time")
     new_land = land_by_arrival(a.where(F.col("arrival_time") >= cut), f"{base}/new_landing", "arrival_time")
     counter_job(spark, old_land, a, f"{base}/old_checkpoint", f"{base}/old_out")
-    old_state = read_state(spark, f"{base}/old_checkpoint", "count").select(
-        F.col("key.user_id").alias("user_id"), F.col("value.count").alias("count"),
-        cut.alias("migrated_at"))
-    seed = old_state
+    seed = running_counts(spark, f"{base}/old_checkpoint", "user_id").withColumn("migrated_at", cut)
     prev = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", str(max(1, int(prev) // 2)))
     try:
@@ -67,8 +63,7 @@ def state_bootstrap_migration(spark: SparkSession, root: str, cutover: str = "20
                     initial_state=seed.select("user_id", "count"))
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", prev)
-    st = read_state(spark, f"{base}/new_checkpoint", "count")
-    return st.select(F.col("key.user_id").alias("user_id"), F.col("value.count").alias("count"))
+    return running_counts(spark, f"{base}/new_checkpoint", "user_id")
 
 
 class SessionSummary:

@@ -8,38 +8,51 @@ storage.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-COUNT_SCHEMA = T.StructType([T.StructField("count", T.LongType())])
+from eventide.streaming.keyed import bucket_of, key_tuples
+
 
 
 class RunningCounter(StatefulProcessor):
-    """Per key, number every incoming row: running count held in value state.
+    """Per key, number every incoming row. A bucket's value state holds its keys and their running counts.
 
     Rows of a key within one micro-batch are numbered in (order) order; batches
     are numbered in the order they are processed.
     """
 
-    def __init__(self, key: str, order: list[str], id_col: str, out: str = "running_count"):
-        self.key, self.order, self.id_col, self.out = key, order, id_col, out
+    def __init__(self, key: T.StructField, order: list[str], id_col: str, out: str = "running_count"):
+        self.key, self.order, self.id_col, self.out = T.StructType([key]), order, id_col, out
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.count = handle.getValueState("count", COUNT_SCHEMA)
+        self.count = handle.getValueState("count", T.StructType([
+            T.StructField("keys", T.ArrayType(self.key.fields[0].dataType)), T.StructField("counts", T.ArrayType(T.LongType()))]))
+
+    def _add(self, sizes: pd.Series) -> np.ndarray:
+        """Raise the counts of these keys; returns what they were."""
+        held = dict(zip(*(self.count.get() or ((), ()))))
+        keys = [k for k, in key_tuples(sizes.index.to_frame(), self.key)]
+        before = np.array([held.get(k, 0) for k in keys])
+        held.update(zip(keys, (before + sizes.to_numpy()).tolist()))
+        self.count.update((list(held), list(held.values())))
+        return before
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        n = self.count.get()[0] if self.count.exists() else 0
+        name = self.key.names[0]
         batch = pd.concat(list(rows), ignore_index=True).sort_values(self.order, kind="mergesort")
-        counts = n + pd.RangeIndex(1, len(batch) + 1).to_numpy()
-        self.count.update((int(counts[-1]),))
-        yield pd.DataFrame({self.id_col: batch[self.id_col].to_numpy(), self.key: key[0], self.out: counts})
+        groups = batch.groupby(name, dropna=False, sort=False)
+        counts = groups.cumcount().to_numpy() + 1 + self._add(groups.size())[groups.ngroup().to_numpy()]
+        yield pd.DataFrame({self.id_col: batch[self.id_col].to_numpy(), name: batch[name].to_numpy(), self.out: counts})
 
     def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
-        self.count.update((int(initialState["count"].sum()),))
+        self._add(initialState.groupby(self.key.names[0], dropna=False)["count"].sum())
 
     def close(self) -> None:
         pass
@@ -59,12 +72,17 @@ def running_counter_stream(stream: DataFrame, key: str, order: list[str], id_col
     """Apply RunningCounter per key; `initial_state` (key, count) seeds the counters."""
     ensure_rocksdb(stream.sparkSession)
     schema = f"{id_col} bigint, {key} bigint, running_count bigint"
-    g = stream.groupBy(key)
-    kwargs = {}
-    if initial_state is not None:
-        kwargs["initialState"] = initial_state.groupBy(key)
-    return g.transformWithStateInPandas(statefulProcessor=RunningCounter(key, order, id_col),
-                                        outputStructType=schema, outputMode="Append", timeMode="None", **kwargs)
+    dealt = lambda rows: rows.withColumn("_bucket", bucket_of([key])).groupBy("_bucket")
+    kwargs = {} if initial_state is None else {"initialState": dealt(initial_state)}
+    return dealt(stream).transformWithStateInPandas(
+        statefulProcessor=RunningCounter(stream.schema[key], order, id_col), outputStructType=schema,
+        outputMode="Append", timeMode="None", **kwargs)
+
+
+def running_counts(spark: SparkSession, checkpoint: str, key: str) -> DataFrame:
+    """The counters (key, count) that a stopped running_counter_stream has saved."""
+    held = read_state(spark, checkpoint, "count").select(F.explode(F.arrays_zip("value.keys", "value.counts")).alias("c"))
+    return held.select(F.col("c.keys").alias(key), F.col("c.counts").alias("count"))
 
 
 def read_state(spark: SparkSession, checkpoint: str, state_var: str, operator_id: int = 0) -> DataFrame:

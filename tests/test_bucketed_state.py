@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 from eventide.session import run_dir
 from eventide.streaming.keyed import KeyedFunction, keyed_process
 from eventide.streaming.runner import run_available
+from eventide.streaming.state import running_counter_stream, running_counts
 
 KEYS = 3_000
 
@@ -44,3 +45,14 @@ def test_keyed_function_handles_many_keys_in_one_call(spark):
     assert entries <= 512
     assert {tuple(r) for r in spark.read.parquet(f"{base}/out").select("user", "at", "n").collect()} == {
         (at % KEYS, at, at // KEYS + 1) for at in range(4 * KEYS)}
+
+
+def test_counters_go_on_from_seeded_ones(spark):
+    seed = spark.range(KEYS + 5).select(F.col("id").alias("user"), F.lit(10).cast("long").alias("count"))
+    base, entries = run_batches(spark, "seeded", [actions(spark, 0)], lambda s: running_counter_stream(
+        s, "user", ["at"], "at", seed))
+    assert entries <= 512
+    assert {tuple(r) for r in running_counts(spark, f"{base}/checkpoint", "user").collect()} == {
+        (user, 12 if user < KEYS else 10) for user in range(KEYS + 5)}
+    assert {(r.at, r.running_count) for r in spark.read.parquet(f"{base}/out").collect()} == {
+        (at, 11 + at // KEYS) for at in range(2 * KEYS)}

@@ -141,25 +141,34 @@ def joined_intervals(df: DataFrame, key, start: str, end: str, tie: list[str], o
     return prefix_split(d, key, [start, *tie], {out: new}).drop("_blk", "_reach")
 
 
-def range_window_split(df: DataFrame, key, ts: str, lookback_us: int, aggs: dict[str, tuple[str, str]],
-                       block_us: int = 86_400_000_000) -> DataFrame:
+def range_window_split(df: DataFrame, key, ts: str, lookback_us: int, aggs: dict[str, tuple[str, str]]) -> DataFrame:
     """Aggregates over the frame (ts - lookback, ts] per key, peers at equal ts included.
 
-    Rows are blocked by time (block >= lookback) and each row is also copied
-    into the next block as context, so every frame lies inside one block: a hot
-    key is processed as many independent blocks at the cost of one copy per row.
+    Time is cut into blocks as long as the lookback, so a frame is the start of
+    its own block and the end of the block before. Each row is also copied into the
+    next block, `lookback` later. One pass forward then gives the first part and one
+    backward the second: the work on a busy key grows with its rows, not with
+    the rows of every frame.
     `aggs` maps output -> ("sum" | "count" | "max" | "min", column).
     """
-    if block_us < lookback_us:
-        raise ValueError("block must be at least the lookback")
     ks = _keys(key)
-    d = with_block(df, ts, block_us).withColumn("_ctx", F.explode(F.array(F.lit(False), F.lit(True))))
-    d = d.withColumn("_blk", F.col("_blk") + F.col("_ctx").cast("bigint"))
-    w = (Window.partitionBy(*ks, "_blk").orderBy(F.unix_micros(F.col(ts)))
-               .rangeBetween(-(lookback_us - 1), 0))
+    d = with_block(df, ts, lookback_us).withColumn("_ctx", F.explode(F.array(F.lit(False), F.lit(True))))
+    d = d.withColumns({"_blk": F.col("_blk") + F.col("_ctx").cast("bigint"),
+                       "_at": F.unix_micros(ts) + F.when(F.col("_ctx"), lookback_us).otherwise(0)})
+    own = Window.partitionBy(*ks, "_blk").orderBy("_at").rangeBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(*ks, "_blk").orderBy(F.desc("_at")).rangeBetween(Window.unboundedPreceding, -1)
     fns = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}
-    d = d.withColumns({n: fns[fn](F.col(c)).over(w) for n, (fn, c) in aggs.items()})
-    return d.where(~F.col("_ctx")).drop("_ctx", "_blk")
+    d = d.withColumns({f"_own_{n}": fns[fn](F.when(~F.col("_ctx"), F.col(c))).over(own) for n, (fn, c) in aggs.items()})
+    d = d.withColumns({f"_before_{n}": fns[fn](F.when(F.col("_ctx"), F.col(c))).over(before) for n, (fn, c) in aggs.items()})
+
+    def both(name, fn):
+        a, b = F.col(f"_own_{name}"), F.col(f"_before_{name}")
+        if fn in ("max", "min"):
+            return (F.greatest if fn == "max" else F.least)(a, b)
+        return F.coalesce(a + b, a, b).cast(d.schema[f"_own_{name}"].dataType)
+
+    d = d.where(~F.col("_ctx")).withColumns({n: both(n, fn) for n, (fn, _) in aggs.items()})
+    return d.drop("_ctx", "_blk", "_at", *[f"_{part}_{n}" for n in aggs for part in ("own", "before")])
 
 
 def rows_window_split(df: DataFrame, key, order: list[str], preceding: int, aggs: dict[str, tuple[str, str]],

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventide.session import run_dir
+from eventide.streaming.contributions import contributions, live_counts
 from eventide.streaming.keyed import KeyedFunction, keyed_process
 from eventide.streaming.runner import run_available
 from eventide.streaming.state import running_counter_stream, running_counts
@@ -56,3 +57,12 @@ def test_counters_go_on_from_seeded_ones(spark):
         (user, 12 if user < KEYS else 10) for user in range(KEYS + 5)}
     assert {(r.at, r.running_count) for r in spark.read.parquet(f"{base}/out").collect()} == {
         (at, 11 + at // KEYS) for at in range(2 * KEYS)}
+
+
+def test_changed_rows_of_many_keys_are_taken_back(spark):
+    image = F.when(F.col("user") % 3 != 0, F.struct((F.col("at") % 2).alias("kind")))
+    changes = lambda s: contributions(s.withColumn("position", F.col("at")), "user", "position", image)
+    base, entries = run_batches(spark, "taken_back", [actions(spark, 0, KEYS), actions(spark, KEYS + 0, KEYS)], changes)
+    assert entries <= 512
+    live = {r.kind: r.n for r in live_counts(spark.read.parquet(f"{base}/out"), ["kind"]).collect()}
+    assert live == {0: KEYS // 3, 1: KEYS // 3}

@@ -66,3 +66,11 @@ def test_changed_rows_of_many_keys_are_taken_back(spark):
     assert entries <= 512
     live = {r.kind: r.n for r in live_counts(spark.read.parquet(f"{base}/out"), ["kind"]).collect()}
     assert live == {0: KEYS // 3, 1: KEYS // 3}
+
+
+def test_saved_counters_have_one_row_per_key(spark):
+    base, entries = run_batches(spark, "counted", [actions(spark, 0), actions(spark, 2 * KEYS, 7)],
+                                lambda s: running_counter_stream(s, "user", ["at"], "at"))
+    assert entries <= 512
+    assert sorted(map(tuple, running_counts(spark, f"{base}/checkpoint", "user").collect())) == [
+        (user, 3 if user < 7 else 2) for user in range(KEYS)]

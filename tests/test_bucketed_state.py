@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventide.session import run_dir
 from eventide.streaming.contributions import contributions, live_counts
 from eventide.streaming.keyed import KeyedFunction, keyed_process
-from eventide.streaming.runner import run_available
-from eventide.streaming.state import running_counter_stream, running_counts
+from eventide.streaming.runner import run_available, state_partitions
+from eventide.streaming.state import running_counter_stream, running_counts, state_metadata
 
 KEYS = 3_000
 
@@ -74,3 +75,22 @@ def test_saved_counters_have_one_row_per_key(spark):
     assert entries <= 512
     assert sorted(map(tuple, running_counts(spark, f"{base}/checkpoint", "user").collect())) == [
         (user, 3 if user < 7 else 2) for user in range(KEYS)]
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """A session set up for large batch shuffles."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "120")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_contributions_keep_few_partitions_of_state(spark, many_partitions):
+    image = F.struct((F.col("at") % 2).alias("kind"))
+    base, _ = run_batches(spark, "few_stores", [actions(spark, 0, KEYS)], lambda s: contributions(
+        s.withColumn("position", F.col("at")), "user", "position", image))
+    assert {r.numPartitions for r in state_metadata(spark, f"{base}/checkpoint").collect()} == {state_partitions(spark)}
+    assert state_partitions(spark) < 120 and spark.conf.get("spark.sql.shuffle.partitions") == "120"
+    assert {r.kind: r.n for r in live_counts(spark.read.parquet(f"{base}/out"), ["kind"]).collect()} == {
+        0: KEYS // 2, 1: KEYS // 2}

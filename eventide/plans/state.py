@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from eventide.session import run_dir
 from eventide.sources.tables import read_table
 from eventide.streaming.landing import land_by_arrival, landing_schema
-from eventide.streaming.runner import run_available
+from eventide.streaming.runner import run_available, state_partitions
 from eventide.streaming.state import running_counter_stream, running_counts
 
 
@@ -57,7 +57,7 @@ def state_bootstrap_migration(spark: SparkSession, root: str, cutover: str = "20
     counter_job(spark, old_land, a, f"{base}/old_checkpoint", f"{base}/old_out")
     seed = running_counts(spark, f"{base}/old_checkpoint", "user_id").withColumn("migrated_at", cut)
     prev = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(max(1, int(prev) // 2)))
+    spark.conf.set("spark.sql.shuffle.partitions", str(max(1, state_partitions(spark) // 2)))
     try:
         counter_job(spark, new_land, a, f"{base}/new_checkpoint", f"{base}/new_out",
                     initial_state=seed.select("user_id", "count"))

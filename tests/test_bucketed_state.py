@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventide.plans.state import counter_job
 from eventide.session import run_dir
 from eventide.streaming.contributions import contributions, live_counts
 from eventide.streaming.keyed import KeyedFunction, keyed_process
+from eventide.streaming.landing import land_by_arrival
 from eventide.streaming.runner import run_available, state_partitions
 from eventide.streaming.state import running_counter_stream, running_counts, state_metadata
 
@@ -94,3 +96,13 @@ def test_contributions_keep_few_partitions_of_state(spark, many_partitions):
     assert state_partitions(spark) < 120 and spark.conf.get("spark.sql.shuffle.partitions") == "120"
     assert {r.kind: r.n for r in live_counts(spark.read.parquet(f"{base}/out"), ["kind"]).collect()} == {
         0: KEYS // 2, 1: KEYS // 2}
+
+
+def test_counter_job_saves_few_partitions_of_state(spark, many_partitions):
+    arrived = F.timestamp_seconds(F.col("at") + 1_700_000_000)
+    rows = actions(spark, 0).select(F.col("at").alias("action_id"), F.col("user").alias("user_id"), arrived.alias("arrival_time"))
+    base = run_dir(spark, "few_counters")
+    counter_job(spark, land_by_arrival(rows, f"{base}/in", "arrival_time"), rows, f"{base}/checkpoint", f"{base}/out")
+    stores = state_metadata(spark, f"{base}/checkpoint").collect()
+    assert len(stores) > 1 and {r.numPartitions for r in stores} == {state_partitions(spark)}
+    assert {tuple(r) for r in running_counts(spark, f"{base}/checkpoint", "user_id").collect()} == {(u, 2) for u in range(KEYS)}
